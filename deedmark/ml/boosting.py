@@ -2,12 +2,12 @@
 
 MLlib's `GBTRegressor` waits for one pass over the cluster per level of every tree, which is 6,400
 passes for 800 trees of depth 8, and it does not shrink its first tree. Its forest learner grows many
-trees in the same passes. So each step here fits `trees_per_step` trees to the current residuals with
-that learner, each on its own subsample, and adds every one of them with weight `rate`. Residuals are
-refreshed between steps; with one tree per step this is classical boosting.
+trees in the same passes. So each step here fits several trees to the current residuals with that
+learner, each on its own subsample, and adds every one of them with weight `rate`. Residuals are
+refreshed between steps. They change fastest at the start, so steps begin narrow and double up to
+`max_trees_per_step`; setting that to 1 gives classical, one tree at a time, boosting.
 """
 
-import math
 import random
 import uuid
 from collections.abc import Sequence
@@ -23,6 +23,8 @@ from deedmark.errors import ConfigurationError
 from deedmark.operators.reshape import as_rows
 from deedmark.sources.storage import checkpointed
 
+FIRST_STEP_TREES = 5
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -33,10 +35,10 @@ class BoostingSettings:
     feature_share: float = 0.8
     seed: int = 42
     max_bins: int = 256
-    trees_per_step: int = 10
+    max_trees_per_step: int = 20
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 0 < self.rate * self.trees_per_step <= 1:
+        if self.trees < 1 or not 0 < self.rate * self.max_trees_per_step <= 1:
             raise ConfigurationError("Boosting needs trees, and a step's rates must add up to at most 1.")
 
     def tree_params(self) -> dict[str, Any]:
@@ -96,15 +98,16 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     """
     base = round(examples.agg(F.avg("actual_value")).first()[0], 2)
     residuals = examples.select("features", (F.col("actual_value") - base).alias("label"))
-    learner = RandomForestRegressor(numTrees=settings.trees_per_step, bootstrap=False, **settings.tree_params())
-    # The learner predicts the mean of its trees, and each of them is to count with the rate.
-    remaining = F.col("label") - F.col("prediction") * (settings.rate * settings.trees_per_step)
+    learner = RandomForestRegressor(bootstrap=False, **settings.tree_params())
     seeds, trees = random.Random(settings.seed), []
-    for _ in range(math.ceil(settings.trees / settings.trees_per_step)):
+    while len(trees) < settings.trees:
+        width = min(max(len(trees), FIRST_STEP_TREES), settings.max_trees_per_step)
         residuals = checkpointed(residuals, eager=False)
-        step = learner.setSeed(seeds.getrandbits(62)).fit(residuals)
+        step = learner.setNumTrees(width).setSeed(seeds.getrandbits(62)).fit(residuals)
         trees.extend(step.trees)
-        residuals = step.transform(residuals).select("features", remaining.alias("label"))
+        # The learner predicts the mean of its trees, and each of them is to count with the rate.
+        correction = F.col("prediction") * (width * settings.rate)
+        residuals = step.transform(residuals).select("features", (F.col("label") - correction).alias("label"))
     ensemble = _weighted_sum(examples.sparkSession, trees[: settings.trees], settings.rate)
     recorded = {ensemble.getParam(name): value for name, value in settings.ensemble_params().items()}
     return BoostedTrees(base, ensemble.copy(recorded))

@@ -5,7 +5,7 @@ is learnt per category stays a DataFrame and is applied by a join, so there is n
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +32,13 @@ def _per_category(train: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
-def _look_up(rows: DataFrame, learnt: Lookup, feature: str, **results: Column) -> DataFrame:
-    """The rows with `results` computed from what was learnt about their category of one feature."""
-    keyed = rows.withColumns({"feature": F.lit(feature), "category": F.col(feature).cast("string")})
-    return learnt.join_to(keyed, ["feature", "category"], "left").select(*rows.columns, *named(results))
+def _look_up(rows: DataFrame, learnt: Lookup, feature: str, column: str) -> DataFrame:
+    """The rows with one learnt column of their category, as `<feature>_<column>`; null if unseen."""
+    entries = learnt.table.where(F.col("feature") == feature).select(
+        F.col("category").alias("_category"), F.col(column).alias(f"{feature}_{column}")
+    )
+    keyed = rows.withColumn("_category", F.col(feature).cast("string"))
+    return replace(learnt, table=entries).join_to(keyed, ["_category"], "left").drop("_category")
 
 
 def _of_pool(feature: str, column: str) -> Column:
@@ -70,8 +73,8 @@ class Vocabulary:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `<feature>_slot`, which is null only for an unseen category without a pool."""
         for name in CATEGORIES:
-            slot = F.coalesce("slot", F.lit(self.learnt.figures[f"{name}_pool"]))
-            rows = _look_up(rows, self.learnt, name, **{f"{name}_slot": slot})
+            slot = F.coalesce(f"{name}_slot", F.lit(self.learnt.figures[f"{name}_pool"]))
+            rows = _look_up(rows, self.learnt, name, "slot").withColumn(f"{name}_slot", slot)
         return rows
 
 
@@ -107,11 +110,13 @@ class PriceLevels:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `<feature>_level` and `<feature>_unseen`. Without a pool, unseen means average."""
         for name in CATEGORIES:
-            results = {
-                f"{name}_level": F.coalesce("level", F.lit(self.learnt.figures[name])),
-                f"{name}_unseen": F.col("level").isNull(),
-            }
-            rows = _look_up(rows, self.learnt, name, **results)
+            level = F.col(f"{name}_level")
+            rows = _look_up(rows, self.learnt, name, "level").withColumns(
+                {
+                    f"{name}_unseen": level.isNull(),
+                    f"{name}_level": F.coalesce(level, F.lit(self.learnt.figures[name])),
+                }
+            )
         return rows
 
 
