@@ -14,6 +14,8 @@ MAX_CONCURRENT_ACTIONS = 10
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting checkpoints its residuals at every step; let Spark drop the superseded copies.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Request ids are remembered for ever, so that state belongs on disk and not on the heap.
