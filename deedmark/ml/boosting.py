@@ -16,12 +16,12 @@ from itertools import pairwise
 from typing import Any
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError
 from deedmark.operators.reshape import as_rows
-from deedmark.sources.storage import checkpointed
+from deedmark.sources.storage import RollingCheckpoint
 
 FIRST_STEP_TREES = 5
 
@@ -55,6 +55,15 @@ class BoostingSettings:
         return {**self.tree_params(), "maxIter": self.trees, "stepSize": self.rate, "seed": self.seed}
 
 
+def tree_label(amount: str) -> Column:
+    """An amount in whole R$, for a tree to learn.
+
+    Whole numbers add up to the same sum in any order. Otherwise the order in which executors happen
+    to report would decide between the equally good splits of a small node, and reruns would differ.
+    """
+    return F.rint(amount).alias("label")
+
+
 def _weighted_sum(
     spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
 ) -> GBTRegressionModel:
@@ -96,18 +105,21 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     The residuals are checkpointed at every step, so a lost executor costs one step at most. A fit
     with fewer trees is exactly the start of one with more.
     """
-    base = round(examples.agg(F.avg("actual_value")).first()[0], 2)
-    residuals = examples.select("features", (F.col("actual_value") - base).alias("label"))
     learner = RandomForestRegressor(bootstrap=False, **settings.tree_params())
     seeds, trees = random.Random(settings.seed), []
-    while len(trees) < settings.trees:
-        width = min(max(len(trees), FIRST_STEP_TREES), settings.max_trees_per_step)
-        residuals = checkpointed(residuals, eager=False)
-        step = learner.setNumTrees(width).setSeed(seeds.getrandbits(62)).fit(residuals)
-        trees.extend(step.trees)
-        # The learner predicts the mean of its trees, and each of them is to count with the rate.
-        correction = F.col("prediction") * (width * settings.rate)
-        residuals = step.transform(residuals).select("features", (F.col("label") - correction).alias("label"))
+    with RollingCheckpoint(examples.sparkSession) as checkpoint:
+        stored = checkpoint.advance(examples)
+        base = round(stored.agg(F.avg("actual_value")).first()[0], 2)
+        residuals = stored.select("features", (F.col("actual_value") - base).alias("residual"))
+        while len(trees) < settings.trees:
+            width = min(max(len(trees), FIRST_STEP_TREES), settings.max_trees_per_step)
+            learner.setNumTrees(width).setSeed(seeds.getrandbits(62))
+            stored = checkpoint.advance(residuals)
+            step = learner.fit(stored.select("features", tree_label("residual")))
+            trees.extend(step.trees)
+            # The learner predicts the mean of its trees, and each of them is to count with the rate.
+            remaining = F.col("residual") - F.col("prediction") * (width * settings.rate)
+            residuals = step.transform(stored).select("features", remaining.alias("residual"))
     ensemble = _weighted_sum(examples.sparkSession, trees[: settings.trees], settings.rate)
     recorded = {ensemble.getParam(name): value for name, value in settings.ensemble_params().items()}
     return BoostedTrees(base, ensemble.copy(recorded))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmark.errors import DataCheckError
-from deedmark.ml.boosting import BoostedTrees, BoostingSettings, boost
+from deedmark.ml.boosting import BoostedTrees, BoostingSettings, boost, tree_label
 from deedmark.ml.encoding import PriceLevels, Scaler, Vocabulary
 from deedmark.ml.features import CATEGORIES, FEATURES, FEATURES_WITH_MONTH, numeric, refuse_leakage
 from deedmark.ml.splits import Holdout
 from deedmark.operators.quantiles import medians
-from deedmark.sources.storage import checkpointed
+from deedmark.sources.storage import RollingCheckpoint
 
 # Merging one more partition's tree statistics costs about as much as scanning this many rows.
 ROWS_WORTH_A_MERGE = 1_000
@@ -58,7 +58,7 @@ def predict_linear(holdout: Holdout, features: Sequence[str] = FEATURES_WITH_MON
     stages = [
         *([OneHotEncoder(inputCols=slots, outputCols=indicators)] if slots else []),
         VectorAssembler(inputCols=[*scaled, *indicators], outputCol="features"),
-        # Iterations and tolerance matter only where collinear columns rule out the direct solution.
+        # MLlib iterates only if the columns are collinear or too many for the direct solution.
         LinearRegression(labelCol="actual_value", predictionCol="predicted_value", maxIter=5_000, tol=1e-14),
     ]
     model = Pipeline(stages=stages).fit(encoded(holdout.train))
@@ -82,8 +82,7 @@ def _tree_examples(train: DataFrame, n_rows: int, features: Sequence[str]) -> tu
     levels = PriceLevels.fit(train)
     partitions = math.ceil(max(math.sqrt(n_rows / ROWS_WORTH_A_MERGE), n_rows / MAX_ROWS_PER_PARTITION))
     inputs = _tree_inputs(train, levels, features).select("row_id", "features", "actual_value")
-    laid_out = inputs.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-    return checkpointed(laid_out).drop("row_id"), levels
+    return inputs.repartition(partitions, "row_id").sortWithinPartitions("row_id").drop("row_id"), levels
 
 
 def predict_forest(
@@ -91,8 +90,7 @@ def predict_forest(
 ) -> DataFrame:
     """Score the held-out rows with a random forest, never leaving the range of the training prices."""
     examples, levels = _tree_examples(holdout.train, holdout.n_train, features)
-    forest = RandomForestRegressor(
-        labelCol="actual_value",
+    learner = RandomForestRegressor(
         numTrees=settings.trees,
         minInstancesPerNode=settings.min_leaf_rows,
         maxDepth=settings.max_depth,
@@ -100,9 +98,12 @@ def predict_forest(
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
-    ).fit(examples)
+    )
+    with RollingCheckpoint(examples.sparkSession) as checkpoint:
+        stored = checkpoint.advance(examples)
+        forest = learner.fit(stored.select("features", tree_label("actual_value")))
+        lowest, highest = stored.agg(F.min("actual_value"), F.max("actual_value")).first()
     # With very few rows a tree can draw an empty sample, and then predicts zero.
-    lowest, highest = examples.agg(F.min("actual_value"), F.max("actual_value")).first()
     in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     scored = forest.transform(_tree_inputs(holdout.held_out, levels, features))
     return scored.select(*holdout.held_out.columns, in_range.alias("predicted_value"))

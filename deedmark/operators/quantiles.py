@@ -1,10 +1,10 @@
 """Exact medians and quantiles for groups of any size.
 
 Spark's exact percentile functions gather every distinct value of a group in one task's memory.
-Here a group is never gathered. A first pass counts its values in logarithmic buckets, which shows
-the few buckets that hold the wanted positions. A bucket that is still crowded is cut into slices by
-another pass, and the last pass sorts only what is left. Every pass aggregates before it shuffles,
-so a hot group or a much repeated value costs no more than any other.
+Here a group is never gathered. One scan counts its values in logarithmic buckets, which shows the
+few buckets that hold the wanted positions, and a second scan counts the distinct values of just
+those. If they are still too many to sort, they are narrowed down by counting in ever finer slices.
+Every step aggregates before it shuffles, so hot groups and much repeated values stay spread out.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from deedmark.functions.arithmetic import whole_quotient
 from deedmark.operators.lookup import Lookup
+from deedmark.sources.storage import checkpointed
 
 Positions = Callable[[Column], Column]
 
-# Most values of one group that a task is asked to sort.
+# Most values of one bucket that a task is asked to sort.
 MAX_SORTED_VALUES = 1_000_000
-# A bucket spans 1/64 in the natural logarithm: under 2**47 doubles, or at most four slicing passes.
-BUCKETS_PER_LOG_UNIT = 64
+# A bucket spans 1/32 in the natural logarithm: about 2**48 doubles, so slicing ends within five steps.
+BUCKETS_PER_LOG_UNIT = 32
 SLICES = 4096
 # Below the natural logarithm of the smallest positive double.
 LOG_FLOOR = -746
@@ -28,8 +29,8 @@ LOG_FLOOR = -746
 
 def _magnitude_bucket(value: Column) -> Column:
     """A bucket number that never falls as the value rises, needing no knowledge of the data."""
-    steps = F.rint((F.log(F.abs(value)) - LOG_FLOOR) * BUCKETS_PER_LOG_UNIT)
-    return F.coalesce(F.signum(value) * steps, F.lit(0.0))
+    steps = (F.log(F.abs(value)) - LOG_FLOOR) * BUCKETS_PER_LOG_UNIT
+    return F.coalesce(F.floor(F.signum(value) * steps), F.lit(0))
 
 
 def _holds(position: Column) -> Column:
@@ -39,22 +40,21 @@ def _holds(position: Column) -> Column:
 def _wanted_buckets(values: DataFrame, group: Sequence[str], bucket: Column, wanted: Positions) -> DataFrame:
     """Count the values by bucket and keep the buckets in which a wanted position falls.
 
-    A bucket has `_size` values from `_low` to `_high`, and `_below` of its group's `n_values` come
-    before it. On the way in, `_below` describes the enclosing bucket of the previous pass.
+    A row of `values` stands for `_copies` equal values. A bucket has `_size` values, in `_entries`
+    rows, from `_low` to `_high`; `_below` of its group's `n_values` come before it. On the way in,
+    `_below` describes the enclosing bucket of the previous step.
     """
     counted = values.groupBy(*group, "n_values", "_below", bucket.alias("_bucket")).agg(
-        F.count("*").alias("_size"), F.min("value").alias("_low"), F.max("value").alias("_high")
+        F.sum("_copies").alias("_size"),
+        F.count("*").alias("_entries"),
+        F.min("value").alias("_low"),
+        F.max("value").alias("_high"),
     )
     siblings = Window.partitionBy(*group, "_below").orderBy("_low")
     total = F.sum("_size").over(siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     so_far = F.sum("_size").over(siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = counted.select(
-        *group,
-        F.coalesce("n_values", total).alias("n_values"),
-        (F.col("_below") + so_far - F.col("_size")).alias("_below"),
-        "_size",
-        "_low",
-        "_high",
+    placed = counted.drop("_bucket").withColumns(
+        {"n_values": F.coalesce("n_values", total), "_below": F.col("_below") + so_far - F.col("_size")}
     )
     return placed.where(F.exists(wanted(F.col("n_values")), _holds))
 
@@ -66,28 +66,31 @@ def order_statistics(
 
     `wanted` turns a group's number of values into an array of 0-based positions. The result has the
     keys, `measure`, `n_values`, the `index` in that array and the `value`; groups without values are
-    absent. `rows` is read more than once and must give the same rows each time.
+    absent. `rows` is read twice and must give the same rows both times.
     """
     group = [*keys, "measure"]
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
-    values = (
-        rows.select(*keys, *(column.cast("double").alias(name) for name, column in measures.items()))
-        .unpivot(list(keys), list(measures), "measure", "value")
-        .where(value.isNotNull() & ~F.isnan(value))
-    )
-    candidates = values.withColumns({"n_values": F.lit(None).cast("bigint"), "_below": F.lit(0)})
-    bucket = _magnitude_bucket(value)
-    is_crowded = (F.col("_size") > MAX_SORTED_VALUES) & (low < high)
-    while True:
-        found = Lookup.of(_wanted_buckets(candidates, group, bucket, wanted), crowded=F.count_if(is_crowded))
-        candidates = found.join_to(values, group, where=value.between(low, high))
-        if not found.figures["crowded"]:
-            break
-        bucket = F.floor(F.try_divide(value - low, high - low) * SLICES)
+    is_crowded = (F.col("_entries") > MAX_SORTED_VALUES) & (low < high)
+
+    def narrow(entries: DataFrame, bucket: Column) -> Lookup:
+        return Lookup.of(_wanted_buckets(entries, group, bucket, wanted), crowded=F.count_if(is_crowded))
+
+    def within(buckets: Lookup, entries: DataFrame) -> DataFrame:
+        return buckets.join_to(entries, group, where=value.between(low, high))
+
+    each_measure = F.posexplode(F.array(*measures.values()).cast("array<double>")).alias("measure", "value")
+    values = rows.select(*keys, each_measure, F.lit(1).alias("_copies")).dropna(subset="value")
+    whole_group = {"n_values": F.lit(None).cast("bigint"), "_below": F.lit(0)}
+    found = narrow(values.withColumns(whole_group), _magnitude_bucket(value))
+    if found.figures["crowded"]:
+        values = checkpointed(within(found, values).groupBy(*group, value).agg(F.count("*").alias("_copies")))
+    while found.figures["crowded"]:
+        found = narrow(within(found, values), F.floor(F.try_divide(value - low, high - low) * SLICES))
     return (
-        _wanted_buckets(candidates, group, value, wanted)
+        _wanted_buckets(within(found, values), group, value, wanted)
         .select("*", F.posexplode(wanted(F.col("n_values"))).alias("index", "_position"))
         .where(_holds(F.col("_position")))
+        .withColumn("measure", F.get(F.lit(list(measures)), "measure"))
         .select(*group, "n_values", "index", low.alias("value"))
     )
 

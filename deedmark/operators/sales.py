@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedmark.functions import rules
 from deedmark.functions.postal import cep_prefix, padded_cep
 from deedmark.scope import Scope
-from deedmark.sources.tables import read_table
+from deedmark.sources.tables import read_guides
 
 
 def purchases(guides: DataFrame, scope: Scope) -> DataFrame:
@@ -38,11 +38,11 @@ def valid_sales(processed: DataFrame) -> DataFrame:
 
 
 def read_purchases(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    return purchases(read_table(spark, data_dir, "guides"), scope)
+    return purchases(read_guides(spark, data_dir), scope)
 
 
 def read_processed_sales(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    return processed_sales(read_table(spark, data_dir, "guides"), scope)
+    return processed_sales(read_guides(spark, data_dir), scope)
 
 
 def read_valid_sales(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:

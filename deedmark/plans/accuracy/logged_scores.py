@@ -7,15 +7,10 @@ The error is the price minus the prediction.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmark.functions.arithmetic import percentage
-from deedmark.functions.bands import HIGH_VALUE
-from deedmark.functions.metrics import absolute_error, accuracy, is_scorable, mae, rmse, signed_error
+from deedmark.functions.metrics import accuracy, is_scorable
 from deedmark.operators import scores
-from deedmark.operators.quantiles import medians
 from deedmark.sources.tables import read_table
 
-PER_MODEL = ["model"]
-
 
 def _read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_scores").where(is_scorable())
@@ -30,13 +25,7 @@ def monthly_accuracy(log: DataFrame) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's MAE, RMSE, R² and exact median absolute error, and count its unusable rows."""
-    log = read_table(spark, data_dir, "holdout_scores")
-    blanked = log.withColumn("actual_value", F.when(is_scorable(), F.col("actual_value")))
-    usable = F.count("actual_value")
-    metrics = blanked.groupBy("model").agg(
-        usable.alias("n_rows"), (F.count("*") - usable).alias("n_skipped"), *accuracy()
-    )
-    return metrics.join(medians(blanked, PER_MODEL, {"median_abs_error": absolute_error()}), "model", "left")
+    return scores.overall_metrics(read_table(spark, data_dir, "holdout_scores"))
 
 
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,68 +36,37 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact upper quantiles of price and absolute error, to show how heavy their tails are."""
-    return scores.quantiles_of_errors(_read_scores(spark, data_dir), PER_MODEL)
+    return scores.quantiles_of_errors(_read_scores(spark, data_dir))
 
 
 def error_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's MAE per band of the actual price, best band first."""
-    return scores.mae_by_band(_read_scores(spark, data_dir), PER_MODEL)
+    return scores.mae_by_band(_read_scores(spark, data_dir))
 
 
 def error_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's MAE per building pattern, worst pattern first."""
-    return scores.mae_by_pattern(_read_scores(spark, data_dir), PER_MODEL)
+    return scores.mae_by_pattern(_read_scores(spark, data_dir))
 
 
-def worst_errors(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
+def worst_errors(spark: SparkSession, data_dir: str, length: int = scores.WORST_ERRORS_LISTED) -> DataFrame:
     """List each model's largest errors with the features of those sales."""
-    worst = scores.largest_errors(_read_scores(spark, data_dir), PER_MODEL, "score_id", length)
-    sale = ["score_id", "cep4", "built_area", "pattern_code", "age", "ideal_fraction"]
-    return worst.select("model", "place", *sale, "actual_value", "predicted_value", "signed_error", "abs_error")
+    return scores.largest_errors(_read_scores(spark, data_dir), length)
 
 
 def error_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each model tends to predict too high or too low."""
-    predicted, actual, total = F.col("predicted_value"), F.col("actual_value"), F.count("*")
-    above, below = F.count_if(predicted > actual), F.count_if(predicted < actual)
-    return (
-        _read_scores(spark, data_dir)
-        .groupBy("model")
-        .agg(
-            total.alias("n_rows"),
-            above.alias("n_above"),
-            below.alias("n_below"),
-            (total - above - below).alias("n_equal"),
-            percentage(above, total).alias("above_pct"),
-            percentage(below, total).alias("below_pct"),
-            F.avg(signed_error()).alias("mean_signed_error"),
-        )
-    )
+    return scores.direction_of_errors(_read_scores(spark, data_dir))
 
 
 def high_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model's errors on sales of five million or more, the few that dominate its RMSE."""
-    actual = F.col("actual_value")
-    tail = _read_scores(spark, data_dir).withColumn("actual_value", F.when(actual >= HIGH_VALUE, actual))
-    metrics = tail.groupBy("model").agg(
-        F.count(actual).alias("n_tail"),
-        percentage(F.count(actual), F.count("*")).alias("tail_pct"),
-        mae().alias("mae"),
-        rmse().alias("rmse"),
-    )
-    middle = medians(tail, PER_MODEL, {"median_abs_error": absolute_error()})
-    return metrics.join(middle, "model", "left").select(*metrics.columns[:-1], "median_abs_error", "rmse")
-
-
-def worst_error_areas(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+    return scores.high_value_metrics(_read_scores(spark, data_dir))
+
+
+def worst_error_areas(spark: SparkSession, data_dir: str, length: int = scores.WORST_ERRORS_COMPARED) -> DataFrame:
     """Compare the median area of each model's worst errors with that of all its scored sales.
 
     A wide gap means that the model fails on large apartments in particular.
     """
-    usable = _read_scores(spark, data_dir)
-    worst = (
-        scores.largest_errors(usable, PER_MODEL, "score_id", length)
-        .groupBy("model")
-        .agg(F.count("*").alias("n_worst"), F.median("built_area").alias("median_area_worst"))
-    )
-    return worst.join(medians(usable, PER_MODEL, {"median_area_all": F.col("built_area")}), "model", "left")
+    return scores.areas_of_largest_errors(_read_scores(spark, data_dir), length)

@@ -10,7 +10,7 @@ from deedmark.functions.arithmetic import percentage
 from deedmark.operators.reshape import as_rows, named
 from deedmark.operators.sales import read_processed_sales
 from deedmark.scope import DEFAULT_SCOPE, Scope
-from deedmark.sources.tables import read_table
+from deedmark.sources.tables import read_guides
 
 
 def record_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -21,7 +21,7 @@ def record_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCO
         {"step_no": number, "step_name": name, "n_rows": F.col(name), "n_dropped": F.col(before) - F.col(name)}
         for number, (before, name) in enumerate(zip(names[:1] + names, names), start=1)
     )
-    return read_table(spark, data_dir, "guides").agg(*named(counts)).select(steps)
+    return read_guides(spark, data_dir).agg(*named(counts)).select(steps)
 
 
 def flag_crosstab(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -64,7 +64,7 @@ def payment_month_divergence(spark: SparkSession, data_dir: str, scope: Scope =
 
 
 def zero_reference_counts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Count the sales with a reference value of zero, whose price the ratio flag cannot judge."""
+    """Count the sales with a reference value of zero, whose price the ratio flag cannot check."""
     is_zero, price = F.col("ref_value_share") == 0, F.col("declared_value")
     conditions = {
         "n_zero_reference": is_zero,

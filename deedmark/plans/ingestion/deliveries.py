@@ -18,7 +18,7 @@ from deedmark.operators.sheets import (
 from deedmark.scope import DEFAULT_SCOPE, Scope
 from deedmark.sources.output import Output
 from deedmark.sources.schemas import OFFICIAL_COLUMNS
-from deedmark.sources.tables import read_table
+from deedmark.sources.tables import read_guides, read_table
 
 CODE_KINDS = ("use", "pattern")
 
@@ -120,7 +120,7 @@ def code_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = ["code_kind", "code"]
     codes = as_rows({"code_kind": kind, "code": F.col(f"{kind}_code")} for kind in CODE_KINDS)
-    used = read_table(spark, data_dir, "guides").select(codes).groupBy(*key).count()
+    used = read_guides(spark, data_dir).select(codes).groupBy(*key).count()
     entries = stacked(
         read_table(spark, data_dir, f"{kind}_codes")
         .select(F.lit(kind), f"{kind}_code", f"{kind}_desc")

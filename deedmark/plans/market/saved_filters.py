@@ -60,20 +60,20 @@ def market_overview(
     processed = read_processed_sales(spark, data_dir, scope)
     filters = read_table(spark, data_dir, "saved_filters")
     matches = match_saved_filters(valid_sales(processed), filters)
-    n_processed, n_valid = processed.agg(F.count("*"), F.count_if(rules.is_plausible(scope))).first()
-
     output = Output.at(spark, output_dir)
-    output.report_figures("market_totals", processed_sales=n_processed, valid_sales=n_valid)
-    output.report_tables(
-        overview_monthly_trend=_monthly_trend(matches),
-        overview_price_bands=_band_counts(matches).withColumn("label", band_label(F.col("price_band"))),
-    )
+    with output.reporting(
+        overview_monthly_trend=lambda: _monthly_trend(matches),
+        overview_price_bands=lambda: _band_counts(matches).withColumn("label", band_label(F.col("price_band"))),
+    ):
+        n_processed, n_valid = processed.agg(F.count("*"), F.count_if(rules.is_plausible(scope))).first()
+        output.report_figures("market_totals", processed_sales=n_processed, valid_sales=n_valid)
+        figures = key_figures(matches, ["filter_id"])
 
     n_sales = F.col("n_sales")
     status = (
         F.when(F.col("min_area") > F.col("max_area"), "bad_area").when(n_sales.isNull(), "empty").otherwise("ok")
     )
-    return filters.join(key_figures(matches, ["filter_id"]), "filter_id", "left").select(
+    return filters.join(figures, "filter_id", "left").select(
         "filter_id",
         status.alias("status"),
         F.zeroifnull(n_sales).alias("n_sales"),

@@ -1,9 +1,10 @@
 """The one look at December: the frozen settings, trained on January to November."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedmark.audit import Expected, fail_on, unmet_expectations
-from deedmark.functions.metrics import absolute_error, accuracy, mae, signed_error
+from deedmark.functions.metrics import accuracy, signed_error
 from deedmark.ml.boosting import BoostingSettings
 from deedmark.ml.features import read_model_rows
 from deedmark.ml.importance import rank_features
@@ -11,15 +12,11 @@ from deedmark.ml.lineup import DEFAULT_LINEUP, Lineup
 from deedmark.ml.models import PriceModel
 from deedmark.ml.splits import ModelData, checked_split
 from deedmark.operators import scores
-from deedmark.operators.quantiles import medians
-from deedmark.operators.reshape import side_by_side
 from deedmark.plans.modelling.candidates import prediction_columns
 from deedmark.scope import DEFAULT_SCOPE, TEST_MONTH, Scope
 from deedmark.sources.output import Output
 from deedmark.sources.storage import checkpointed
 
-WORST_ERRORS_LISTED = 20
-
 
 def read_year_data(spark: SparkSession, data_dir: str, scope: Scope) -> ModelData:
     """The model rows of the whole year, test month included."""
@@ -74,21 +71,22 @@ def final_error_analysis(
 ) -> DataFrame:
     """Break the frozen model's December errors down by price band.
 
-    Reports the quantiles of price and error, the MAE per pattern, the worst errors with their
-    features, and the mean beside the median absolute error.
+    Reports the mean and median absolute error, the quantiles of price and error, the MAE per
+    pattern, the worst errors with their features and areas, the direction of the errors, and the
+    errors on the dearest sales.
     """
-    scored = score_test_month(read_year_data(spark, data_dir, scope), lineup.frozen)
-    output = Output.at(spark, output_dir)
-    output.report_tables(
-        error_quantiles=scores.quantiles_of_errors(scored, []),
-        error_by_pattern=scores.mae_by_pattern(scored, []),
-        worst_errors=scores.largest_errors(scored, [], "row_id", WORST_ERRORS_LISTED),
-    )
-    typical = side_by_side(
-        scored.agg(mae().alias("mean_abs_error")), medians(scored, [], {"median_abs_error": absolute_error()})
-    )
-    output.report_figures("typical_error", **typical.first().asDict())
-    return scores.mae_by_band(scored, []).drop("place")
+    december = score_test_month(read_year_data(spark, data_dir, scope), lineup.frozen)
+    scored = december.withColumnRenamed("row_id", "score_id").withColumn("model", F.lit("frozen"))
+    with Output.at(spark, output_dir).reporting(
+        regression_metrics=lambda: scores.overall_metrics(scored),
+        error_quantiles=lambda: scores.quantiles_of_errors(scored),
+        error_by_pattern=lambda: scores.mae_by_pattern(scored),
+        worst_errors=lambda: scores.largest_errors(scored),
+        worst_error_areas=lambda: scores.areas_of_largest_errors(scored),
+        error_direction=lambda: scores.direction_of_errors(scored),
+        high_value_errors=lambda: scores.high_value_metrics(scored),
+    ):
+        return scores.mae_by_band(scored).select("error_band", "n_rows", "mae")
 
 
 def permutation_importance(

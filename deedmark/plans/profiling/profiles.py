@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from deedmark.functions import rules
 from deedmark.functions.arithmetic import percentage
-from deedmark.functions.postal import CEP_LENGTH, cep_prefix
+from deedmark.functions.postal import CEP_LENGTH, cep_prefix, padded_cep
 from deedmark.operators.quantiles import medians, quantiles
 from deedmark.operators.reshape import as_rows, side_by_side, stacked
 from deedmark.operators.sales import purchases, read_purchases
 from deedmark.plans.profiling import extremes, frequencies
 from deedmark.scope import DEFAULT_SCOPE, Scope
 from deedmark.sources.output import Output
-from deedmark.sources.tables import read_table
+from deedmark.sources.tables import read_guides
 
 # Rungs of the quantile ladder, in thousandths.
 LADDER_PERMILLES = (1, 5, 10, 50, 250, 500, 750, 950, 990, 995, 999)
@@ -62,12 +62,15 @@ def apartment_profile(
 
     Reports the completeness of the key fields, the top districts and the purchases per pattern.
     """
-    guides = read_table(spark, data_dir, "guides")
-    Output.at(spark, output_dir).report_tables(
-        field_completeness=frequencies.field_completeness(spark, data_dir, scope=scope),
-        top_districts=frequencies.top_districts(spark, data_dir, scope=scope),
-        pattern_counts=frequencies.pattern_counts(spark, data_dir, scope=scope),
-    )
+    guides = read_guides(spark, data_dir)
+    sales = purchases(guides, scope)
+    described = {"value": "declared_value", "area": "built_area"}
+    with Output.at(spark, output_dir).reporting(
+        field_completeness=lambda: frequencies.field_completeness(spark, data_dir, scope=scope),
+        top_districts=lambda: frequencies.top_districts(spark, data_dir, scope=scope),
+        pattern_counts=lambda: frequencies.pattern_counts(spark, data_dir, scope=scope),
+    ):
+        middles = medians(sales, [], {f"median_{name}": F.col(column) for name, column in described.items()})
     is_purchase, is_apartment = rules.is_purchase(scope), rules.is_apartment(scope)
     selection = guides.agg(
         F.count("*").alias("all_rows"),
@@ -76,13 +79,11 @@ def apartment_profile(
         F.count_if(is_purchase & is_apartment).alias("apartment_purchase_rows"),
         F.count_if(rules.is_whole_apartment_purchase(scope)).alias("sale_rows"),
     )
-    sales = purchases(guides, scope)
-    described = {"value": "declared_value", "area": "built_area"}
     profile = side_by_side(
         selection,
         sales.agg(*(figure for name, column in described.items() for figure in _spread(column, name))),
         sales.agg(F.count_distinct("district").alias("district_count")),
-        medians(sales, [], {f"median_{name}": F.col(column) for name, column in described.items()}),
+        middles,
     )
     statistics = [f"{statistic}_{name}" for name in described for statistic in ("min", "median", "mean", "max")]
     return profile.select(*selection.columns, *statistics, "district_count", "bad_value", "bad_area")
@@ -96,17 +97,17 @@ def quality_profile(
     Reports the extreme prices and areas and the suspicious district names.
     """
     sales = read_purchases(spark, data_dir, scope)
-    Output.at(spark, output_dir).report_tables(
-        value_area_extremes=extremes.value_area_extremes(spark, data_dir, scope=scope),
-        suspicious_districts=frequencies.suspicious_districts(spark, data_dir, scope=scope),
-    )
+    with Output.at(spark, output_dir).reporting(
+        value_area_extremes=lambda: extremes.value_area_extremes(spark, data_dir, scope=scope),
+        suspicious_districts=lambda: frequencies.suspicious_districts(spark, data_dir, scope=scope),
+    ):
+        ladders = _quantile_ladder(sales, {name: F.col(name) for name in ("declared_value", "built_area")})
     coverage = [
         ("sales", NO_LEVEL, F.count("*")),
         ("cep_filled", NO_LEVEL, F.count("cep")),
         ("cep_filled_pct", NO_LEVEL, percentage(F.count("cep"), F.count("*"))),
         ("cep_distinct", NO_LEVEL, F.count_distinct("cep")),
     ]
-    ladders = _quantile_ladder(sales, {name: F.col(name) for name in ("declared_value", "built_area")})
     return stacked([ladders, sales.agg(_figures(coverage))])
 
 
@@ -129,21 +130,18 @@ def price_location_profile(
     enough to learn from. Reports the top three-digit prefixes and the extreme prices per m².
     """
     sales = read_purchases(spark, data_dir, scope)
-    Output.at(spark, output_dir).report_tables(
-        top_postal_prefixes=frequencies.top_postal_prefixes(spark, data_dir, scope=scope),
-        value_m2_extremes=extremes.value_m2_extremes(spark, data_dir, scope=scope),
-    )
+    with Output.at(spark, output_dir).reporting(
+        top_postal_prefixes=lambda: frequencies.top_postal_prefixes(spark, data_dir, scope=scope),
+        value_m2_extremes=lambda: extremes.value_m2_extremes(spark, data_dir, scope=scope),
+    ):
+        ladder = _quantile_ladder(sales, {"value_m2": rules.measured_value_m2()})
     effects = [figure for minimum in MINIMUM_PRICES for figure in _minimum_price_effect(minimum)]
     cep = F.col("cep")
-    levels = {length: cep_prefix(cep, length) for length in PREFIX_LENGTHS} | {CEP_LENGTH: cep}
-    locations = [("locations", level, F.count_distinct(F.struct(code))) for level, code in levels.items()]
-    return stacked(
-        [
-            _quantile_ladder(sales, {"value_m2": rules.measured_value_m2()}),
-            sales.agg(_figures(effects)),
-            sales.select(cep).distinct().agg(_figures(locations)),
-        ]
-    )
+    codes = {length: cep_prefix(cep, length) for length in PREFIX_LENGTHS} | {CEP_LENGTH: padded_cep(cep)}
+    each_level = as_rows({"length": length, "code": code} for length, code in codes.items())
+    locations = sales.select(cep).distinct().select(each_level).distinct()
+    counts = [("locations", length, F.count_if(F.col("length") == length)) for length in codes]
+    return stacked([ladder, sales.agg(_figures(effects)), locations.agg(_figures(counts))])
 
 
 def low_price_audit(
@@ -155,11 +153,12 @@ def low_price_audit(
     the four-digit prefixes are supported.
     """
     sales = read_purchases(spark, data_dir, scope)
-    Output.at(spark, output_dir).report_tables(
-        cheap_m2_listing=extremes.cheap_m2_listing(spark, data_dir, scope=scope),
-        prefix_group_sizes=frequencies.prefix_group_sizes(spark, data_dir, scope=scope),
-    )
     value_m2, ref_ratio, year = rules.value_m2(), rules.ref_ratio(), F.col("built_year")
+    with Output.at(spark, output_dir).reporting(
+        cheap_m2_listing=lambda: extremes.cheap_m2_listing(spark, data_dir, scope=scope),
+        prefix_group_sizes=lambda: frequencies.prefix_group_sizes(spark, data_dir, scope=scope),
+    ):
+        median = medians(sales, [], {"built_year": year}).select(_figures([("median_year", NO_LEVEL, year)]))
     figures = [
         *(("below_m2", level, F.count_if(value_m2 < level)) for level in MINIMUM_VALUES_M2),
         *(("below_ratio", level, F.count_if(ref_ratio < level / 100)) for level in MINIMUM_RATIO_PCTS),
@@ -171,5 +170,4 @@ def low_price_audit(
     ]
     share = F.when(F.col("level") != NO_LEVEL, percentage(F.col("figure"), F.col("n_sales")))
     counted = sales.agg(_figures(figures), F.count("*").alias("n_sales")).withColumn("pct", share)
-    median = medians(sales, [], {"built_year": year}).select(_figures([("median_year", NO_LEVEL, year)]))
     return stacked([counted.drop("n_sales"), median])

@@ -1,7 +1,8 @@
 """The Spark session of the command line, and a way to keep it busy with independent actions."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Boosting checkpoints its residuals at every step; let Spark drop the superseded copies.
+    # Let Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Request ids are remembered for ever, so that state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,11 +31,20 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+    """Run independent Spark actions alongside the `with` block, whose end waits for them.
 
     The threads inherit the caller's job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield futures
+        for future in futures:
+            future.result()
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with in_background(spark, actions) as futures:
         return [future.result() for future in futures]

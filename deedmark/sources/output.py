@@ -1,13 +1,15 @@
 """The folder in which a job leaves its tables and the reports that go with them."""
 
 import logging
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmark.session import run_concurrently
+from deedmark.session import in_background
 from deedmark.sources.storage import read_json, scratch_folder, write_json
 from deedmark.sources.tables import write_table
 
@@ -41,12 +43,16 @@ class Output:
         log.info("%s: written to %s", name, path)
         return stored
 
-    def report_tables(self, **tables: DataFrame) -> None:
-        """Keep several independent listings, computed side by side."""
-        run_concurrently(self.spark, [partial(self.report_table, *entry) for entry in tables.items()])
+    def reporting(self, **listings: Callable[[], DataFrame]) -> AbstractContextManager:
+        """Build and keep the named listings while the `with` block does the job's main work."""
+
+        def report(name: str) -> None:
+            self.report_table(name, listings[name]())
+
+        return in_background(self.spark, [partial(report, name) for name in listings])
 
     def read_figures(self, name: str) -> dict[str, Any]:
         return read_json(self.spark, self.path(f"reports/{name}.json"))
 
-    def read_table(self, name: str) -> DataFrame:
+    def read_report(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(f"reports/{name}"))

@@ -5,7 +5,7 @@ import json
 import shutil
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -38,10 +38,41 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def checkpointed(frame: DataFrame, eager: bool = True) -> DataFrame:
+def checkpointed(frame: DataFrame) -> DataFrame:
     """Store the frame in the shared folder, so that it is computed once and outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint(eager)
+    return frame.checkpoint()
+
+
+class RollingCheckpoint:
+    """The checkpoints of a loop's state, of which only the newest takes up space.
+
+    It deletes nothing but the checkpoints that it wrote itself, the last of them when its `with`
+    block ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_checkpoint: str | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_exception: object) -> None:
+        self._delete_own_checkpoint()
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the next state. The one returned before cannot be read any more."""
+        stored = checkpointed(state)
+        self._delete_own_checkpoint()
+        self._own_checkpoint = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        return stored
+
+    def _delete_own_checkpoint(self) -> None:
+        if self._own_checkpoint:
+            file_system, location = _locate(self._spark, self._own_checkpoint)
+            file_system.delete(location, True)
+            self._own_checkpoint = None
 
 
 def observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

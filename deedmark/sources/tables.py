@@ -6,11 +6,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from deedmark.errors import SchemaError
-from deedmark.sources.schemas import TABLES, Layout, as_ddl
-from deedmark.sources.storage import require_path
+from deedmark.sources.schemas import INTERIM, TABLES, Layout, as_ddl
+from deedmark.sources.storage import exists, require_path
 
 COMPRESSION = "zstd"
 
+# The tables that ingestion, the upsert of editions and cleaning leave in their output folder.
+INTERIM_TABLE = "interim"
+CURRENT_TABLE = "current_interim"
+PROCESSED_TABLE = "processed"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -47,6 +52,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name], f"{name} table")
 
 
+def read_guides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's `guides` table or, failing that, the interim table that was ingested into it."""
+    if not exists(spark, table_path(data_dir, "guides")):
+        for path in (f"{data_dir}/{INTERIM_TABLE}", f"{data_dir}/{CURRENT_TABLE}"):
+            if exists(spark, path):
+                interim = read_parquet(spark, path, {"sheet_row_id": "bigint", **INTERIM}, "interim table")
+                return interim.withColumnRenamed("sheet_row_id", "row_id")
+    return read_table(spark, data_dir, "guides")
+
+
 def _writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return frame.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(*partition_by)
 

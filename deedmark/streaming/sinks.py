@@ -17,6 +17,8 @@ from deedmark.sources.tables import COMPRESSION, replace_partitions, table_path,
 
 # A backlog is worked off in batches of this size, which bounds the work that a stop can cost.
 MAX_BYTES_PER_BATCH = 256 * 2**30
+# By default Spark skips files dated over a week before the newest one, such as a restored delivery.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(as_ddl(TABLES[name]))
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=MAX_FILE_AGE).parquet(path)
 
 
 def catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:

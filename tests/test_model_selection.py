@@ -98,7 +98,8 @@ def test_a_tied_backtest_selects_nobody(spark, odd_tables, out):
 def test_training_error_falls_along_the_curve(spark, sample_tables, rows):
     curve = tuning.boosting_curve(spark, sample_tables, 4, SHORT_LINEUP).orderBy("trees").toPandas()
     assert list(curve.trees) == [4, 8, 12, 15]
-    assert set(zip(curve.n_train, curve.n_validation)) == {((rows.deal_month < 11).sum(), (rows.deal_month == 11).sum())}
+    sizes = rows.split.value_counts()
+    assert set(zip(curve.n_train, curve.n_validation)) == {(sizes["train"], sizes["validation"])}
     assert (curve.train_rmse.diff()[1:] < 0).all() and (curve.mae <= curve.rmse).all()
 
 
@@ -109,8 +110,10 @@ def test_the_error_analysis_describes_the_final_predictions(spark, odd_tables, o
 
     bands = evaluation.final_error_analysis(spark, odd_tables, out, SHORT_LINEUP).orderBy("error_band").collect()
     assert bands == [(band, len(members), pytest.approx(members.mean())) for band, members in by_band]
-    typical = {"mean_abs_error": errors.mean(), "median_abs_error": errors.median()}
-    assert figures(out, "typical_error") == pytest.approx(typical)
+    (overall,) = read_rows(f"{out}/reports/regression_metrics")
+    assert (overall["mae"], overall["median_abs_error"]) == pytest.approx((errors.mean(), errors.median()))
+    (direction,) = read_rows(f"{out}/reports/error_direction")
+    assert direction["n_above"] == (scored.predicted > scored.actual).sum()
     worst = sorted(row["abs_error"] for row in read_rows(f"{out}/reports/worst_errors"))
     assert worst == sorted(errors)[-20:]
     assert len(read_rows(f"{out}/reports/error_quantiles")) == 7

@@ -25,7 +25,7 @@ from tests.tables import guide, write_tables
 def points() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(5)
     inputs = rng.integers(1, 12, size=(300, 3)).astype(float)
-    return inputs, inputs[:, 0] * inputs[:, 1] + 20 * np.sin(inputs[:, 2]) + rng.normal(size=300)
+    return inputs, 10_000 * (inputs[:, 0] * inputs[:, 1] + 20 * np.sin(inputs[:, 2]) + rng.normal(size=300))
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def test_boosting_without_subsampling_equals_brute_force(examples, points, max_t
     settings = BoostingSettings(2, sum(steps), row_share=1, feature_share=1, max_trees_per_step=max_trees_per_step)
     wanted = np.full(len(targets), round(targets.mean(), 2))
     for trees in steps:
-        wanted += trees * settings.rate * exhaustive_tree(inputs, targets - wanted, settings.depth)
+        wanted += trees * settings.rate * exhaustive_tree(inputs, np.rint(targets - wanted), settings.depth)
     assert predictions(boost(examples, settings).predict(examples)) == pytest.approx(wanted)
 
 

@@ -74,8 +74,8 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, many_guides)
 
 def test_every_cell_of_the_cube_has_its_count_and_a_near_median(spark, many_guides):
     cells = {}
-    sales = read_valid_sales(spark, many_guides, DEFAULT_SCOPE)
-    for month, code, price, area in sales.select("deal_month", "pattern_code", "declared_value", "built_area").collect():
+    columns = ["deal_month", "pattern_code", "declared_value", "built_area"]
+    for month, code, price, area in read_valid_sales(spark, many_guides, DEFAULT_SCOPE).select(*columns).collect():
         band = 1 + sum(price > limit for limit in (3e5, 5e5, 1e6, 2e6, 5e6))
         for cell in product([month, 0], [str(code).lower(), "all"], [band, 0]):
             cells.setdefault(cell, []).append((price, area))

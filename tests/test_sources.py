@@ -7,7 +7,7 @@ import pytest
 from deedmark.errors import ConfigurationError, MissingInputError, SchemaError
 from deedmark.plans.ingestion.workbooks import ingest_workbooks
 from deedmark.sources.exports import PUBLISHED_HEADINGS, land_csv_exports
-from deedmark.sources.storage import read_json, scratch_folder, shared_folder, write_json
+from deedmark.sources.storage import RollingCheckpoint, checkpointed, read_json, scratch_folder, shared_folder, write_json
 from deedmark.sources.tables import read_table
 from tests.tables import HEADER, SHEET_NAMES, guide
 
@@ -47,6 +47,22 @@ def test_only_a_single_machine_falls_back_on_a_temporary_folder():
         shared_folder(_session_without_shared_folder("yarn"))
 
 
+def test_a_rolling_checkpoint_keeps_one_copy_and_spares_all_others(spark):
+    def copies() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    start = checkpointed(spark.range(3))
+    others = copies()
+    with RollingCheckpoint(spark) as checkpoint:
+        state = start
+        for _ in range(3):
+            state = checkpoint.advance(state.selectExpr("id + 1 AS id"))
+            assert len(copies() - others) == 1
+        assert [row.id for row in state.collect()] == [3, 4, 5]
+    assert not copies() - others
+    assert start.count() == 3
+
+
 def test_a_document_is_replaced_without_leaving_drafts(spark, out):
     for document in ({"first": 1}, {"nested": {"name": "Padrão"}}):
         write_json(spark, f"{out}/document.json", document)

@@ -1,5 +1,6 @@
 """Streams reach the stated result whatever the order of arrival and however often they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -43,7 +44,7 @@ def test_restarts_and_repeated_batches_neither_lose_nor_double_rows(spark, odd_t
     assert_as_stated(job(spark, data_dir, out), job, odd_tables)
 
 
-def test_a_late_payment_rewrites_only_the_count_that_it_changes(spark, tmp_path, out):
+def test_a_late_payment_in_a_backdated_file_rewrites_only_the_count_that_it_changes(spark, tmp_path, out):
     arrivals = tmp_path / "guides.parquet"
     write_rows(arrivals / "march.parquet", "guides", [guide(1), guide(2, declared_value=200_000.0)])
     stream_price_bands(spark, str(tmp_path), out)
@@ -51,5 +52,6 @@ def test_a_late_payment_rewrites_only_the_count_that_it_changes(spark, tmp_path,
     its_files = sorted(cheapest_band.iterdir())
 
     write_rows(arrivals / "december.parquet", "guides", [guide(3, source_month=12)])
+    os.utime(arrivals / "december.parquet", (1_000_000_000, 1_000_000_000))
     assert sorted(stream_price_bands(spark, str(tmp_path), out).collect()) == [(3, 1, 1, 0), (3, 3, 2, 1)]
     assert sorted(cheapest_band.iterdir()) == its_files
