@@ -9,17 +9,17 @@ refreshed between steps. They change fastest at the start, so steps begin narrow
 """
 
 import random
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError
+from deedmark.ml.ensembles import ForestLearner, trees_of, weighted_sum
 from deedmark.operators.reshape import as_rows
 from deedmark.sources.storage import RollingCheckpoint
 
@@ -64,18 +64,6 @@ def tree_label(amount: str) -> Column:
     return F.rint(amount).alias("label")
 
 
-def _weighted_sum(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
-) -> GBTRegressionModel:
-    """The trees as one ordinary MLlib model. Only the JVM class has a constructor for this."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(spark._jvm.double, len(trees))
-    for index, tree in enumerate(trees):
-        members[index], weights[index] = tree._java_obj, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex}", members, weights))
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """A starting price and the trees that correct it. They read a `features` vector."""
@@ -89,10 +77,10 @@ class BoostedTrees:
 
     def predict_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Each row once per count, as `trees`, predicted by that many first trees. No tree runs twice."""
-        trees, rate = self.ensemble.trees, self.ensemble.getStepSize()
+        trees, rate = trees_of(self.ensemble), self.ensemble.getStepSize()
         columns, so_far, stages = rows.columns, F.lit(self.base), []
         for start, stop in pairwise([0, *sorted(set(tree_counts))]):
-            part = _weighted_sum(rows.sparkSession, trees[start:stop], rate).setPredictionCol(f"up_to_{stop}")
+            part = weighted_sum(rows.sparkSession, trees[start:stop], rate).setPredictionCol(f"up_to_{stop}")
             rows = part.transform(rows)
             so_far = so_far + F.col(part.getPredictionCol())
             stages.append({"trees": stop, "predicted_value": so_far})
@@ -105,7 +93,7 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     The residuals are checkpointed at every step, so a lost executor costs one step at most. A fit
     with fewer trees is exactly the start of one with more.
     """
-    learner = RandomForestRegressor(bootstrap=False, **settings.tree_params())
+    learner = ForestLearner(bootstrap=False, **settings.tree_params())
     seeds, trees = random.Random(settings.seed), []
     with RollingCheckpoint(examples.sparkSession) as checkpoint:
         stored = checkpoint.advance(examples)
@@ -116,10 +104,10 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
             learner.setNumTrees(width).setSeed(seeds.getrandbits(62))
             stored = checkpoint.advance(residuals)
             step = learner.fit(stored.select("features", tree_label("residual")))
-            trees.extend(step.trees)
+            trees.extend(trees_of(step))
             # The learner predicts the mean of its trees, and each of them is to count with the rate.
             remaining = F.col("residual") - F.col("prediction") * (width * settings.rate)
             residuals = step.transform(stored).select("features", remaining.alias("residual"))
-    ensemble = _weighted_sum(examples.sparkSession, trees[: settings.trees], settings.rate)
+    ensemble = weighted_sum(examples.sparkSession, trees[: settings.trees], settings.rate)
     recorded = {ensemble.getParam(name): value for name, value in settings.ensemble_params().items()}
     return BoostedTrees(base, ensemble.copy(recorded))

@@ -1,0 +1,54 @@
+"""Collecting the trees of several MLlib forests into one ordinary boosted model.
+
+The JVM classes offer this and their Python wrappers do not, so this module talks to them directly.
+"""
+
+import uuid
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import SparkSession
+
+
+class _TreesOnDemand:
+    """PySpark wraps each tree of a new model at once, and those JVM calls would throttle parallel fits."""
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return [DecisionTreeRegressionModel(tree) for tree in trees_of(self)]
+
+
+class _Forest(_TreesOnDemand, RandomForestRegressionModel):
+    pass
+
+
+class _WeightedSum(_TreesOnDemand, GBTRegressionModel):
+    pass
+
+
+class ForestLearner(RandomForestRegressor):
+    """MLlib's forest learner, whose models leave their trees in the JVM until asked for them."""
+
+    def _create_model(self, java_model: JavaObject) -> RandomForestRegressionModel:
+        return _Forest(java_model)
+
+
+def trees_of(model: GBTRegressionModel | RandomForestRegressionModel) -> list[JavaObject]:
+    return list(model._java_obj.trees())
+
+
+def weighted_sum(spark: SparkSession, trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
+    """A model that adds up the trees' predictions, each times the weight."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    for index, tree in enumerate(trees):
+        members[index] = tree
+    weights = gateway.new_array(spark._jvm.double, len(trees))
+    spark._jvm.java.util.Arrays.fill(weights, float(weight))
+    return _WeightedSum(regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex}", members, weights))

@@ -19,8 +19,9 @@ from deedmark.ml.splits import Holdout
 from deedmark.operators.quantiles import medians
 from deedmark.sources.storage import RollingCheckpoint
 
-# Merging one more partition's tree statistics costs about as much as scanning this many rows.
-ROWS_WORTH_A_MERGE = 1_000
+# One more partition's statistics delay a tree level about as much as this many rows do. The number of
+# partitions that balances the two grows with the square root of the rows.
+ROWS_WORTH_A_MERGE = 4_000
 MAX_ROWS_PER_PARTITION = 5_000_000
 
 

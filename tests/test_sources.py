@@ -7,7 +7,14 @@ import pytest
 from deedmark.errors import ConfigurationError, MissingInputError, SchemaError
 from deedmark.plans.ingestion.workbooks import ingest_workbooks
 from deedmark.sources.exports import PUBLISHED_HEADINGS, land_csv_exports
-from deedmark.sources.storage import RollingCheckpoint, checkpointed, read_json, scratch_folder, shared_folder, write_json
+from deedmark.sources.storage import (
+    RollingCheckpoint,
+    checkpointed,
+    read_json,
+    scratch_folder,
+    shared_folder,
+    write_json,
+)
 from deedmark.sources.tables import read_table
 from tests.tables import HEADER, SHEET_NAMES, guide
 
