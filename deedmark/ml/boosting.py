@@ -93,7 +93,7 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     The residuals are checkpointed at every step, so a lost executor costs one step at most. A fit
     with fewer trees is exactly the start of one with more.
     """
-    learner = ForestLearner(bootstrap=False, **settings.tree_params())
+    learner = ForestLearner(bootstrap=False, cacheNodeIds=True, **settings.tree_params())
     seeds, trees = random.Random(settings.seed), []
     with RollingCheckpoint(examples.sparkSession) as checkpoint:
         stored = checkpoint.advance(examples)

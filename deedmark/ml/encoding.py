@@ -32,19 +32,15 @@ def _per_category(train: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
-def _look_up(rows: DataFrame, learnt: Lookup, feature: str, column: str) -> DataFrame:
-    """The rows with one learnt column of their category, as `<feature>_<column>`; null if unseen."""
+def _look_up(rows: DataFrame, learnt: Lookup, feature: str, **columns: Column) -> DataFrame:
+    """The rows with columns of what was learnt about their category, as `<feature>_<name>`; null if unseen."""
     entries = learnt.table.where(F.col("feature") == feature).select(
-        F.col("category").alias("_category"), F.col(column).alias(f"{feature}_{column}")
+        F.col("category").alias("_category"), *(column.alias(f"{feature}_{name}") for name, column in columns.items())
     )
     keyed = rows.withColumn("_category", F.col(feature).cast("string"))
     return replace(learnt, table=entries).join_to(keyed, ["_category"], "left").drop("_category")
 
 
-def _of_pool(feature: str, column: str) -> Column:
-    return F.max(F.when((F.col("feature") == feature) & F.col("pooled"), F.col(column)))
-
-
 def category_slots(train: DataFrame) -> DataFrame:
     """Every category with its `slot`: the unpooled ones from 0 in ascending order, then the pool."""
     as_number = F.when(F.col("feature") == "pattern_code", F.col("category").cast("bigint"))
@@ -63,8 +59,9 @@ class Vocabulary:
     def fit(cls, train: DataFrame) -> Self:
         figures = {}
         for name in CATEGORIES:
-            figures[f"{name}_pool"] = _of_pool(name, "slot")
-            figures[f"{name}_width"] = F.max(F.when(F.col("feature") == name, F.col("slot") + 1))
+            slot = F.when(F.col("feature") == name, F.col("slot"))
+            figures[f"{name}_pool"] = F.max(F.when(F.col("pooled"), slot))
+            figures[f"{name}_width"] = F.max(slot) + 1
         return cls(Lookup.of(category_slots(train), **figures))
 
     def width(self, feature: str) -> int:
@@ -74,10 +71,14 @@ class Vocabulary:
         """Add `<feature>_slot`, which is null only for an unseen category without a pool."""
         for name in CATEGORIES:
             slot = F.coalesce(f"{name}_slot", F.lit(self.learnt.figures[f"{name}_pool"]))
-            rows = _look_up(rows, self.learnt, name, "slot").withColumn(f"{name}_slot", slot)
+            rows = _look_up(rows, self.learnt, name, slot=F.col("slot")).withColumn(f"{name}_slot", slot)
         return rows
 
 
+def _level(log_price_sum: Column, n_priced: Column) -> Column:
+    return F.round(F.try_divide(log_price_sum, n_priced), LEVEL_DECIMALS)
+
+
 @dataclass(frozen=True)
 class PriceLevels:
     """One number per category or pool, for the trees: its mean log price per m² in training.
@@ -92,31 +93,27 @@ class PriceLevels:
     def fit(cls, train: DataFrame) -> Self:
         log_price = F.log(F.try_divide("actual_value", "built_area"))
         usable = F.when(is_finite(log_price), log_price)
-        sums = _per_category(train, total=F.sum(usable), weight=F.count(usable))
-
-        def mean_over(group: Window) -> Column:
-            return F.round(F.try_divide(F.sum("total").over(group), F.sum("weight").over(group)), LEVEL_DECIMALS)
-
-        own = mean_over(Window.partitionBy("feature", F.when(~F.col("pooled"), F.col("category"))))
-        overall = F.coalesce(mean_over(Window.partitionBy("feature")), F.lit(0.0))
-        levels = {"level": F.coalesce(own, overall), "overall_level": overall}
-        return cls.from_table(sums.select("feature", "category", "n_rows", "pooled", *named(levels)))
+        return cls.from_table(_per_category(train, log_price_sum=F.sum(usable), n_priced=F.count(usable)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        unseen = {name: F.coalesce(_of_pool(name, "level"), F.max("overall_level")) for name in CATEGORIES}
-        return cls(Lookup.of(table, **unseen))
+        """The encoding from its sums per category. Without a pool, the level of all rows stands in."""
+
+        def level_where(included: Column) -> Column:
+            return _level(*(F.sum(F.when(included, F.col(name))) for name in ("log_price_sum", "n_priced")))
+
+        pools = {}
+        for name in CATEGORIES:
+            of_feature = F.col("feature") == name
+            pools[name] = F.coalesce(level_where(of_feature & F.col("pooled")), level_where(of_feature), F.lit(0.0))
+        return cls(Lookup.of(table, **pools))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `<feature>_level` and `<feature>_unseen`. Without a pool, unseen means average."""
+        """Add `<feature>_level`, and the category's training rows as `<feature>_support`, null if unseen."""
+        own_level = F.when(~F.col("pooled"), _level(F.col("log_price_sum"), F.col("n_priced")))
         for name in CATEGORIES:
-            level = F.col(f"{name}_level")
-            rows = _look_up(rows, self.learnt, name, "level").withColumns(
-                {
-                    f"{name}_unseen": level.isNull(),
-                    f"{name}_level": F.coalesce(level, F.lit(self.learnt.figures[name])),
-                }
-            )
+            rows = _look_up(rows, self.learnt, name, level=own_level, support=F.col("n_rows"))
+            rows = rows.fillna({f"{name}_level": self.learnt.figures[name]})
         return rows
 
 

@@ -128,7 +128,7 @@ class PriceModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_value`, and `unseen_prefix` for a location that no training row had."""
         scored = self.trees.predict(_tree_inputs(rows, self.levels, self.features))
-        return scored.select(*rows.columns, "predicted_value", F.col("cep4_unseen").alias("unseen_prefix"))
+        return scored.select(*rows.columns, "predicted_value", F.isnull("cep4_support").alias("unseen_prefix"))
 
     def predict_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Each row once per count, as `trees`, with the `predicted_value` of that many first trees."""

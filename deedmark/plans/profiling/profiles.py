@@ -40,6 +40,7 @@ def _quantile_ladder(sales: DataFrame, measures: Mapping[str, Column]) -> DataFr
     """Every rung of the ladder for each measure, with a null figure if the measure has no values."""
     rung = F.struct(F.col("measure").alias("metric"), F.col("permille").alias("level"))
     found = quantiles(sales, [], measures, LADDER_PERMILLES)
+    # One entry per rung, in a row that is there even without sales.
     ladder = found.agg(F.map_from_entries(F.collect_list(F.struct(rung, "value"))).alias("ladder"))
     rungs = as_rows({"metric": name, "level": level} for name in measures for level in LADDER_PERMILLES)
     figure = F.try_element_at("ladder", F.struct("metric", "level"))

@@ -93,14 +93,15 @@ def test_currency_is_the_exact_value_to_the_nearest_cent(evaluate):
     rng = random.Random(1)
     amounts = [0.0, 0.5, 0.125, 0.375, 0.005, -0.005, 0.015, -0.001, 999.995, -1234.565, 2.0**46 + 0.125, 1e18]
     amounts += [rng.randrange(10**9) / 1000 for _ in range(3000)]
-    amounts += [rng.choice([1, -1]) * math.exp(rng.uniform(-8, 43)) for _ in range(3000)]
+    amounts += [rng.choice([1, -1]) * math.exp(rng.uniform(-8, 85)) for _ in range(6000)]
     wanted = [f"R$ {_swap_separators(f'{amount:,.2f}')}" for amount in amounts]
     assert evaluate(currency_text, ["double"], amounts) == wanted
 
 
 def test_whole_numbers_take_halves_to_the_even_one(evaluate):
-    numbers = [1.0, 0.5, 1.5, 2.5, -0.3, 63_807.0, -1234.5]
-    assert evaluate(integer_text, ["double"], numbers) == ["1", "0", "2", "2", "0", "63.807", "-1.234"]
+    numbers = [1.0, 0.5, 1.5, 2.5, -0.3, 63_807.0, -1234.5, 2.0**64]
+    wanted = ["1", "0", "2", "2", "0", "63.807", "-1.234", "18.446.744.073.709.551.616"]
+    assert evaluate(integer_text, ["double"], numbers) == wanted
 
 
 def test_pattern_labels_leave_out_what_is_absent(evaluate):

@@ -79,7 +79,7 @@ def test_price_levels_pool_rare_and_unseen_categories(spark):
     asked = spark.createDataFrame([("0430", 22), ("0100", 22), ("9999", 7)], "cep4 string, pattern_code bigint")
     found = levels.apply(asked).collect()
     assert [row.cep4_level for row in found] == pytest.approx(np.log([100, 20, 20]))
-    assert [row.cep4_unseen for row in found] == [False, False, True]
+    assert [row.cep4_support for row in found] == [11, 1, None]
     assert found[2].pattern_code_level == pytest.approx(np.log([100] * 10 + [10, 40]).mean())
 
 
