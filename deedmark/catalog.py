@@ -107,7 +107,12 @@ SUBJECTS: dict[str, tuple[Callable, ...]] = {
         logged_scores.high_value_errors,
         logged_scores.worst_error_areas,
     ),
-    "estimates": (requests.validate_requests, requests.unseen_prefix_requests, scoring.batch_estimates),
+    "estimates": (
+        requests.validate_requests,
+        requests.unseen_prefix_requests,
+        scoring.batch_estimates,
+        scoring.estimate_display_report,
+    ),
     "streams": (
         guides.stream_processed_sales,
         guides.stream_funnel_by_month,
