@@ -19,7 +19,8 @@ from deedmark.errors import DeedmarkError
 from deedmark.operators.filters import MarketFilter
 from deedmark.scope import Scope
 from deedmark.session import session_builder
-from deedmark.sources.tables import write_table
+from deedmark.sources.storage import require_unused
+from deedmark.sources.tables import create_table
 
 log = logging.getLogger(__name__)
 
@@ -69,15 +70,17 @@ def build_parser() -> argparse.ArgumentParser:
                 continue
             flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name}".replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **PARAMETERS[parameter.name])
-        command.add_argument("--result", help="also store the whole result here, as Parquet")
+        command.add_argument("--result", help="a new path at which to store the whole result, as Parquet")
         command.add_argument("--show", type=int, default=50, help="rows of the result to print")
     return parser
 
 
 def run_job(spark: SparkSession, job: str, result: str | None, show: int, **parameters: Any) -> int:
+    if result:
+        require_unused(spark, result)
     outcome = JOBS[job](spark, **parameters)
     frame = outcome.result if isinstance(outcome, Audit) else outcome
-    (write_table(frame, result) if result else frame).show(show, truncate=60)
+    (create_table(frame, result) if result else frame).show(show, truncate=60)
     return AUDIT_FAILED if isinstance(outcome, Audit) and not outcome.passed else SUCCESS
 
 

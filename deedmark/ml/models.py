@@ -7,13 +7,14 @@ from typing import Self
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmark.errors import DataCheckError
 from deedmark.ml.boosting import BoostedTrees, BoostingSettings, boost, tree_label
 from deedmark.ml.encoding import PriceLevels, Scaler, Vocabulary
+from deedmark.ml.ensembles import ForestLearner
 from deedmark.ml.features import CATEGORIES, FEATURES, FEATURES_WITH_MONTH, numeric, refuse_leakage
 from deedmark.ml.splits import Holdout
 from deedmark.operators.quantiles import medians
@@ -91,7 +92,7 @@ def predict_forest(
 ) -> DataFrame:
     """Score the held-out rows with a random forest, never leaving the range of the training prices."""
     examples, levels = _tree_examples(holdout.train, holdout.n_train, features)
-    learner = RandomForestRegressor(
+    learner = ForestLearner(
         numTrees=settings.trees,
         minInstancesPerNode=settings.min_leaf_rows,
         maxDepth=settings.max_depth,

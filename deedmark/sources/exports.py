@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from deedmark.operators.lookup import Lookup
 from deedmark.sources.schemas import TABLES, UNNAMED_PREFIX
-from deedmark.sources.storage import checkpointed, require_path
-from deedmark.sources.tables import table_path, write_table
+from deedmark.sources.storage import checkpointed, require_path, require_unused
+from deedmark.sources.tables import create_table, table_path
 
 # The headings under which the city publishes the official columns.
 PUBLISHED_HEADINGS = {
@@ -74,9 +74,12 @@ def land_csv_exports(spark: SparkSession, source_dir: str, data_dir: str, separa
 
     Files are UTF-8 with one record per line, the first being the header. The city's own headings
     become the official column names and empty ones become unnamed columns; judging the rest is left
-    to ingestion. A file's modification time serves as its publication time. Returns the sheets.
+    to ingestion. A file's modification time serves as its publication time. The data folder must
+    not have the two tables yet. Returns the sheets.
     """
     require_path(spark, source_dir, "folder of exported workbooks")
+    for table in ("sheets", "sheet_rows"):
+        require_unused(spark, table_path(data_dir, table))
     records = checkpointed(_read_records(spark, f"{source_dir}/*/*.csv", separator))
     layouts = records.groupBy("sheet_id").agg(
         F.min(F.when(F.col("split_start") == 0, F.col("sheet_row_id"))).alias("header_id"),
@@ -85,5 +88,5 @@ def land_csv_exports(spark: SparkSession, source_dir: str, data_dir: str, separa
     trimmed = Lookup.of(layouts).join_to(records, ["sheet_id"]).withColumn("cells", F.slice("cells", 1, "width"))
     is_header = F.col("sheet_row_id") == F.col("header_id")
     sheets = trimmed.where(is_header).withColumn("header", F.transform("cells", _column_name))
-    write_table(trimmed.where(~is_header).select(*TABLES["sheet_rows"]), table_path(data_dir, "sheet_rows"))
-    return write_table(sheets.select(*TABLES["sheets"]).hint("rebalance"), table_path(data_dir, "sheets"))
+    create_table(trimmed.where(~is_header).select(*TABLES["sheet_rows"]), table_path(data_dir, "sheet_rows"))
+    return create_table(sheets.select(*TABLES["sheets"]).hint("rebalance"), table_path(data_dir, "sheets"))

@@ -2,6 +2,7 @@
 
 import atexit
 import json
+import logging
 import shutil
 import tempfile
 import uuid
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from deedmark.errors import ConfigurationError, MissingInputError
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    log.info("Writing to scratch space: %s", folder)
+    return folder
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -102,6 +107,11 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"Cannot find the {what}: {path}")
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise ConfigurationError(f"This path already exists and will not be replaced: {path}")
+
+
 def change_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when the file is rewritten, or the folder gains, loses or resizes files."""
     file_system, location = _locate(spark, path)

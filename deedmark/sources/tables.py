@@ -62,16 +62,26 @@ def read_guides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "guides")
 
 
-def _writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    return frame.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(*partition_by)
+def _writer(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    return frame.write.option("compression", COMPRESSION).partitionBy(*partition_by)
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at `path` and return it as stored."""
-    _writer(frame, partition_by).option("partitionOverwriteMode", "static").parquet(path)
+def _as_stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def create_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a table where nothing exists yet, and return it as stored."""
+    _writer(frame).parquet(path, mode="errorifexists")
+    return _as_stored(frame, path)
+
+
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write one of a job's own tables in place of that of an earlier run, and return it as stored."""
+    _writer(frame, partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return _as_stored(frame, path)
+
+
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the frame has rows for and leave all others as they are."""
-    _writer(frame, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+    _writer(frame, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

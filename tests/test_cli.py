@@ -21,11 +21,14 @@ def test_the_help_describes_every_job(capsys):
     assert "Count the guides that survive" in capsys.readouterr().out
 
 
-def test_a_result_is_printed_and_stored(sample_tables, out, capsys):
+def test_a_result_is_printed_and_stored_but_never_over_anything(sample_tables, out, capsys):
     assert main(["top_districts", sample_tables, "--length", "3", "--result", out]) == SUCCESS
     assert "n_sales" in capsys.readouterr().out
     assert sorted(row["place"] for row in read_rows(out)) == [1, 2, 3]
 
+    assert main(["record_funnel", sample_tables, "--result", out]) == COULD_NOT_RUN
+    assert len(read_rows(out)) == 3
+
 
 def test_the_exit_status_tells_a_failed_audit_from_a_job_that_could_not_run(sample_tables, out, caplog):
     assert main(["audit_split", sample_tables]) == SUCCESS

@@ -77,6 +77,11 @@ def test_a_document_is_replaced_without_leaving_drafts(spark, out):
     assert not list(Path(out).glob("*draft*"))
 
 
+def test_landing_leaves_existing_sheets_alone(spark, tmp_path, odd_tables):
+    with pytest.raises(ConfigurationError, match="will not be replaced"):
+        land_csv_exports(spark, str(tmp_path), odd_tables)
+
+
 def test_csv_exports_reach_the_interim_table_unchanged(spark, tmp_path, out):
     assert list(PUBLISHED_HEADINGS.values()) == HEADER
     workbook = tmp_path / "exports" / "edição 1+2"
