@@ -6,6 +6,9 @@ trees in the same passes. So each step here fits several trees to the current re
 learner, each on its own subsample, and adds every one of them with weight `rate`. Residuals are
 refreshed between steps. They change fastest at the start, so steps begin narrow and double up to
 `max_trees_per_step`; setting that to 1 gives classical, one tree at a time, boosting.
+
+The trees of a step do not see each other and can overshoot together once little is left to learn.
+Such a step is shortened, so the training error never rises from one step to the next.
 """
 
 import random
@@ -77,16 +80,26 @@ class BoostedTrees:
 
     def predict_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Each row once per count, as `trees`, predicted by that many first trees. No tree runs twice."""
-        trees, rate = trees_of(self.ensemble), self.ensemble.getStepSize()
+        trees, weights = trees_of(self.ensemble), self.ensemble.treeWeights
         columns, so_far, stages = rows.columns, F.lit(self.base), []
         for start, stop in pairwise([0, *sorted(set(tree_counts))]):
-            part = weighted_sum(rows.sparkSession, trees[start:stop], rate).setPredictionCol(f"up_to_{stop}")
-            rows = part.transform(rows)
+            part = weighted_sum(rows.sparkSession, trees[start:stop], weights[start:stop])
+            rows = part.setPredictionCol(f"up_to_{stop}").transform(rows)
             so_far = so_far + F.col(part.getPredictionCol())
             stages.append({"trees": stop, "predicted_value": so_far})
         return rows.select(*columns, as_rows(stages))
 
 
+def _step_share(best_share: float | None) -> float:
+    """How much of a step to take, given the share that would minimise the training error.
+
+    The error is a parabola in the share, so the whole step lowers it if the minimum lies past half-way.
+    """
+    if best_share is None or best_share > 0.5:
+        return 1.0
+    return max(0.0, round(best_share, 3))
+
+
 def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     """Fit boosted trees to rows of `features` and `actual_value`.
 
@@ -94,7 +107,9 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     with fewer trees is exactly the start of one with more.
     """
     learner = ForestLearner(bootstrap=False, cacheNodeIds=True, **settings.tree_params())
-    seeds, trees = random.Random(settings.seed), []
+    seeds, trees, weights = random.Random(settings.seed), [], []
+    residual, correction = F.col("residual"), F.col("correction")
+    best_share = F.try_divide(F.sum(residual * correction), F.sum(correction * correction))
     with RollingCheckpoint(examples.sparkSession) as checkpoint:
         stored = checkpoint.advance(examples)
         base = round(stored.agg(F.avg("actual_value")).first()[0], 2)
@@ -102,12 +117,16 @@ def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
         while len(trees) < settings.trees:
             width = min(max(len(trees), FIRST_STEP_TREES), settings.max_trees_per_step)
             learner.setNumTrees(width).setSeed(seeds.getrandbits(62))
-            stored = checkpoint.advance(residuals)
-            step = learner.fit(stored.select("features", tree_label("residual")))
-            trees.extend(trees_of(step))
+            step = learner.fit(residuals.select("features", tree_label("residual")))
             # The learner predicts the mean of its trees, and each of them is to count with the rate.
-            remaining = F.col("residual") - F.col("prediction") * (width * settings.rate)
-            residuals = step.transform(stored).select("features", remaining.alias("residual"))
-    ensemble = weighted_sum(examples.sparkSession, trees[: settings.trees], settings.rate)
+            proposed = step.transform(residuals).select(
+                "features", residual, (F.col("prediction") * (width * settings.rate)).alias("correction")
+            )
+            stored = checkpoint.advance(proposed)
+            share = _step_share(stored.agg(best_share).first()[0])
+            residuals = stored.select("features", (residual - share * correction).alias("residual"))
+            trees += trees_of(step)
+            weights += [share * settings.rate] * width
+    ensemble = weighted_sum(examples.sparkSession, trees[: settings.trees], weights[: settings.trees])
     recorded = {ensemble.getParam(name): value for name, value in settings.ensemble_params().items()}
     return BoostedTrees(base, ensemble.copy(recorded))

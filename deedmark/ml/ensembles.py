@@ -43,12 +43,11 @@ def trees_of(model: GBTRegressionModel | RandomForestRegressionModel) -> list[Ja
     return list(model._java_obj.trees())
 
 
-def weighted_sum(spark: SparkSession, trees: Sequence[JavaObject], weight: float) -> GBTRegressionModel:
-    """A model that adds up the trees' predictions, each times the weight."""
+def weighted_sum(spark: SparkSession, trees: Sequence[JavaObject], weights: Sequence[float]) -> GBTRegressionModel:
+    """A model that adds up the trees' predictions, each times its weight."""
     gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
     members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    for index, tree in enumerate(trees):
-        members[index] = tree
-    weights = gateway.new_array(spark._jvm.double, len(trees))
-    spark._jvm.java.util.Arrays.fill(weights, float(weight))
-    return _WeightedSum(regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex}", members, weights))
+    factors = gateway.new_array(spark._jvm.double, len(trees))
+    for index, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        members[index], factors[index] = tree, float(weight)
+    return _WeightedSum(regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex}", members, factors))

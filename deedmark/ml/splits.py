@@ -12,7 +12,7 @@ from deedmark.audit import fail_on
 from deedmark.ml.features import TARGET
 from deedmark.operators.reshape import as_rows
 from deedmark.scope import MONTHS, Period
-from deedmark.sources.storage import checkpointed, observed
+from deedmark.sources.storage import checkpointed
 
 
 def split_name(periods: Mapping[str, Period]) -> Column:
@@ -77,10 +77,8 @@ class ModelData:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        counts = {str(month): F.count_if(F.col("deal_month") == month) for month in MONTHS}
-        watched, sizes = observed(rows.withColumnRenamed(TARGET, "actual_value"), **counts)
-        stored = checkpointed(watched)
-        return cls(stored, {int(month): size for month, size in sizes.get.items()})
+        stored = checkpointed(rows.withColumnRenamed(TARGET, "actual_value"))
+        return cls(stored, dict.fromkeys(MONTHS, 0) | dict(stored.groupBy("deal_month").count().collect()))
 
     @property
     def n_rows(self) -> int:

@@ -9,7 +9,8 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmark.sources.storage import checkpointed, observed
+from deedmark.operators.reshape import named
+from deedmark.sources.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 64
@@ -17,7 +18,7 @@ SALTS = 64
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table, its size as JSON text, and any other figures taken while storing it."""
+    """A checkpointed table, its size as JSON text, and any other figures measured along with that."""
 
     table: DataFrame
     size_bytes: int
@@ -25,11 +26,10 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, **aggregates: Column) -> Self:
-        """Store and measure the table in a single action."""
+        """Store the table first, so that what is measured is what will be joined."""
         size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
-        watched, observation = observed(table, size_bytes=size, **aggregates)
-        stored = checkpointed(watched)
-        figures = observation.get
+        stored = checkpointed(table)
+        figures = stored.agg(size.alias("size_bytes"), *named(aggregates)).first().asDict()
         return cls(stored, figures["size_bytes"] or 0, figures)
 
     def join_to(

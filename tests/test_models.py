@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError
+from deedmark.functions.metrics import rmse
 from deedmark.ml.boosting import BoostingSettings, boost
 from deedmark.ml.encoding import PriceLevels
 from deedmark.ml.importance import rank_features, with_each_feature_shuffled
@@ -67,7 +68,16 @@ def test_the_trees_of_one_step_differ_and_fewer_trees_are_the_start_of_more(exam
     assert predictions(staged.where("trees = 12")) == pytest.approx(predictions(longer.predict(examples)))
 
 
-def test_a_step_may_not_overshoot():
+def test_training_error_never_rises_even_where_equal_features_have_opposite_prices(examples):
+    contradicted = examples.withColumn("actual_value", F.explode(F.array("actual_value", -F.col("actual_value"))))
+    model = boost(contradicted, short(8, 30))
+    staged = model.predict_in_stages(contradicted, range(5, 35, 5))
+    errors = [row[1] for row in staged.groupBy("trees").agg(rmse()).orderBy("trees").collect()]
+    at_start = contradicted.agg(F.stddev_pop("actual_value")).first()[0]
+    assert (np.diff([at_start, *errors]) < 1e-6).all()
+
+
+def test_the_rates_of_a_step_may_not_add_up_to_more_than_one():
     with pytest.raises(ConfigurationError):
         BoostingSettings(depth=4, trees=100, rate=0.3)
 
