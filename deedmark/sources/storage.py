@@ -6,6 +6,8 @@ import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -43,6 +45,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one that lasts as long as the `with` block."""
+    folder = scratch_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Store the frame in the shared folder, so that it is computed once and outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -120,13 +134,13 @@ def change_stamp(spark: SparkSession, path: str) -> str:
     return f"{name}:{status.getModificationTime()}:{contents.getFileCount()}:{contents.getLength()}"
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small document. It is renamed into place, so a stop never leaves half of it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file. It is renamed into place, so a stop never leaves half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -135,6 +149,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     renamer.rename(draft, hadoop.Path(path), options)
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

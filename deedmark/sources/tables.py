@@ -1,15 +1,18 @@
 """Parquet tables, read against their declared layout and written with zstd compression."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from deedmark.errors import SchemaError
+from deedmark.session import with_setting
 from deedmark.sources.schemas import INTERIM, TABLES, Layout, as_ddl
-from deedmark.sources.storage import exists, require_path
+from deedmark.sources.storage import exists, require_path, scratch_folder
 
 COMPRESSION = "zstd"
+RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The tables that ingestion, the upsert of editions and cleaning leave in their output folder.
 INTERIM_TABLE = "interim"
@@ -76,6 +79,17 @@ def create_table(frame: DataFrame, path: str) -> DataFrame:
     return _as_stored(frame, path)
 
 
+def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Cut the frame's lineage with a new table in the folder, or in scratch space without one.
+
+    Unlike a checkpoint, the table is compressed and can be read by column. The shuffle files that
+    led to it are released at once, so a job of many steps needs disk for one step at a time.
+    """
+    spark = frame.sparkSession
+    with with_setting(spark, RELEASE_SHUFFLE_FILES, "true"):
+        return create_table(frame, f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write one of a job's own tables in place of that of an earlier run, and return it as stored."""
     _writer(frame, partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
