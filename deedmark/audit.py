@@ -55,6 +55,11 @@ def unmet_expectations(figures: Mapping[str, Any], expected: Mapping[str, Any] |
     ]
 
 
+def stop_if_failed(output: Output, name: str) -> None:
+    """Stop the job if the audit that reported under this name failed, in this run or in one that it resumes."""
+    fail_on(output.read_figures(name)["failures"], name.replace("_", " "))
+
+
 def fail_on(failures: Sequence[str], what: str) -> None:
     """Stop the job if any check failed."""
     if failures:

@@ -1,6 +1,6 @@
 """Run one job: `python -m deedmark <job> <data_dir> [options]`.
 
-The exit status is 0 on success, 1 for a failed audit, and 2 if the job could not run.
+The exit status is 0 on success, 1 if the data failed a check, and 2 if the job could not run.
 """
 
 import argparse
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from deedmark.audit import Audit
 from deedmark.catalog import JOBS
-from deedmark.errors import DeedmarkError
+from deedmark.errors import DataCheckError, DeedmarkError
 from deedmark.operators.filters import MarketFilter
 from deedmark.scope import Scope
 from deedmark.session import session_builder
@@ -40,6 +40,8 @@ PARAMETERS: dict[str, dict[str, Any]] = {
     "source_dir": {"help": "folder with one subfolder of CSV files per workbook"},
     "path": {"help": "the stored table"},
     "output_dir": {"help": "folder for the job's tables and reports; scratch space if left out"},
+    "processed_path": {"help": "a stored processed table to start from, in place of the guides"},
+    "strict": {"action": "store_true", "help": "stop at the first audit that fails"},
     "artifact_dir": {"help": "folder of the saved model and its manifest"},
     "expected": {"type": _from_json(dict), "help": """figures to insist on, as '{"n_rows": 1000}'"""},
     "scope": {"type": _from_json(Scope), "help": """changes to the scope, as '{"year": 2026}'"""},
@@ -93,4 +95,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         return run_job(spark, **vars(arguments))
     except DeedmarkError as error:
         log.error("%s", error)
-        return COULD_NOT_RUN
+        return AUDIT_FAILED if isinstance(error, DataCheckError) else COULD_NOT_RUN

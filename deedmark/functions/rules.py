@@ -35,6 +35,11 @@ def deal_month() -> Column:
     return F.month("deal_date").cast("tinyint")
 
 
+def is_misdated(scope: Scope) -> Column:
+    """The deal date is null or outside the year. Parquet's statistics clear sound files of this unread."""
+    return F.col("deal_date").isNull() | ~scope.whole_year.holds_deal()
+
+
 def age(scope: Scope) -> Column:
     return F.try_subtract(F.lit(scope.year), F.col("built_year"))
 

@@ -1,132 +1,67 @@
-"""Gradient-boosted regression trees for squared error, grown several at a time.
+"""Gradient-boosted regression trees for squared error, with one tree per update of the residuals.
 
-MLlib's `GBTRegressor` waits for one pass over the cluster per level of every tree, which is 6,400
-passes for 800 trees of depth 8, and it does not shrink its first tree. Its forest learner grows many
-trees in the same passes. So each step here fits several trees to the current residuals with that
-learner, each on its own subsample, and adds every one of them with weight `rate`. Residuals are
-refreshed between steps. They change fastest at the start, so steps begin narrow and double up to
-`max_trees_per_step`; setting that to 1 gives classical, one tree at a time, boosting.
-
-The trees of a step do not see each other and can overshoot together once little is left to learn.
-Such a step is shortened, so the training error never rises from one step to the next.
+MLlib bins the features once, keeps the binned rows cached, and makes one pass over the cluster for
+each level of each tree. It does not shrink its first tree, which takes the place of a starting price.
 """
 
-import random
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 
 from deedmark.errors import ConfigurationError
-from deedmark.ml.ensembles import ForestLearner, trees_of, weighted_sum
-from deedmark.operators.reshape import as_rows
-from deedmark.sources.storage import RollingCheckpoint
+from deedmark.sources.storage import shared_folder
 
-FIRST_STEP_TREES = 5
+# Every task carries the trees since the last checkpoint, and a lost executor's rows go through them again.
+TREES_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """`rate` is the share of its leaf's mean residual that a tree adds."""
+
     depth: int
     trees: int
     rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = 42
-    max_bins: int = 256
-    max_trees_per_step: int = 20
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 0 < self.rate * self.max_trees_per_step <= 1:
-            raise ConfigurationError("Boosting needs trees, and a step's rates must add up to at most 1.")
+        if self.trees < 1 or not 0 < self.rate <= 1:
+            raise ConfigurationError("Boosting needs at least one tree, and a rate above 0 and up to 1.")
+
+    @property
+    def step_size(self) -> float:
+        """MLlib fits a tree to the gradient of the squared error, which is twice the residual."""
+        return self.rate / 2
 
-    def tree_params(self) -> dict[str, Any]:
-        """The settings of a single tree under MLlib's names."""
+    @property
+    def tree_weights(self) -> list[float]:
+        return [1.0] + [self.step_size] * (self.trees - 1)
+
+    def params(self) -> dict[str, Any]:
+        """The settings under MLlib's names."""
         return {
+            "lossType": "squared",
             "maxDepth": self.depth,
-            "maxBins": self.max_bins,
+            "maxIter": self.trees,
+            "stepSize": self.step_size,
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": str(float(self.feature_share)),
+            "seed": self.seed,
         }
 
-    def ensemble_params(self) -> dict[str, Any]:
-        """The settings of the whole ensemble under MLlib's names."""
-        return {**self.tree_params(), "maxIter": self.trees, "stepSize": self.rate, "seed": self.seed}
-
-
-def tree_label(amount: str) -> Column:
-    """An amount in whole R$, for a tree to learn.
-
-    Whole numbers add up to the same sum in any order. Otherwise the order in which executors happen
-    to report would decide between the equally good splits of a small node, and reruns would differ.
-    """
-    return F.rint(amount).alias("label")
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A starting price and the trees that correct it. They read a `features` vector."""
-
-    base: float
-    ensemble: GBTRegressionModel
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(rows)
-        return scored.withColumn("predicted_value", self.base + F.col("prediction")).drop("prediction")
-
-    def predict_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
-        """Each row once per count, as `trees`, predicted by that many first trees. No tree runs twice."""
-        trees, weights = trees_of(self.ensemble), self.ensemble.treeWeights
-        columns, so_far, stages = rows.columns, F.lit(self.base), []
-        for start, stop in pairwise([0, *sorted(set(tree_counts))]):
-            part = weighted_sum(rows.sparkSession, trees[start:stop], weights[start:stop])
-            rows = part.setPredictionCol(f"up_to_{stop}").transform(rows)
-            so_far = so_far + F.col(part.getPredictionCol())
-            stages.append({"trees": stop, "predicted_value": so_far})
-        return rows.select(*columns, as_rows(stages))
-
-
-def _step_share(best_share: float | None) -> float:
-    """How much of a step to take, given the share that would minimise the training error.
-
-    The error is a parabola in the share, so the whole step lowers it if the minimum lies past half-way.
-    """
-    if best_share is None or best_share > 0.5:
-        return 1.0
-    return max(0.0, round(best_share, 3))
-
-
-def boost(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
-    """Fit boosted trees to rows of `features` and `actual_value`.
 
-    The residuals are checkpointed at every step, so a lost executor costs one step at most. A fit
-    with fewer trees is exactly the start of one with more.
-    """
-    learner = ForestLearner(bootstrap=False, cacheNodeIds=True, **settings.tree_params())
-    seeds, trees, weights = random.Random(settings.seed), [], []
-    residual, correction = F.col("residual"), F.col("correction")
-    best_share = F.try_divide(F.sum(residual * correction), F.sum(correction * correction))
-    with RollingCheckpoint(examples.sparkSession) as checkpoint:
-        stored = checkpoint.advance(examples)
-        base = round(stored.agg(F.avg("actual_value")).first()[0], 2)
-        residuals = stored.select("features", (F.col("actual_value") - base).alias("residual"))
-        while len(trees) < settings.trees:
-            width = min(max(len(trees), FIRST_STEP_TREES), settings.max_trees_per_step)
-            learner.setNumTrees(width).setSeed(seeds.getrandbits(62))
-            step = learner.fit(residuals.select("features", tree_label("residual")))
-            # The learner predicts the mean of its trees, and each of them is to count with the rate.
-            proposed = step.transform(residuals).select(
-                "features", residual, (F.col("prediction") * (width * settings.rate)).alias("correction")
-            )
-            stored = checkpoint.advance(proposed)
-            share = _step_share(stored.agg(best_share).first()[0])
-            residuals = stored.select("features", (residual - share * correction).alias("residual"))
-            trees += trees_of(step)
-            weights += [share * settings.rate] * width
-    ensemble = weighted_sum(examples.sparkSession, trees[: settings.trees], weights[: settings.trees])
-    recorded = {ensemble.getParam(name): value for name, value in settings.ensemble_params().items()}
-    return BoostedTrees(base, ensemble.copy(recorded))
+def boost(examples: DataFrame, settings: BoostingSettings, bins: int) -> GBTRegressionModel:
+    """Fit boosted trees to rows of `features` and `actual_value`. Fewer trees are the start of more."""
+    shared_folder(examples.sparkSession)
+    learner = GBTRegressor(
+        labelCol="actual_value",
+        predictionCol="predicted_value",
+        maxBins=bins,
+        checkpointInterval=TREES_PER_CHECKPOINT,
+        **settings.params(),
+    )
+    return learner.fit(examples)

@@ -11,25 +11,18 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmark.functions.arithmetic import is_finite
 from deedmark.ml.features import CATEGORIES
 from deedmark.operators.lookup import Lookup
-from deedmark.operators.reshape import as_rows, named
+from deedmark.operators.reshape import as_rows
 
 MIN_CATEGORY_ROWS = 10
-# Far coarser than the noise of summing in another order, so that reruns learn the same levels.
-LEVEL_DECIMALS = 6
 
 
-def _per_category(train: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per `feature` and `category`, with `n_rows`, `pooled` and the given aggregates."""
+def _per_category(train: DataFrame) -> DataFrame:
+    """One row per `feature` and `category`, with `n_rows` and `pooled`."""
     categories = as_rows({"feature": name, "category": F.col(name).cast("string")} for name in CATEGORIES)
-    return (
-        train.select("*", categories)
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("n_rows"), *named(aggregates))
-        .withColumn("pooled", F.col("n_rows") < MIN_CATEGORY_ROWS)
-    )
+    counts = train.select(categories).groupBy("feature", "category").agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("pooled", F.col("n_rows") < MIN_CATEGORY_ROWS)
 
 
 def _look_up(rows: DataFrame, learnt: Lookup, feature: str, **columns: Column) -> DataFrame:
@@ -51,69 +44,35 @@ def category_slots(train: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """One indicator per category or pool, for the linear model."""
+    """One slot per category or pool: an indicator for the linear model, and a category for the trees."""
 
     learnt: Lookup
 
     @classmethod
     def fit(cls, train: DataFrame) -> Self:
+        return cls.from_table(category_slots(train))
+
+    @classmethod
+    def from_table(cls, slots: DataFrame) -> Self:
         figures = {}
         for name in CATEGORIES:
             slot = F.when(F.col("feature") == name, F.col("slot"))
             figures[f"{name}_pool"] = F.max(F.when(F.col("pooled"), slot))
             figures[f"{name}_width"] = F.max(slot) + 1
-        return cls(Lookup.of(category_slots(train), **figures))
+        return cls(Lookup.of(slots, **figures))
 
     def width(self, feature: str) -> int:
         return self.learnt.figures[f"{feature}_width"] or 0
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `<feature>_slot`, which is null only for an unseen category without a pool."""
-        for name in CATEGORIES:
-            slot = F.coalesce(f"{name}_slot", F.lit(self.learnt.figures[f"{name}_pool"]))
-            rows = _look_up(rows, self.learnt, name, slot=F.col("slot")).withColumn(f"{name}_slot", slot)
-        return rows
-
-
-def _level(log_price_sum: Column, n_priced: Column) -> Column:
-    return F.round(F.try_divide(log_price_sum, n_priced), LEVEL_DECIMALS)
-
-
-@dataclass(frozen=True)
-class PriceLevels:
-    """One number per category or pool, for the trees: its mean log price per m² in training.
-
-    A tree can then part cheap from dear locations with one split, and a row is five numbers where
-    indicators would make it hundreds that every tree level has to read.
-    """
+        """Add `<feature>_slot` and `<feature>_support`, the category's training rows.
 
-    learnt: Lookup
-
-    @classmethod
-    def fit(cls, train: DataFrame) -> Self:
-        log_price = F.log(F.try_divide("actual_value", "built_area"))
-        usable = F.when(is_finite(log_price), log_price)
-        return cls.from_table(_per_category(train, log_price_sum=F.sum(usable), n_priced=F.count(usable)))
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> Self:
-        """The encoding from its sums per category. Without a pool, the level of all rows stands in."""
-
-        def level_where(included: Column) -> Column:
-            return _level(*(F.sum(F.when(included, F.col(name))) for name in ("log_price_sum", "n_priced")))
-
-        pools = {}
-        for name in CATEGORIES:
-            of_feature = F.col("feature") == name
-            pools[name] = F.coalesce(level_where(of_feature & F.col("pooled")), level_where(of_feature), F.lit(0.0))
-        return cls(Lookup.of(table, **pools))
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `<feature>_level`, and the category's training rows as `<feature>_support`, null if unseen."""
-        own_level = F.when(~F.col("pooled"), _level(F.col("log_price_sum"), F.col("n_priced")))
+        An unseen category has no support, and has a slot only if there is a pool.
+        """
         for name in CATEGORIES:
-            rows = _look_up(rows, self.learnt, name, level=own_level, support=F.col("n_rows"))
-            rows = rows.fillna({f"{name}_level": self.learnt.figures[name]})
+            slot = F.coalesce(f"{name}_slot", F.lit(self.learnt.figures[f"{name}_pool"]))
+            rows = _look_up(rows, self.learnt, name, slot=F.col("slot"), support=F.col("n_rows"))
+            rows = rows.withColumn(f"{name}_slot", slot)
         return rows
 
 

@@ -30,9 +30,11 @@ def refuse_leakage(features: Sequence[str]) -> None:
 
 def model_rows(processed: DataFrame, period: Period) -> DataFrame:
     """The period's valid sales that have every feature. The period is pushed into the scan."""
-    sales = valid_sales(processed.where(period.holds_deal())).dropna(subset=FEATURES)
+    sales = valid_sales(processed.where(period.holds_sale())).dropna(subset=FEATURES)
     return sales.select("row_id", *FEATURES_WITH_MONTH, TARGET, "deal_date")
 
 
-def read_model_rows(spark: SparkSession, data_dir: str, scope: Scope, period: Period) -> DataFrame:
-    return model_rows(read_processed_sales(spark, data_dir, scope), period)
+def read_model_rows(
+    spark: SparkSession, data_dir: str, scope: Scope, period: Period, processed_path: str | None = None
+) -> DataFrame:
+    return model_rows(read_processed_sales(spark, data_dir, scope, processed_path), period)

@@ -1,39 +1,41 @@
 """The price models. Each learns from training rows and adds a `predicted_value` to other rows."""
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmark.errors import DataCheckError
-from deedmark.ml.boosting import BoostedTrees, BoostingSettings, boost, tree_label
-from deedmark.ml.encoding import PriceLevels, Scaler, Vocabulary
-from deedmark.ml.ensembles import ForestLearner
+from deedmark.ml.boosting import BoostingSettings, boost
+from deedmark.ml.encoding import Scaler, Vocabulary
 from deedmark.ml.features import CATEGORIES, FEATURES, FEATURES_WITH_MONTH, numeric, refuse_leakage
 from deedmark.ml.splits import Holdout
 from deedmark.operators.quantiles import medians
-from deedmark.sources.storage import RollingCheckpoint
+from deedmark.operators.reshape import as_rows, stacked
+from deedmark.session import MAX_CONCURRENT_ACTIONS, run_concurrently
+from deedmark.sources.storage import checkpointed
 
-# One more partition's statistics delay a tree level about as much as this many rows do. The number of
-# partitions that balances the two grows with the square root of the rows.
-ROWS_WORTH_A_MERGE = 4_000
-MAX_ROWS_PER_PARTITION = 5_000_000
+ROWS_PER_PARTITION = 200_000
+MIN_BINS = 256
+# MLlib's trees cannot be deeper.
+DEEPEST_TREE = 30
+# A full-grown tree has up to a node per row, so a forest is fitted in parts that are dropped once they have scored.
+TREES_PER_PART = 10
+NODES_IN_MEMORY = 400_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The depth limit keeps the forest, which is broadcast for scoring, from growing with the data."""
-
     trees: int = 200
     min_leaf_rows: int = 2
-    max_depth: int = 12
-    max_bins: int = 256
     seed: int = 42
 
 
@@ -67,13 +69,26 @@ def predict_linear(holdout: Holdout, features: Sequence[str] = FEATURES_WITH_MON
     return model.transform(encoded(holdout.held_out)).select(*holdout.held_out.columns, "predicted_value")
 
 
-def _tree_inputs(rows: DataFrame, levels: PriceLevels, features: Sequence[str]) -> DataFrame:
-    inputs = [f"{name}_level" if name in CATEGORIES else name for name in features]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(levels.apply(rows))
+def _tree_inputs(rows: DataFrame, vocabulary: Vocabulary, features: Sequence[str]) -> DataFrame:
+    """Add the `features` vector, in which a tree may part the pooled categories into any two sets.
+
+    An unseen category without a pool is treated like the first one.
+    """
+    slots = {name: f"{name}_slot" for name in CATEGORIES}
+    rows = vocabulary.apply(rows).fillna(0, list(slots.values()))
+    for name, slot in slots.items():
+        if vocabulary.width(name) > 1:
+            rows = rows.withMetadata(slot, {"ml_attr": {"type": "nominal", "num_vals": vocabulary.width(name)}})
+    inputs = [slots.get(name, name) for name in features]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+
+
+def _bins(vocabulary: Vocabulary) -> int:
+    return max(MIN_BINS, *map(vocabulary.width, CATEGORIES))
 
 
-def _tree_examples(train: DataFrame, n_rows: int, features: Sequence[str]) -> tuple[DataFrame, PriceLevels]:
-    """Encoded training rows in a layout that depends on nothing but the rows themselves.
+def _tree_examples(train: DataFrame, n_rows: int, features: Sequence[str]) -> tuple[DataFrame, Vocabulary]:
+    """Encoded training rows, checkpointed in a layout that depends on nothing but the rows themselves.
 
     MLlib draws its subsamples by partition and position. Fixing both by `row_id` makes a fit
     repeatable across file layouts, cluster sizes and task retries, and evens out hot locations.
@@ -81,34 +96,45 @@ def _tree_examples(train: DataFrame, n_rows: int, features: Sequence[str]) -> tu
     refuse_leakage(features)
     if not n_rows:
         raise DataCheckError("There are no rows to train on.")
-    levels = PriceLevels.fit(train)
-    partitions = math.ceil(max(math.sqrt(n_rows / ROWS_WORTH_A_MERGE), n_rows / MAX_ROWS_PER_PARTITION))
-    inputs = _tree_inputs(train, levels, features).select("row_id", "features", "actual_value")
-    return inputs.repartition(partitions, "row_id").sortWithinPartitions("row_id").drop("row_id"), levels
+    vocabulary = Vocabulary.fit(train)
+    inputs = _tree_inputs(train, vocabulary, features).select("row_id", "features", "actual_value")
+    laid_out = inputs.repartition(1 + math.ceil(n_rows / ROWS_PER_PARTITION), "row_id").sortWithinPartitions("row_id")
+    return checkpointed(laid_out.drop("row_id")), vocabulary
 
 
 def predict_forest(
     holdout: Holdout, settings: ForestSettings, features: Sequence[str] = FEATURES_WITH_MONTH
 ) -> DataFrame:
-    """Score the held-out rows with a random forest, never leaving the range of the training prices."""
-    examples, levels = _tree_examples(holdout.train, holdout.n_train, features)
-    learner = ForestLearner(
-        numTrees=settings.trees,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-        cacheNodeIds=True,
-    )
-    with RollingCheckpoint(examples.sparkSession) as checkpoint:
-        stored = checkpoint.advance(examples)
-        forest = learner.fit(stored.select("features", tree_label("actual_value")))
-        lowest, highest = stored.agg(F.min("actual_value"), F.max("actual_value")).first()
+    """Score the held-out rows with a forest of full-grown trees, never leaving the range of the training prices."""
+    examples, vocabulary = _tree_examples(holdout.train, holdout.n_train, features)
+    asked = checkpointed(_tree_inputs(holdout.held_out, vocabulary, features).select("row_id", "features"))
+
+    def shares_of(trees: int, seed: int) -> DataFrame:
+        learner = RandomForestRegressor(
+            labelCol="actual_value",
+            numTrees=trees,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxDepth=DEEPEST_TREE,
+            maxBins=_bins(vocabulary),
+            featureSubsetStrategy="all",
+            seed=seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=64,
+        )
+        share = F.col("prediction") * (trees / settings.trees)
+        return checkpointed(learner.fit(examples).transform(asked).select("row_id", share.alias("share")))
+
+    seeds = random.Random(settings.seed)
+    sizes = [min(TREES_PER_PART, left) for left in range(settings.trees, 0, -TREES_PER_PART)]
+    at_once = min(max(NODES_IN_MEMORY // (TREES_PER_PART * holdout.n_train), 1), MAX_CONCURRENT_ACTIONS)
+    fits = [partial(shares_of, trees, seeds.getrandbits(62)) for trees in sizes]
+    shares = stacked(run_concurrently(examples.sparkSession, fits, at_once))
+    # Added in ascending order, so that equal rows get equal sums.
+    total = F.aggregate(F.sort_array(F.collect_list("share")), F.lit(0.0), lambda so_far, share: so_far + share)
     # With very few rows a tree can draw an empty sample, and then predicts zero.
-    in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    scored = forest.transform(_tree_inputs(holdout.held_out, levels, features))
-    return scored.select(*holdout.held_out.columns, in_range.alias("predicted_value"))
+    lowest, highest = examples.agg(F.min("actual_value"), F.max("actual_value")).first()
+    in_range = F.least(F.greatest(total, F.lit(lowest)), F.lit(highest))
+    return holdout.held_out.join(shares.groupBy("row_id").agg(in_range.alias("predicted_value")), "row_id")
 
 
 @dataclass(frozen=True)
@@ -116,22 +142,33 @@ class PriceModel:
     """Boosted trees together with the category encoding that they were trained with."""
 
     features: tuple[str, ...]
-    levels: PriceLevels
-    trees: BoostedTrees
+    vocabulary: Vocabulary
+    trees: GBTRegressionModel
 
     @classmethod
     def fit(
         cls, train: DataFrame, n_rows: int, settings: BoostingSettings, features: Sequence[str] = FEATURES
     ) -> Self:
-        examples, levels = _tree_examples(train, n_rows, features)
-        return cls(tuple(features), levels, boost(examples, settings))
+        examples, vocabulary = _tree_examples(train, n_rows, features)
+        return cls(tuple(features), vocabulary, boost(examples, settings, _bins(vocabulary)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_value`, and `unseen_prefix` for a location that no training row had."""
-        scored = self.trees.predict(_tree_inputs(rows, self.levels, self.features))
+        scored = self.trees.transform(_tree_inputs(rows, self.vocabulary, self.features))
         return scored.select(*rows.columns, "predicted_value", F.isnull("cep4_support").alias("unseen_prefix"))
 
-    def predict_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
-        """Each row once per count, as `trees`, with the `predicted_value` of that many first trees."""
-        scored = self.trees.predict_in_stages(_tree_inputs(rows, self.levels, self.features), tree_counts)
-        return scored.select(*rows.columns, "trees", "predicted_value")
+    def accuracy_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
+        """One row per count, as `trees`, with the `mae`, `rmse` and `r2` of that many first trees."""
+        inputs = _tree_inputs(rows, self.vocabulary, self.features)
+        absolute, squared = (self.trees.evaluateEachIteration(inputs, loss) for loss in ("absolute", "squared"))
+        variance = F.when(F.min("actual_value") < F.max("actual_value"), F.var_pop("actual_value"))
+        stages = (
+            {
+                "trees": count,
+                "mae": absolute[count - 1],
+                "rmse": math.sqrt(squared[count - 1]),
+                "r2": 1 - F.try_divide(F.lit(squared[count - 1]), variance),
+            }
+            for count in sorted(set(tree_counts))
+        )
+        return checkpointed(rows.agg(as_rows(stages)))

@@ -52,10 +52,9 @@ def split_failures(sets: Sequence[Row]) -> list[str]:
     return failures
 
 
-def checked_split(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-    """The rows with their `split`, after making sure that the sets are filled, complete and in order."""
+def require_sound_split(rows: DataFrame, periods: Mapping[str, Period]) -> None:
+    """Stop the job unless the sets are filled, complete and in order."""
     fail_on(split_failures(split_summary(rows, periods).collect()), "split by time")
-    return rows.withColumn("split", split_name(periods))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Top lists and row numbers that never bring a whole table or group into one task."""
+"""Top lists, row numbers and running totals that never bring a whole table or group into one task."""
 
 from collections.abc import Sequence
 
@@ -51,3 +51,21 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
         .withColumn(name, F.col("_offset") + F.col("_id") % 2**ROW_NUMBER_BITS)
         .drop("_partition", "_id", "_offset")
     )
+
+
+def with_running_totals(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
+    """All rows with `<column>_so_far`, the column's sum up to and with that row in a total order.
+
+    As in `numbered`, each range of a sort is summed on its own and the totals of those before it are added.
+    """
+    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_partition", F.spark_partition_id()))
+    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_partition").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = F.struct(*(F.zeroifnull(F.sum(name).over(before)).alias(name) for name in columns))
+    # One row per partition of the sort, however many rows there are.
+    totals = ranged.groupBy("_partition").agg(*(F.sum(name).alias(name) for name in columns))
+    return (
+        ranged.join(F.broadcast(totals.select("_partition", earlier.alias("_earlier"))), "_partition")
+        .withColumns({f"{name}_so_far": F.col("_earlier")[name] + F.sum(name).over(within) for name in columns})
+        .drop("_partition", "_earlier")
+    )

@@ -2,23 +2,27 @@
 
 *Purchases* transfer one whole apartment, on any date. *Processed sales* are the purchases of the
 scope's year, with derived columns. *Valid sales* are those whose price raises neither anomaly flag.
+
+A job that takes a `processed_path` starts from the processed table stored there, and reads no guides.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmark.audit import fail_on
 from deedmark.functions import rules
 from deedmark.functions.postal import cep_prefix, padded_cep
 from deedmark.scope import Scope
-from deedmark.sources.tables import read_guides
+from deedmark.sources.schemas import PROCESSED
+from deedmark.sources.tables import read_guides, read_parquet, require_columns
 
 
 def purchases(guides: DataFrame, scope: Scope) -> DataFrame:
     return guides.where(rules.is_whole_apartment_purchase(scope))
 
 
-def processed_sales(guides: DataFrame, scope: Scope) -> DataFrame:
-    """The year's purchases with location, age, price ratios and anomaly flags. Works on streams too."""
+def with_derived_columns(sales: DataFrame, scope: Scope) -> DataFrame:
+    """Add location, age, price ratios, anomaly flags and the month of the deal."""
     derived = {
         "cep8": padded_cep(F.col("cep")),
         "cep4": cep_prefix(F.col("cep")),
@@ -27,23 +31,55 @@ def processed_sales(guides: DataFrame, scope: Scope) -> DataFrame:
         "ref_ratio": rules.ref_ratio(),
         "low_m2": rules.low_m2(scope),
         "low_ratio": rules.low_ratio(scope),
+        "deal_month": rules.deal_month(),
     }
-    return purchases(guides, scope).where(scope.whole_year.holds_deal()).withColumns(derived)
+    return sales.withColumns(derived)
+
+
+def processed_sales(guides: DataFrame, scope: Scope) -> DataFrame:
+    """The year's purchases with their derived columns. Works on streams too."""
+    return with_derived_columns(purchases(guides, scope).where(scope.whole_year.holds_deal()), scope)
 
 
 def valid_sales(processed: DataFrame) -> DataFrame:
-    """Processed sales known to be free of both anomalies, with their `deal_month`."""
-    unflagged = processed.where(~F.col("low_m2") & ~F.col("low_ratio"))
-    return unflagged.withColumn("deal_month", rules.deal_month())
+    """Processed sales known to be free of both anomalies."""
+    return processed.where(~F.col("low_m2") & ~F.col("low_ratio"))
+
+
+def misdated_sales(sales: DataFrame, scope: Scope) -> DataFrame:
+    """The rows without a deal date in the year, with the `reason`."""
+    reason = F.when(F.col("deal_date").isNull(), "null_date").otherwise("outside_year")
+    return sales.where(rules.is_misdated(scope)).select("row_id", "deal_date", reason.alias("reason"))
+
+
+def open_processed_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored processed table as it is, whether it was made from guides or from sheets."""
+    sales = read_parquet(spark, path, PROCESSED, "processed table").withColumnRenamed("sheet_row_id", "row_id")
+    if "row_id" not in sales.columns and not sales.inputFiles():
+        return sales.withColumn("row_id", F.lit(None).cast("bigint"))
+    require_columns(sales, ["row_id"], "processed table")
+    return sales
+
+
+def load_processed_table(spark: SparkSession, path: str, scope: Scope) -> DataFrame:
+    """A stored processed table, which is refused whole if any deal date is null or outside the year."""
+    sales = open_processed_table(spark, path)
+    offences = sorted(misdated_sales(sales, scope).groupBy("reason").count().collect())
+    fail_on([f"{reason} is {count}, expected 0" for reason, count in offences], "processed table")
+    return sales
 
 
 def read_purchases(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     return purchases(read_guides(spark, data_dir), scope)
 
 
-def read_processed_sales(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+def read_processed_sales(
+    spark: SparkSession, data_dir: str, scope: Scope, processed_path: str | None = None
+) -> DataFrame:
+    if processed_path:
+        return load_processed_table(spark, processed_path, scope)
     return processed_sales(read_guides(spark, data_dir), scope)
 
 
-def read_valid_sales(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    return valid_sales(read_processed_sales(spark, data_dir, scope))
+def read_valid_sales(spark: SparkSession, data_dir: str, scope: Scope, processed_path: str | None = None) -> DataFrame:
+    return valid_sales(read_processed_sales(spark, data_dir, scope, processed_path))

@@ -14,20 +14,26 @@ from deedmark.scope import DEFAULT_SCOPE, Scope
 SCALED_NAMES = {"built_area": "area_z", "age": "age_z", "ideal_fraction": "fraction_z", "deal_month": "month_z"}
 
 
-def _training_and_all_rows(spark: SparkSession, data_dir: str, scope: Scope) -> tuple[DataFrame, DataFrame]:
-    rows = read_model_rows(spark, data_dir, scope, scope.before_test)
+def _training_and_all_rows(
+    spark: SparkSession, data_dir: str, scope: Scope, processed_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    rows = read_model_rows(spark, data_dir, scope, scope.before_test, processed_path)
     periods = scope.selection_splits
     return rows.where(periods["train"].holds_deal()), rows.withColumn("split", split_name(periods))
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def category_vocabulary(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """List which prefixes and patterns get an indicator of their own and which share the pool's."""
-    return category_slots(read_model_rows(spark, data_dir, scope, scope.splits["train"]))
+    return category_slots(read_model_rows(spark, data_dir, scope, scope.splits["train"], processed_path))
 
 
-def one_hot_features(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def one_hot_features(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Give each row's two indicator positions in a vector of `width`: prefixes first, then patterns."""
-    train, rows = _training_and_all_rows(spark, data_dir, scope)
+    train, rows = _training_and_all_rows(spark, data_dir, scope, processed_path)
     vocabulary = Vocabulary.fit(train)
     prefixes, patterns = vocabulary.width("cep4"), vocabulary.width("pattern_code")
     return vocabulary.apply(rows).select(
@@ -39,9 +45,11 @@ def one_hot_features(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
     )
 
 
-def scaled_features(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def scaled_features(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Standardise the numeric features by their training mean and population standard deviation."""
-    train, rows = _training_and_all_rows(spark, data_dir, scope)
+    train, rows = _training_and_all_rows(spark, data_dir, scope, processed_path)
     scaler = Scaler.fit(train, list(SCALED_NAMES))
     scaled = [scaler.standardised(feature).alias(name) for feature, name in SCALED_NAMES.items()]
     return rows.select("row_id", "split", *scaled)

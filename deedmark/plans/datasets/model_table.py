@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmark.audit import fail_on, nonzero_counts
 from deedmark.errors import ConfigurationError
 from deedmark.functions import rules
 from deedmark.functions.arithmetic import is_finite, rounded_percentage
@@ -37,6 +36,7 @@ def model_dataset(
     end: date | None = None,
     features: Sequence[str] = FEATURES,
     scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Build the modelling table: ordered features, target, anomaly flags and deal date.
 
@@ -47,9 +47,9 @@ def model_dataset(
     refuse_leakage(features)
     if (start is None) != (end is None):
         raise ConfigurationError("Give both the start and the end of the date range, or neither.")
-    sales = read_processed_sales(spark, data_dir, scope).withColumn("deal_month", rules.deal_month())
+    sales = read_processed_sales(spark, data_dir, scope, processed_path)
     if start is not None:
-        sales = sales.where(Period(start, end).holds_deal())
+        sales = sales.where(Period(start, end).holds_sale())
     needed = [*dict.fromkeys([*features, "deal_month"] if include_month else features), TARGET]
     columns = ["row_id", *needed, *FLAGS, "deal_date"]
     require_columns(sales, columns, "processed table")
@@ -60,19 +60,17 @@ def model_dataset(
     return (valid_sales(sales) if exclude_flagged else sales).dropna(subset=needed).select(*columns)
 
 
-def model_input_audit(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Count per feature, target and flag the sales that a null in it would keep out of modelling."""
-    sales = read_processed_sales(spark, data_dir, scope)
+def model_input_audit(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
+    """Count per feature, target and flag the sales that a null in it would keep out of modelling.
+
+    A stored table with a deal date that is null or outside the year fails the job.
+    """
+    sales = read_processed_sales(spark, data_dir, scope, processed_path)
     inputs = [*FEATURES, TARGET, *FLAGS]
     require_columns(sales, [*inputs, "deal_date"], "processed table")
-    counts = checkpointed(
-        sales.agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(rules.fails(scope.whole_year.holds_deal())).alias("bad_date"),
-            *(F.count_if(F.col(name).isNull()).alias(name) for name in inputs),
-        )
-    )
-    fail_on(nonzero_counts(counts.first(), ["bad_date"]), "model input")
+    counts = sales.agg(F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in inputs))
     return counts.select(
         as_rows(
             {"column_name": name, "n_null": F.col(name), "n_rows": F.col("n_rows"), "passed": F.col(name) == 0}
@@ -82,13 +80,19 @@ def model_input_audit(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
 
 
 def model_data_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Count each month's sales before and after excluding anomalies, and its share of the valid ones.
 
-    Month 0 is the whole year. How many sales raise only one flag, or both, is reported.
+    Month 0 is the whole year. How many sales raise only one flag, or both, is reported. A stored
+    table with a deal date that is null or outside the year fails the job.
     """
-    plausible, low_m2, low_ratio = rules.is_plausible(scope), F.col("low_m2"), F.col("low_ratio")
+    low_m2, low_ratio = F.col("low_m2"), F.col("low_ratio")
+    plausible = ~low_m2 & ~low_ratio
     valid_date = F.when(plausible, F.col("deal_date"))
     shown = {"n_sales": F.lit(True), "n_valid": plausible, "n_removed": rules.fails(plausible)}
     reported = {
@@ -96,11 +100,10 @@ def model_data_profile(
         "only_low_ratio": low_ratio & ~low_m2,
         "both_flags": low_m2 & low_ratio,
         "unknown_flag": low_m2.isNull() | low_ratio.isNull(),
-        "bad_date": rules.fails(scope.whole_year.holds_deal()),
     }
     months = checkpointed(
-        read_processed_sales(spark, data_dir, scope)
-        .groupBy(rules.deal_month().alias("deal_month"))
+        read_processed_sales(spark, data_dir, scope, processed_path)
+        .groupBy("deal_month")
         .agg(
             *(F.count_if(condition).alias(name) for name, condition in (shown | reported).items()),
             F.min(valid_date).alias("first_date"),
@@ -115,7 +118,6 @@ def model_data_profile(
     )
     totals = year.first()
     Output.at(spark, output_dir).report_figures("anomaly_flags", **{name: totals[name] for name in reported})
-    fail_on(nonzero_counts(totals, ["bad_date"]), "model input")
     share = rounded_percentage(F.col("n_valid"), F.lit(totals.n_valid))
     return stacked([year, months]).drop(*reported).withColumn("pct", share)
 
@@ -125,6 +127,7 @@ def leakage_screen(
     data_dir: str,
     features: Sequence[str] = FEATURES_WITH_MONTH,
     scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Correlate the numeric features, and the columns barred as leakage, with the price of valid sales.
 
@@ -135,7 +138,7 @@ def leakage_screen(
     candidates = [*numeric(features), *LEAKING_COLUMNS]
     value = F.when(is_finite(F.col("value")), F.col("value"))
     pairs = (
-        read_valid_sales(spark, data_dir, scope)
+        read_valid_sales(spark, data_dir, scope, processed_path)
         .unpivot(TARGET, candidates, "candidate", "value")
         .select("candidate", value.alias("x"), F.when(value.isNotNull(), F.col(TARGET)).alias("y"))
     )

@@ -18,9 +18,11 @@ def validate_requests(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
     return once_per_request(checked, "outcome", "cep_digits", "cep_display", "cep4", "age")
 
 
-def unseen_prefix_requests(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def unseen_prefix_requests(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Find the requests for a postal prefix without a single valid sale, where estimates are weakest."""
     checked = checked_requests(read_table(spark, data_dir, "estimate_requests"), scope)
     # Four characters allow only some ten thousand prefixes, so they are always small enough to broadcast.
-    known = F.broadcast(read_valid_sales(spark, data_dir, scope).select("cep4").distinct())
+    known = F.broadcast(read_valid_sales(spark, data_dir, scope, processed_path).select("cep4").distinct())
     return once_per_request(checked.dropna(subset="cep4").join(known, "cep4", "left_anti"), "cep4")

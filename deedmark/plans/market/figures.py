@@ -34,13 +34,17 @@ def _also_in_whole_year(sales: DataFrame) -> DataFrame:
 
 
 def monthly_market(
-    spark: SparkSession, data_dir: str, selection: MarketFilter | None = None, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    selection: MarketFilter | None = None,
+    scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Give the market's key figures per month and, as month 0, for the whole year.
 
     An optional selection narrows the market without having to be saved first.
     """
-    sales = read_valid_sales(spark, data_dir, scope)
+    sales = read_valid_sales(spark, data_dir, scope, processed_path)
     if selection:
         sales = selection.apply(sales)
     figures = key_figures(_also_in_whole_year(sales), ["deal_month"])
@@ -50,13 +54,17 @@ def monthly_market(
     )
 
 
-def prefix_month_market(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def prefix_month_market(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Precompute the key figures of every postal prefix, per month and, as month 0, for the year."""
-    located = read_valid_sales(spark, data_dir, scope).where(F.col("cep").isNotNull())
+    located = read_valid_sales(spark, data_dir, scope, processed_path).where(F.col("cep").isNotNull())
     return key_figures(_also_in_whole_year(located), ["cep4", "deal_month"])
 
 
-def approx_market_cube(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def approx_market_cube(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Precompute counts and approximate medians for one or all months, patterns and price bands.
 
     Month 0, pattern `all` and band 0 stand for everything; pattern `none` is a missing code. Sales
@@ -74,7 +82,7 @@ def approx_market_cube(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
         for name in measures
     }
     cube = (
-        read_valid_sales(spark, data_dir, scope)
+        read_valid_sales(spark, data_dir, scope, processed_path)
         .groupBy(*named(cell))
         .agg(F.count("*").alias("n_sales"), *named(sketches))
         .cube(*cell)

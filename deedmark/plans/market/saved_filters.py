@@ -9,66 +9,98 @@ from deedmark.functions.bands import band_label, price_band
 from deedmark.functions.display import month_name
 from deedmark.operators.filters import match_saved_filters
 from deedmark.operators.quantiles import medians
+from deedmark.operators.reshape import as_rows
 from deedmark.operators.sales import read_processed_sales, read_valid_sales, valid_sales
-from deedmark.plans.market.figures import key_figures
 from deedmark.scope import DEFAULT_SCOPE, Scope
 from deedmark.sources.output import Output
-from deedmark.sources.tables import read_table
+from deedmark.sources.storage import checkpointed, observed
+from deedmark.sources.tables import read_table, stored
 
 
-def _read_matches(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    sales = read_valid_sales(spark, data_dir, scope)
+def _read_matches(spark: SparkSession, data_dir: str, scope: Scope, processed_path: str | None) -> DataFrame:
+    sales = read_valid_sales(spark, data_dir, scope, processed_path)
     return match_saved_filters(sales, read_table(spark, data_dir, "saved_filters"))
 
 
-def _monthly_trend(matches: DataFrame) -> DataFrame:
-    keys = ["filter_id", "deal_month"]
-    trend = medians(matches, keys, {"median_value": F.col("declared_value")}, count_as="n_sales")
-    return trend.select(*keys, month_name(F.col("deal_month")).alias("month_name"), "n_sales", "median_value")
+def _as_trend(months: DataFrame) -> DataFrame:
+    name = month_name(F.col("deal_month")).alias("month_name")
+    return months.select("filter_id", "deal_month", name, "n_sales", "median_value")
 
 
-def _band_counts(matches: DataFrame) -> DataFrame:
-    band = price_band(F.col("declared_value")).alias("price_band")
-    return matches.groupBy("filter_id", band).agg(F.count("*").alias("n_sales"))
-
-
-def filtered_sales(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def _dashboard_cells(matches: DataFrame) -> DataFrame:
+    """Each filter's sales and median price per month and per price band, and all its medians for the year."""
+    month, band, price = F.col("deal_month"), F.col("price_band"), F.col("declared_value")
+    cells = as_rows(
+        {"deal_month": in_month, "price_band": in_band}
+        for in_month, in_band in ((month, None), (None, price_band(price)), (None, None))
+    )
+    whole_year = month.isNull() & band.isNull()
+    measures = {
+        "median_value": price,
+        "median_area": F.when(whole_year, F.col("built_area")),
+        "median_value_m2": F.when(whole_year, rules.measured_value_m2()),
+    }
+    in_cells = matches.select("filter_id", price, "built_area", cells)
+    return medians(in_cells, ["filter_id", "deal_month", "price_band"], measures, count_as="n_sales")
+
+
+def filtered_sales(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Extract the valid sales that each saved filter selects, one row per filter and sale."""
-    return _read_matches(spark, data_dir, scope).select(
+    return _read_matches(spark, data_dir, scope, processed_path).select(
         "filter_id", "row_id", "deal_month", "cep4", "pattern_code", "built_area", "declared_value"
     )
 
 
-def overview_monthly_trend(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def overview_monthly_trend(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Give each saved filter's number of sales and exact median price per deal month."""
-    return _monthly_trend(_read_matches(spark, data_dir, scope))
+    matches, median = _read_matches(spark, data_dir, scope, processed_path), {"median_value": F.col("declared_value")}
+    return _as_trend(medians(matches, ["filter_id", "deal_month"], median, count_as="n_sales"))
 
 
-def overview_price_bands(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def overview_price_bands(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, processed_path: str | None = None
+) -> DataFrame:
     """Give each saved filter's number of sales per price band."""
-    return _band_counts(_read_matches(spark, data_dir, scope))
+    band = price_band(F.col("declared_value")).alias("price_band")
+    matches = _read_matches(spark, data_dir, scope, processed_path)
+    return matches.groupBy("filter_id", band).agg(F.count("*").alias("n_sales"))
 
 
 def market_overview(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Answer the dashboard for every saved filter: its sales, their share and their exact medians.
 
     `status` tells a filter that selects nothing (`empty`) from one whose area limits contradict each
     other (`bad_area`). The monthly trends, the price bands and the market's totals are reported.
+    The source is scanned once, and all figures come from two passes over what is kept of it.
     """
-    processed = read_processed_sales(spark, data_dir, scope)
+    needed = ["deal_month", "cep4", "pattern_code", "built_area", "declared_value", "low_m2", "low_ratio"]
+    processed, totals = observed(
+        read_processed_sales(spark, data_dir, scope, processed_path).select(*needed),
+        processed_sales=F.count("*"),
+        valid_sales=F.count_if(~F.col("low_m2") & ~F.col("low_ratio")),
+    )
     filters = read_table(spark, data_dir, "saved_filters")
-    matches = match_saved_filters(valid_sales(processed), filters)
+    sales = stored(valid_sales(processed).drop("low_m2", "low_ratio"))
+    cells = checkpointed(_dashboard_cells(match_saved_filters(sales, filters)))
+    month, band = F.col("deal_month"), F.col("price_band")
+    bands = cells.where(band.isNotNull()).select("filter_id", band, "n_sales", band_label(band).alias("label"))
     output = Output.at(spark, output_dir)
     with output.reporting(
-        overview_monthly_trend=lambda: _monthly_trend(matches),
-        overview_price_bands=lambda: _band_counts(matches).withColumn("label", band_label(F.col("price_band"))),
+        overview_monthly_trend=lambda: _as_trend(cells.where(month.isNotNull())), overview_price_bands=lambda: bands
     ):
-        n_processed, n_valid = processed.agg(F.count("*"), F.count_if(rules.is_plausible(scope))).first()
-        output.report_figures("market_totals", processed_sales=n_processed, valid_sales=n_valid)
-        figures = key_figures(matches, ["filter_id"])
+        output.report_figures("market_totals", **totals.get)
 
+    figures, n_valid = cells.where(month.isNull() & band.isNull()), totals.get["valid_sales"]
     n_sales = F.col("n_sales")
     status = (
         F.when(F.col("min_area") > F.col("max_area"), "bad_area").when(n_sales.isNull(), "empty").otherwise("ok")

@@ -10,7 +10,7 @@ from deedmark.ml.features import read_model_rows
 from deedmark.ml.importance import rank_features
 from deedmark.ml.lineup import DEFAULT_LINEUP, Lineup
 from deedmark.ml.models import PriceModel
-from deedmark.ml.splits import ModelData, checked_split
+from deedmark.ml.splits import ModelData, require_sound_split
 from deedmark.operators import scores
 from deedmark.plans.modelling.candidates import prediction_columns
 from deedmark.scope import DEFAULT_SCOPE, TEST_MONTH, Scope
@@ -18,9 +18,9 @@ from deedmark.sources.output import Output
 from deedmark.sources.storage import checkpointed
 
 
-def read_year_data(spark: SparkSession, data_dir: str, scope: Scope) -> ModelData:
+def read_year_data(spark: SparkSession, data_dir: str, scope: Scope, processed_path: str | None = None) -> ModelData:
     """The model rows of the whole year, test month included."""
-    return ModelData.of(read_model_rows(spark, data_dir, scope, scope.whole_year))
+    return ModelData.of(read_model_rows(spark, data_dir, scope, scope.whole_year, processed_path))
 
 
 def score_test_month(data: ModelData, settings: BoostingSettings) -> DataFrame:
@@ -37,7 +37,7 @@ def evaluate(
     data: ModelData, settings: BoostingSettings, output: Output, scope: Scope, expected: Expected | None = None
 ) -> DataFrame:
     """Check the split, score the test month, and report the sizes and metrics as `final_evaluation`."""
-    checked_split(data.rows, scope.splits)
+    require_sound_split(data.rows, scope.splits)
     fail_on(unmet_expectations(evaluation_sizes(data), expected), "final evaluation")
     scored = score_test_month(data, settings)
     metrics = scored.agg(*accuracy()).first().asDict()
@@ -52,12 +52,13 @@ def final_evaluation(
     expected: Expected | None = None,
     lineup: Lineup = DEFAULT_LINEUP,
     scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Predict every December sale with the frozen settings and report the official metrics.
 
     `expected` may pin `train_rows` and `test_rows`.
     """
-    data = read_year_data(spark, data_dir, scope)
+    data = read_year_data(spark, data_dir, scope, processed_path)
     scored = evaluate(data, lineup.frozen, Output.at(spark, output_dir), scope, expected)
     return scored.select(*prediction_columns(), signed_error().alias("signed_error"))
 
@@ -68,6 +69,7 @@ def final_error_analysis(
     output_dir: str | None = None,
     lineup: Lineup = DEFAULT_LINEUP,
     scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Break the frozen model's December errors down by price band.
 
@@ -75,7 +77,7 @@ def final_error_analysis(
     pattern, the worst errors with their features and areas, the direction of the errors, and the
     errors on the dearest sales.
     """
-    december = score_test_month(read_year_data(spark, data_dir, scope), lineup.frozen)
+    december = score_test_month(read_year_data(spark, data_dir, scope, processed_path), lineup.frozen)
     scored = december.withColumnRenamed("row_id", "score_id").withColumn("model", F.lit("frozen"))
     with Output.at(spark, output_dir).reporting(
         regression_metrics=lambda: scores.overall_metrics(scored),
@@ -95,8 +97,9 @@ def permutation_importance(
     repeats: int = 10,
     lineup: Lineup = DEFAULT_LINEUP,
     scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Rank the features by how much shuffling each across December raises the frozen model's MAE."""
-    holdout = read_year_data(spark, data_dir, scope).hold_out(TEST_MONTH)
+    holdout = read_year_data(spark, data_dir, scope, processed_path).hold_out(TEST_MONTH)
     model = PriceModel.fit(holdout.train, holdout.n_train, lineup.frozen)
     return rank_features(model.predict, holdout.held_out, model.features, repeats, lineup.frozen.seed)

@@ -1,37 +1,45 @@
 """Short lists of the most extreme purchases, for a person to inspect. Ties go to the earlier guide."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmark.functions import rules
 from deedmark.functions.postal import padded_cep
-from deedmark.operators.ranking import top
-from deedmark.operators.reshape import stacked
+from deedmark.operators.ranking import top, top_per_group
+from deedmark.operators.reshape import as_rows
 from deedmark.operators.sales import read_purchases
 from deedmark.scope import DEFAULT_SCOPE, Scope
 
 CHEAP_VALUE_M2 = 1000
+LIST_LENGTH, CHEAP_LIST_LENGTH = 20, 30
+# What the lists by price and area, and those by price per m², need of a purchase.
+SIZE_COLUMNS = ("row_id", "cadastre_no", "district", "built_area", "declared_value", "pattern_code", "built_year")
+RATIO_COLUMNS = (*(name for name in SIZE_COLUMNS if name != "district"), "cep", "ref_value_share")
 
 
-def _both_ends(sales: DataFrame, column: str, suffix: str, length: int) -> DataFrame:
-    """The lists `lowest<suffix>` and `highest<suffix>` of the sales that have the column filled."""
-    filled = sales.where(F.col(column).isNotNull())
-    orders = {"lowest": F.asc(column), "highest": F.desc(column)}
-    return stacked(
-        top(filled, [order, "row_id"], length).select(F.lit(end + suffix).alias("list_name"), "*")
-        for end, order in orders.items()
+def _both_ends(sales: DataFrame, suffixes: Mapping[str, str], length: int) -> DataFrame:
+    """In one scan, the lists `lowest<suffix>` and `highest<suffix>` of the sales that have each column filled."""
+    entries = as_rows(
+        {"list_name": end + suffix, "sort_key": sign * F.col(column)}
+        for column, suffix in suffixes.items()
+        for end, sign in (("lowest", 1), ("highest", -1))
     )
+    entrants = sales.select("*", entries).where(F.col("sort_key").isNotNull())
+    leaders = top_per_group(entrants, ["list_name"], ["sort_key", "row_id"], length)
+    return leaders.select("list_name", "place", *sales.columns)
+
+
+def extreme_values_and_areas(sales: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    return _both_ends(sales.select(*SIZE_COLUMNS), {"declared_value": "_value", "built_area": "_area"}, length)
 
 
 def value_area_extremes(
-    spark: SparkSession, data_dir: str, length: int = 20, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the cheapest, dearest, smallest and largest purchases."""
-    sales = read_purchases(spark, data_dir, scope).select(
-        "row_id", "cadastre_no", "district", "built_area", "declared_value", "pattern_code", "built_year"
-    )
-    by_price = _both_ends(sales, "declared_value", "_value", length)
-    return by_price.unionByName(_both_ends(sales, "built_area", "_area", length))
+    return extreme_values_and_areas(read_purchases(spark, data_dir, scope), length)
 
 
 def _with_price_ratios(sales: DataFrame) -> DataFrame:
@@ -49,20 +57,26 @@ def _with_price_ratios(sales: DataFrame) -> DataFrame:
     )
 
 
+def extreme_values_m2(sales: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    return _both_ends(_with_price_ratios(sales).drop("ref_value_share", "ref_ratio"), {"value_m2": ""}, length)
+
+
 def value_m2_extremes(
-    spark: SparkSession, data_dir: str, length: int = 20, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, length: int = LIST_LENGTH, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the lowest and highest prices per square metre."""
-    sales = _with_price_ratios(read_purchases(spark, data_dir, scope))
-    return _both_ends(sales.drop("ref_value_share", "ref_ratio"), "value_m2", "", length)
+    return extreme_values_m2(read_purchases(spark, data_dir, scope), length)
+
+
+def cheapest_values_m2(sales: DataFrame, length: int = CHEAP_LIST_LENGTH) -> DataFrame:
+    return top(_with_price_ratios(sales).where(F.col("value_m2") < CHEAP_VALUE_M2), ["value_m2", "row_id"], length)
 
 
 def cheap_m2_listing(
-    spark: SparkSession, data_dir: str, length: int = 30, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, length: int = CHEAP_LIST_LENGTH, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the cheapest purchases under R$ 1000 per square metre beside their reference values.
 
     The comparison tells token prices from apartments that really are worth little.
     """
-    sales = _with_price_ratios(read_purchases(spark, data_dir, scope))
-    return top(sales.where(F.col("value_m2") < CHEAP_VALUE_M2), ["value_m2", "row_id"], length)
+    return cheapest_values_m2(read_purchases(spark, data_dir, scope), length)

@@ -14,10 +14,10 @@ KEY_FIELDS = ("declared_value", "built_area", "district", "pattern_code", "built
 # Words which show that a tower, block or building was typed where the district belongs.
 BUILDING_WORDS = ("TORRE", "BLOCO", "EDIFICIO", "EDIFÍCIO", "APTO", "APART", "COND")
 THIN_GROUP_SIZES = (5, 10, 20, 50)
+TOP_DISTRICTS, TOP_BUILDING_NAMES, TOP_PREFIXES = 15, 50, 20
 
 
-def field_completeness(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Measure how completely each key field is filled. Zeros and blank text count as filled."""
+def completeness_of(sales: DataFrame) -> DataFrame:
     total = F.count("*")
     per_field = as_rows(
         {
@@ -28,56 +28,70 @@ def field_completeness(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
         }
         for name in KEY_FIELDS
     )
-    return read_purchases(spark, data_dir, scope).agg(per_field)
+    return sales.agg(per_field)
+
+
+def field_completeness(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Measure how completely each key field is filled. Zeros and blank text count as filled."""
+    return completeness_of(read_purchases(spark, data_dir, scope))
 
 
 def _sales_per(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.groupBy(*keys).agg(F.count("*").alias("n_sales"))
 
 
+def busiest_districts(sales: DataFrame, length: int = TOP_DISTRICTS) -> DataFrame:
+    return top(_sales_per(sales.dropna(subset="district"), "district"), [F.desc("n_sales"), "district"], length)
+
+
 def top_districts(
-    spark: SparkSession, data_dir: str, length: int = 15, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, length: int = TOP_DISTRICTS, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the districts with the most purchases, by their text exactly as typed."""
-    sales = read_purchases(spark, data_dir, scope).dropna(subset="district")
-    return top(_sales_per(sales, "district"), [F.desc("n_sales"), "district"], length)
+    return busiest_districts(read_purchases(spark, data_dir, scope), length)
+
+
+def building_like_districts(sales: DataFrame, length: int = TOP_BUILDING_NAMES) -> DataFrame:
+    return busiest_districts(sales.where(F.upper("district").rlike("|".join(BUILDING_WORDS))), length)
 
 
 def suspicious_districts(
-    spark: SparkSession, data_dir: str, length: int = 50, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, length: int = TOP_BUILDING_NAMES, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the most frequent district names that look like a tower, block or building.
 
     They are why the model locates a sale by its postal prefix and not by this free text.
     """
-    names_a_building = F.upper("district").rlike("|".join(BUILDING_WORDS))
-    sales = read_purchases(spark, data_dir, scope).where(names_a_building)
-    return top(_sales_per(sales, "district"), [F.desc("n_sales"), "district"], length)
+    return building_like_districts(read_purchases(spark, data_dir, scope), length)
 
 
-def pattern_counts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Rank every pair of building pattern and description by its purchases, exposing spelling variants."""
-    counts = _sales_per(read_purchases(spark, data_dir, scope), "pattern_code", "pattern_desc")
+def ranked_patterns(sales: DataFrame) -> DataFrame:
+    counts = _sales_per(sales, "pattern_code", "pattern_desc")
     ranked = numbered(counts, [F.desc("n_sales"), "pattern_code", "pattern_desc"], "position")
     return ranked.select((F.col("position") + 1).cast("int").alias("place"), *counts.columns)
 
 
+def pattern_counts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Rank every pair of building pattern and description by its purchases, exposing spelling variants."""
+    return ranked_patterns(read_purchases(spark, data_dir, scope))
+
+
+def busiest_prefixes(sales: DataFrame, length: int = TOP_PREFIXES) -> DataFrame:
+    counts = _sales_per(sales, cep_prefix(F.col("cep"), 3).alias("cep3"))
+    return top(counts, [F.desc("n_sales"), "cep3"], length)
+
+
 def top_postal_prefixes(
-    spark: SparkSession, data_dir: str, length: int = 20, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, length: int = TOP_PREFIXES, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """List the three-digit postal prefixes with the most purchases; a missing code is one group."""
-    counts = _sales_per(read_purchases(spark, data_dir, scope), cep_prefix(F.col("cep"), 3).alias("cep3"))
-    return top(counts, [F.desc("n_sales"), "cep3"], length)
+    return busiest_prefixes(read_purchases(spark, data_dir, scope), length)
 
 
-def prefix_group_sizes(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Show how many purchases support each four-digit prefix, and how many prefixes are thin.
-
-    Four characters allow only some ten thousand groups, so Spark's in-memory median is safe here.
-    """
-    groups = _sales_per(read_purchases(spark, data_dir, scope), cep_prefix(F.col("cep")))
+def prefix_support(sales: DataFrame) -> DataFrame:
+    """Four characters allow only some ten thousand groups, so Spark's in-memory median is safe here."""
     size = F.col("n_sales")
-    return groups.agg(
+    return _sales_per(sales, cep_prefix(F.col("cep"))).agg(
         F.count("*").alias("n_groups"),
         F.min(size).alias("min_size"),
         F.median(size).alias("median_size"),
@@ -85,3 +99,8 @@ def prefix_group_sizes(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
         F.max(size).alias("max_size"),
         *(F.count_if(size < limit).alias(f"under_{limit}") for limit in THIN_GROUP_SIZES),
     )
+
+
+def prefix_group_sizes(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Show how many purchases support each four-digit prefix, and how many prefixes are thin."""
+    return prefix_support(read_purchases(spark, data_dir, scope))

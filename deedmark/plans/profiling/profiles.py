@@ -1,4 +1,8 @@
-"""The four diagnostic jobs. Each returns its key figures and keeps its listings as reports."""
+"""The four diagnostic jobs. Each returns its key figures and keeps its listings as reports.
+
+Each first stores the few columns that it needs of the purchases, so that its many figures and
+listings do not scan the guides again.
+"""
 
 from collections.abc import Iterable, Mapping
 
@@ -14,7 +18,7 @@ from deedmark.operators.sales import purchases, read_purchases
 from deedmark.plans.profiling import extremes, frequencies
 from deedmark.scope import DEFAULT_SCOPE, Scope
 from deedmark.sources.output import Output
-from deedmark.sources.tables import read_guides
+from deedmark.sources.tables import read_guides, stored
 
 # Rungs of the quantile ladder, in thousandths.
 LADDER_PERMILLES = (1, 5, 10, 50, 250, 500, 750, 950, 990, 995, 999)
@@ -64,12 +68,12 @@ def apartment_profile(
     Reports the completeness of the key fields, the top districts and the purchases per pattern.
     """
     guides = read_guides(spark, data_dir)
-    sales = purchases(guides, scope)
+    sales = stored(purchases(guides, scope).select(*frequencies.KEY_FIELDS, "pattern_desc"))
     described = {"value": "declared_value", "area": "built_area"}
     with Output.at(spark, output_dir).reporting(
-        field_completeness=lambda: frequencies.field_completeness(spark, data_dir, scope=scope),
-        top_districts=lambda: frequencies.top_districts(spark, data_dir, scope=scope),
-        pattern_counts=lambda: frequencies.pattern_counts(spark, data_dir, scope=scope),
+        field_completeness=lambda: frequencies.completeness_of(sales),
+        top_districts=lambda: frequencies.busiest_districts(sales),
+        pattern_counts=lambda: frequencies.ranked_patterns(sales),
     ):
         middles = medians(sales, [], {f"median_{name}": F.col(column) for name, column in described.items()})
     is_purchase, is_apartment = rules.is_purchase(scope), rules.is_apartment(scope)
@@ -80,12 +84,9 @@ def apartment_profile(
         F.count_if(is_purchase & is_apartment).alias("apartment_purchase_rows"),
         F.count_if(rules.is_whole_apartment_purchase(scope)).alias("sale_rows"),
     )
-    profile = side_by_side(
-        selection,
-        sales.agg(*(figure for name, column in described.items() for figure in _spread(column, name))),
-        sales.agg(F.count_distinct("district").alias("district_count")),
-        middles,
-    )
+    spreads = [figure for name, column in described.items() for figure in _spread(column, name)]
+    districts = F.count_distinct("district").alias("district_count")
+    profile = side_by_side(selection, sales.agg(*spreads, districts), middles)
     statistics = [f"{statistic}_{name}" for name in described for statistic in ("min", "median", "mean", "max")]
     return profile.select(*selection.columns, *statistics, "district_count", "bad_value", "bad_area")
 
@@ -97,10 +98,10 @@ def quality_profile(
 
     Reports the extreme prices and areas and the suspicious district names.
     """
-    sales = read_purchases(spark, data_dir, scope)
+    sales = stored(read_purchases(spark, data_dir, scope).select(*extremes.SIZE_COLUMNS, "cep"))
     with Output.at(spark, output_dir).reporting(
-        value_area_extremes=lambda: extremes.value_area_extremes(spark, data_dir, scope=scope),
-        suspicious_districts=lambda: frequencies.suspicious_districts(spark, data_dir, scope=scope),
+        value_area_extremes=lambda: extremes.extreme_values_and_areas(sales),
+        suspicious_districts=lambda: frequencies.building_like_districts(sales),
     ):
         ladders = _quantile_ladder(sales, {name: F.col(name) for name in ("declared_value", "built_area")})
     coverage = [
@@ -130,10 +131,10 @@ def price_location_profile(
     The location counts, by prefix length, show which length is fine enough to matter and coarse
     enough to learn from. Reports the top three-digit prefixes and the extreme prices per m².
     """
-    sales = read_purchases(spark, data_dir, scope)
+    sales = stored(read_purchases(spark, data_dir, scope).select(*extremes.RATIO_COLUMNS))
     with Output.at(spark, output_dir).reporting(
-        top_postal_prefixes=lambda: frequencies.top_postal_prefixes(spark, data_dir, scope=scope),
-        value_m2_extremes=lambda: extremes.value_m2_extremes(spark, data_dir, scope=scope),
+        top_postal_prefixes=lambda: frequencies.busiest_prefixes(sales),
+        value_m2_extremes=lambda: extremes.extreme_values_m2(sales),
     ):
         ladder = _quantile_ladder(sales, {"value_m2": rules.measured_value_m2()})
     effects = [figure for minimum in MINIMUM_PRICES for figure in _minimum_price_effect(minimum)]
@@ -153,11 +154,11 @@ def low_price_audit(
     This is the evidence for the limits in `Scope`. Reports the cheapest prices per m² and how well
     the four-digit prefixes are supported.
     """
-    sales = read_purchases(spark, data_dir, scope)
+    sales = stored(read_purchases(spark, data_dir, scope).select(*extremes.RATIO_COLUMNS, "ideal_fraction"))
     value_m2, ref_ratio, year = rules.value_m2(), rules.ref_ratio(), F.col("built_year")
     with Output.at(spark, output_dir).reporting(
-        cheap_m2_listing=lambda: extremes.cheap_m2_listing(spark, data_dir, scope=scope),
-        prefix_group_sizes=lambda: frequencies.prefix_group_sizes(spark, data_dir, scope=scope),
+        cheap_m2_listing=lambda: extremes.cheapest_values_m2(sales),
+        prefix_group_sizes=lambda: frequencies.prefix_support(sales),
     ):
         median = medians(sales, [], {"built_year": year}).select(_figures([("median_year", NO_LEVEL, year)]))
     figures = [

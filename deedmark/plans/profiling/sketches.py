@@ -46,8 +46,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, scope: Scope = DE
 def approx_location_counts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Estimate the distinct postal codes, prefixes and districts per payment month and overall.
 
-    Month 0 stands for all purchases. Its estimates come from merging the monthly sketches, so each
-    purchase is sketched only once.
+    Month 0 stands for all purchases, even if there are none. Its estimates come from merging the
+    monthly sketches, so each purchase is sketched only once.
     """
     cep, paid = F.col("cep"), F.col("source_month")
     locations = {f"n_cep{length}": cep_prefix(cep, length) for length in PREFIX_LENGTHS}
@@ -58,11 +58,13 @@ def approx_location_counts(spark: SparkSession, data_dir: str, scope: Scope = DE
         for name, value in locations.items()
     ]
     own_and_overall = F.array_compact(F.array(F.when(paid.isin(*MONTHS), paid), F.lit(ALL_MONTHS)))
+    no_sales = spark.range(1).select(F.lit(ALL_MONTHS).cast("tinyint").alias("source_month"), F.lit(0).alias("n_sales"))
     return (
         read_purchases(spark, data_dir, scope)
         .groupBy(paid)
         .agg(F.count("*").alias("n_sales"), *sketches)
         .withColumn("source_month", F.explode(own_and_overall.cast("array<tinyint>")))
+        .unionByName(no_sales, allowMissingColumns=True)
         .groupBy(paid)
         .agg(
             F.sum("n_sales").alias("n_sales"),

@@ -32,6 +32,12 @@ class Period:
         """Whether `deal_date` lies in the period, as two plain bounds that reach the Parquet scan."""
         return (F.col("deal_date") >= self.start) & (F.col("deal_date") < self.end)
 
+    def holds_sale(self) -> Column:
+        """The same for a processed sale, with the bounds on `deal_month` that prune a stored table's partitions."""
+        if self.start.year != self.last_day.year:
+            return self.holds_deal()
+        return self.holds_deal() & F.col("deal_month").between(self.start.month, self.last_day.month)
+
 
 @dataclass(frozen=True)
 class Scope:

@@ -19,10 +19,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Request ids are remembered for ever, so that state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -46,19 +42,23 @@ def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 @contextmanager
-def in_background(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+def in_background(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> Iterator[list[Future[T]]]:
     """Run independent Spark actions alongside the `with` block, whose end waits for them.
 
     The threads inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         yield futures
         for future in futures:
             future.result()
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with in_background(spark, actions) as futures:
+    with in_background(spark, actions, at_once) as futures:
         return [future.result() for future in futures]

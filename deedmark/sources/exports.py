@@ -69,7 +69,7 @@ def _read_records(spark: SparkSession, files: str, separator: str) -> DataFrame:
     )
 
 
-def land_csv_exports(spark: SparkSession, source_dir: str, data_dir: str, separator: str = ",") -> DataFrame:
+def land_csv_files(spark: SparkSession, source_dir: str, data_dir: str, separator: str = ",") -> DataFrame:
     """Turn the files `<workbook>/<sheet>.csv` into the `sheets` and `sheet_rows` tables.
 
     Files are UTF-8 with one record per line, the first being the header. The city's own headings

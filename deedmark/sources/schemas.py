@@ -52,7 +52,7 @@ DERIVED_COLUMNS: Layout = {
 }
 
 INTERIM: Layout = {**OFFICIAL_COLUMNS, **PROVENANCE_COLUMNS}
-PROCESSED: Layout = {**INTERIM, **DERIVED_COLUMNS}
+PROCESSED: Layout = {**INTERIM, **DERIVED_COLUMNS, "deal_month": "tinyint"}
 
 TABLES: Mapping[str, Layout] = {
     "guides": {"row_id": "bigint", **INTERIM},
@@ -64,6 +64,14 @@ TABLES: Mapping[str, Layout] = {
         "header": "array<string>",
     },
     "sheet_rows": {"sheet_row_id": "bigint", "sheet_id": "bigint", "cells": "array<string>"},
+    "csv_exports": {
+        "export_id": "bigint",
+        "workbook_id": "bigint",
+        "published_at": "timestamp_ntz",
+        "file_name": "string",
+        "content": "string",
+    },
+    "export_headings": {"heading_id": "bigint", "heading": "string", "column_name": "string"},
     "use_codes": {"use_code": "bigint", "use_desc": "string"},
     "pattern_codes": {"pattern_code": "bigint", "pattern_desc": "string"},
     "saved_filters": {

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any, Self
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -46,9 +46,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def working_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared one that lasts as long as the `with` block."""
-    folder = scratch_folder(spark)
+def working_folder(spark: SparkSession, within: str | None = None) -> Iterator[str]:
+    """A new folder that lasts as long as the `with` block. Readers of the folder around it skip it."""
+    folder = f"{within}/_draft-{uuid.uuid4().hex}" if within else scratch_folder(spark)
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     try:
@@ -63,37 +63,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-class RollingCheckpoint:
-    """The checkpoints of a loop's state, of which only the newest takes up space.
-
-    It deletes nothing but the checkpoints that it wrote itself, the last of them when its `with`
-    block ends.
-    """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._own_checkpoint: str | None = None
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_exception: object) -> None:
-        self._delete_own_checkpoint()
-
-    def advance(self, state: DataFrame) -> DataFrame:
-        """Store the next state. The one returned before cannot be read any more."""
-        stored = checkpointed(state)
-        self._delete_own_checkpoint()
-        self._own_checkpoint = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-        return stored
-
-    def _delete_own_checkpoint(self) -> None:
-        if self._own_checkpoint:
-            file_system, location = _locate(self._spark, self._own_checkpoint)
-            file_system.delete(location, True)
-            self._own_checkpoint = None
-
-
 def observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that Spark works out as a by-product of the frame's next action."""
     observation = Observation()
@@ -134,19 +103,30 @@ def change_stamp(spark: SparkSession, path: str) -> str:
     return f"{name}:{status.getModificationTime()}:{contents.getFileCount()}:{contents.getLength()}"
 
 
+def move_file(spark: SparkSession, pattern: str, path: str) -> None:
+    """Rename the one file that matches the pattern, in place of any file at the path."""
+    file_system, location = _locate(spark, pattern)
+    (found,) = file_system.globStatus(location)
+    _rename(spark, found.getPath(), path)
+
+
+def _rename(spark: SparkSession, source: Any, path: str) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, target = _locate(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file. It is renamed into place, so a stop never leaves half of it."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    renamer = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    renamer.rename(draft, hadoop.Path(path), options)
+    _rename(spark, draft, path)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

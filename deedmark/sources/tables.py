@@ -6,17 +6,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from deedmark.errors import SchemaError
+from deedmark.errors import ConfigurationError, SchemaError
 from deedmark.session import with_setting
 from deedmark.sources.schemas import INTERIM, TABLES, Layout, as_ddl
-from deedmark.sources.storage import exists, require_path, scratch_folder
+from deedmark.sources.storage import exists, move_file, require_path, scratch_folder, working_folder
 
 COMPRESSION = "zstd"
 RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The tables that ingestion, the upsert of editions and cleaning leave in their output folder.
+# The table that ingestion and the upsert of editions keep in their output folder, and that of cleaning.
 INTERIM_TABLE = "interim"
-CURRENT_TABLE = "current_interim"
 PROCESSED_TABLE = "processed"
 
 
@@ -56,13 +55,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_guides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's `guides` table or, failing that, the interim table that was ingested into it."""
-    if not exists(spark, table_path(data_dir, "guides")):
-        for path in (f"{data_dir}/{INTERIM_TABLE}", f"{data_dir}/{CURRENT_TABLE}"):
-            if exists(spark, path):
-                interim = read_parquet(spark, path, {"sheet_row_id": "bigint", **INTERIM}, "interim table")
-                return interim.withColumnRenamed("sheet_row_id", "row_id")
-    return read_table(spark, data_dir, "guides")
+    """The folder's `guides` table, or the interim table that was ingested into it. It may not have both."""
+    path = f"{data_dir}/{INTERIM_TABLE}"
+    if not exists(spark, path):
+        return read_table(spark, data_dir, "guides")
+    if exists(spark, table_path(data_dir, "guides")):
+        raise ConfigurationError(f"Cannot tell whether the guides or the interim table is current in {data_dir}")
+    interim = read_parquet(spark, path, {"sheet_row_id": "bigint", **INTERIM}, "interim table")
+    return interim.withColumnRenamed("sheet_row_id", "row_id")
 
 
 def _writer(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -96,6 +96,13 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return _as_stored(frame, path)
 
 
+def replace_small_table(frame: DataFrame, path: str) -> None:
+    """Write a table as one file and rename it over the earlier one, so that readers never find it half written."""
+    with working_folder(frame.sparkSession, within=path) as draft:
+        _writer(frame.repartition(1)).parquet(f"{draft}/table")
+        move_file(frame.sparkSession, f"{draft}/table/part-*", f"{path}/current.parquet")
+
+
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the frame has rows for and leave all others as they are."""
     _writer(frame, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

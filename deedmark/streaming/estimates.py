@@ -1,22 +1,25 @@
 """Streams over arriving estimate requests and logged scores.
 
-The request streams keep a few bytes of state per request, spread evenly by request id, because a
-repeated delivery must be recognised however late it comes.
+The request streams remember every request id, because a repeated delivery must be recognised however
+late it comes. That state is spread evenly by id and lies on disk, whatever the session's settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmark.ml.artifacts import load_artifacts
+from deedmark.errors import ArtifactError
+from deedmark.ml.artifacts import has_artifacts, load_artifacts
 from deedmark.ml.lineup import DEFAULT_LINEUP, Lineup
 from deedmark.operators.requests import checked_requests, once_per_request
 from deedmark.plans.accuracy.logged_scores import monthly_accuracy
 from deedmark.plans.estimates.scoring import estimates_for, rejections_of
-from deedmark.plans.modelling.production import saved_model_folder
+from deedmark.plans.modelling.evaluation import read_year_data
+from deedmark.plans.modelling.production import no_evaluation, publish_model
 from deedmark.scope import DEFAULT_SCOPE, Scope
 from deedmark.sources.output import Output
+from deedmark.sources.storage import exists, read_json, write_json
 from deedmark.sources.tables import write_table
-from deedmark.streaming.sinks import catch_up, keep_snapshot, stored_table, stream_table
+from deedmark.streaming.sinks import catch_up, keep_snapshot, state_on_disk, stored_table, stream_table
 
 
 def stream_request_outcomes(
@@ -30,7 +33,18 @@ def stream_request_outcomes(
     checked = checked_requests(deliveries, scope).withColumn("request_day", F.to_date("requested_at"))
     keys = ["request_day", "outcome"]
     counts = once_per_request(checked, *keys).groupBy(*keys).agg(F.count("*").alias("n_requests"))
-    return keep_snapshot(counts, Output.at(spark, output_dir), "request_outcomes")
+    with state_on_disk(spark):
+        return keep_snapshot(counts, Output.at(spark, output_dir), "request_outcomes")
+
+
+def _pin_model(output: Output, model_id: str) -> None:
+    """Tie the output folder to the first model that is used with it."""
+    pin = output.path("pinned_model.json")
+    if not exists(output.spark, pin):
+        write_json(output.spark, pin, {"model_id": model_id})
+    pinned = read_json(output.spark, pin)["model_id"]
+    if pinned != model_id:
+        raise ArtifactError(f"{output.folder} holds estimates of model {pinned}; {model_id} needs a new folder.")
 
 
 def stream_estimates(
@@ -40,16 +54,24 @@ def stream_estimates(
     output_dir: str | None = None,
     lineup: Lineup = DEFAULT_LINEUP,
     scope: Scope = DEFAULT_SCOPE,
+    processed_path: str | None = None,
 ) -> DataFrame:
     """Answer each newly arrived request once, appending to `estimates` or reporting why not.
 
-    The model is loaded from the artifact folder; without one, it is trained and saved first. Each
-    batch writes its own partition of both tables.
+    The model is loaded from the artifact folder. Without one, the first run trains a model into the
+    output folder and later runs load it. All estimates of an output folder come from one model, and
+    any other is refused. Each batch writes its own partition of both tables.
     """
     checked = checked_requests(stream_table(spark, data_dir, "estimate_requests"), scope)
-    model, _ = load_artifacts(spark, saved_model_folder(spark, data_dir, artifact_dir, lineup, scope))
-    requests = once_per_request(checked, "outcome", *model.features)
     output = Output.at(spark, output_dir)
+    if artifact_dir is None:
+        artifact_dir = output.path("estimates_model")
+        if not has_artifacts(spark, artifact_dir):
+            data = read_year_data(spark, data_dir, scope, processed_path)
+            publish_model(data, lineup.frozen, artifact_dir, scope, no_evaluation)
+    model, manifest = load_artifacts(spark, artifact_dir)
+    _pin_model(output, manifest["model_id"])
+    requests = once_per_request(checked, "outcome", *model.features)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -59,7 +81,8 @@ def stream_estimates(
         finally:
             batch.unpersist()
 
-    catch_up(requests.writeStream.foreachBatch(answer), output, "estimates")
+    with state_on_disk(spark):
+        catch_up(requests.writeStream.foreachBatch(answer), output, "estimates")
     stored = stored_table(output, "estimates", like=estimates_for(requests, model))
     return stored.select("request_id", "cep4", "estimate", "unseen_prefix")
 

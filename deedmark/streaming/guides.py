@@ -19,7 +19,7 @@ def stream_processed_sales(
     The stored table has all source and derived columns; the result shows the main ones.
     """
     sales = processed_sales(stream_table(spark, data_dir, "guides"), scope)
-    stored = append_rows(sales, Output.at(spark, output_dir), "processed_sales", ["source_month"])
+    stored = append_rows(sales, Output.at(spark, output_dir), "processed_sales", ["deal_month"])
     return stored.select(
         "row_id", "source_month", "deal_date", "declared_value", "cep4", "age", "value_m2", "low_m2", "low_ratio"
     )

@@ -6,14 +6,16 @@ is lost or doubled.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from deedmark.session import with_setting
 from deedmark.sources.output import Output
 from deedmark.sources.schemas import TABLES, as_ddl
 from deedmark.sources.storage import exists, is_file, require_path
-from deedmark.sources.tables import COMPRESSION, replace_partitions, table_path, write_table
+from deedmark.sources.tables import COMPRESSION, replace_partitions, replace_small_table, table_path
 
 # A backlog is worked off in batches of this size, which bounds the work that a stop can cost.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -21,6 +23,12 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 MAX_FILE_AGE = "36500d"
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """Streams that start in this `with` block keep their state in RocksDB and not on the heap."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return with_setting(spark, "spark.sql.streaming.stateStore.providerClass", provider)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables as a stream of its files, with its declared schema."""
     path = table_path(data_dir, name)
@@ -54,10 +62,10 @@ def append_rows(rows: DataFrame, output: Output, name: str, partition_by: Sequen
 
 
 def keep_snapshot(totals: DataFrame, output: Output, name: str) -> DataFrame:
-    """Rewrite a small table with all the running totals after each batch, and return the table."""
+    """Swap in a small table with all the running totals after each batch, and return the table."""
 
     def rewrite(current: DataFrame, _batch_id: int) -> None:
-        write_table(current, output.path(name))
+        replace_small_table(current, output.path(name))
 
     catch_up(totals.writeStream.outputMode("complete").foreachBatch(rewrite), output, name)
     return stored_table(output, name, totals)

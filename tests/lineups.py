@@ -6,11 +6,11 @@ from deedmark.ml.models import ForestSettings
 
 
 def short(depth: int, trees: int, rate: float = 0.2) -> BoostingSettings:
-    return BoostingSettings(depth=depth, trees=trees, rate=rate, max_trees_per_step=5)
+    return BoostingSettings(depth=depth, trees=trees, rate=rate)
 
 
 SHORT_LINEUP = Lineup(
-    forest=ForestSettings(trees=10, max_depth=6),
+    forest=ForestSettings(trees=12, min_leaf_rows=20),
     initial=short(3, 10),
     grid=(short(1, 5), short(1, 10), short(4, 5), short(4, 10)),
     finalists={"A": short(3, 5), "B": short(3, 2)},

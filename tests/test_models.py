@@ -7,20 +7,33 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError
-from deedmark.functions.metrics import rmse
+from deedmark.functions.metrics import accuracy
+from deedmark.ml import models
 from deedmark.ml.boosting import BoostingSettings, boost
-from deedmark.ml.encoding import PriceLevels
+from deedmark.ml.encoding import Vocabulary
 from deedmark.ml.importance import rank_features, with_each_feature_shuffled
+from deedmark.ml.lineup import DEFAULT_LINEUP
+from deedmark.ml.models import PriceModel, predict_linear
+from deedmark.ml.splits import Holdout
 from deedmark.plans.datasets.time_splits import temporal_split
-from deedmark.plans.modelling.candidates import train_baselines, train_boosted_trees, train_random_forest
+from deedmark.plans.modelling.candidates import (
+    read_selection_data,
+    train_baselines,
+    train_boosted_trees,
+    train_random_forest,
+)
+from deedmark.scope import DEFAULT_SCOPE
 from deedmark.sources.tables import read_table
 from tests.comparison import figures, stated_frame
 from tests.lineups import SHORT_LINEUP, short
 from tests.tables import guide, write_tables
 
+BINS = 32
+
 
 @pytest.fixture(scope="module")
 def points() -> tuple[np.ndarray, np.ndarray]:
@@ -50,47 +63,68 @@ def exhaustive_tree(inputs: np.ndarray, targets: np.ndarray, depth: int) -> np.n
     return fitted
 
 
-@pytest.mark.parametrize(("max_trees_per_step", "steps"), [(1, [1] * 6), (20, [5, 5, 10, 20, 3])])
-def test_boosting_without_subsampling_equals_brute_force(examples, points, max_trees_per_step, steps):
+def test_boosting_equals_brute_force_with_one_tree_per_update(examples, points):
     inputs, targets = points
-    settings = BoostingSettings(2, sum(steps), row_share=1, feature_share=1, max_trees_per_step=max_trees_per_step)
-    wanted = np.full(len(targets), round(targets.mean(), 2))
-    for trees in steps:
-        wanted += trees * settings.rate * exhaustive_tree(inputs, np.rint(targets - wanted), settings.depth)
-    assert predictions(boost(examples, settings).predict(examples)) == pytest.approx(wanted)
+    settings = BoostingSettings(2, 25, row_share=1, feature_share=1)
+    wanted = exhaustive_tree(inputs, targets, settings.depth)
+    for _ in range(settings.trees - 1):
+        wanted += 0.05 * exhaustive_tree(inputs, targets - wanted, settings.depth)
+    assert predictions(boost(examples, settings, BINS).transform(examples)) == pytest.approx(wanted, rel=1e-9)
+
 
+def test_fewer_trees_are_the_start_of_more(spark, sample_tables):
+    holdout = read_selection_data(spark, sample_tables, DEFAULT_SCOPE).hold_out(11)
+    longer, shorter = (PriceModel.fit(holdout.train, holdout.n_train, short(3, trees)) for trees in (7, 4))
+    measured = [model.predict(holdout.held_out).agg(*accuracy()).first() for model in (shorter, longer)]
+    staged = longer.accuracy_in_stages(holdout.held_out, [7, 4]).orderBy("trees").drop("trees").collect()
+    assert np.array(staged) == pytest.approx(np.array(measured))
 
-def test_the_trees_of_one_step_differ_and_fewer_trees_are_the_start_of_more(examples):
-    longer, shorter = boost(examples, short(3, 12)), boost(examples, short(3, 7))
-    assert len({tree.toDebugString.split("\n", 1)[1] for tree in longer.ensemble.trees}) == 12
-    staged = longer.predict_in_stages(examples, [12, 7])
-    assert predictions(staged.where("trees = 7")) == pytest.approx(predictions(shorter.predict(examples)))
-    assert predictions(staged.where("trees = 12")) == pytest.approx(predictions(longer.predict(examples)))
 
+def test_impossible_boosting_settings_are_refused():
+    with pytest.raises(ConfigurationError):
+        BoostingSettings(depth=4, trees=100, rate=1.3)
 
-def test_training_error_never_rises_even_where_equal_features_have_opposite_prices(examples):
-    contradicted = examples.withColumn("actual_value", F.explode(F.array("actual_value", -F.col("actual_value"))))
-    model = boost(contradicted, short(8, 30))
-    staged = model.predict_in_stages(contradicted, range(5, 35, 5))
-    errors = [row[1] for row in staged.groupBy("trees").agg(rmse()).orderBy("trees").collect()]
-    at_start = contradicted.agg(F.stddev_pop("actual_value")).first()[0]
-    assert (np.diff([at_start, *errors]) < 1e-6).all()
 
+def test_rare_and_unseen_categories_share_the_pool_whatever_their_prices(spark):
+    columns = "cep4 string, pattern_code bigint"
+    vocabulary = Vocabulary.fit(spark.createDataFrame([("0430", 22)] * 11 + [("0100", 22), ("0200", 22)], columns))
+    found = vocabulary.apply(spark.createDataFrame([("0430", 22), ("0100", 22), ("9999", 7)], columns)).collect()
+    assert [(row.cep4_slot, row.cep4_support) for row in found] == [(0, 11), (1, 1), (1, None)]
+    assert found[2].pattern_code_slot is None
+
+
+def test_the_forest_has_all_its_trees_and_they_grow_deep(spark, sample_tables, monkeypatch):
+    depths, fit = [], RandomForestRegressor.fit
+
+    def watched_fit(learner, rows):
+        forest = fit(learner, rows)
+        depths.extend(tree.depth for tree in forest.trees)
+        return forest
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    monkeypatch.setattr(models, "TREES_PER_PART", 2)
+    lineup = replace(SHORT_LINEUP, forest=replace(DEFAULT_LINEUP.forest, trees=5))
+    scored = train_random_forest(spark, sample_tables, lineup=lineup).toPandas()
+    assert len(depths) == 5 and min(depths) > 12
+    assert scored.predicted.mean() == pytest.approx(scored.actual.mean(), rel=0.1)
 
-def test_the_rates_of_a_step_may_not_add_up_to_more_than_one():
-    with pytest.raises(ConfigurationError):
-        BoostingSettings(depth=4, trees=100, rate=0.3)
 
+def test_least_squares_stays_exact_with_more_indicators_than_the_direct_solver_takes(spark):
+    rng, n_prefixes = np.random.default_rng(6), 4_500
+    prefix = np.concatenate([np.tile(np.arange(n_prefixes), 10), np.zeros(20_000, int)])
+    area = rng.lognormal(4.5, 0.5, len(prefix)) + prefix / 50
+    price = 8_000 * area + rng.uniform(2e5, 2e6, n_prefixes)[prefix] + rng.normal(0, 5e4, len(prefix))
+    rows = pd.DataFrame({"row_id": range(len(prefix)), "cep4": prefix.astype(str), "built_area": area})
+    rows = rows.assign(pattern_code=22, actual_value=price)
+    # With one indicator per prefix, least squares is a regression on the deviations from each prefix's means.
+    means = rows.groupby("cep4")[["built_area", "actual_value"]].transform("mean")
+    spread = area - means.built_area
+    wanted = means.actual_value + spread * (spread @ price) / (spread @ spread)
 
-def test_price_levels_pool_rare_and_unseen_categories(spark):
-    sales = [("0430", 22, 10.0, 1000.0)] * 10 + [("0100", 22, 1.0, 10.0), ("0200", 22, 1.0, 40.0)]
-    columns = "cep4 string, pattern_code bigint, built_area double, actual_value double"
-    levels = PriceLevels.fit(spark.createDataFrame([*sales, ("0430", 22, 0.0, 5.0)], columns))
-    asked = spark.createDataFrame([("0430", 22), ("0100", 22), ("9999", 7)], "cep4 string, pattern_code bigint")
-    found = levels.apply(asked).collect()
-    assert [row.cep4_level for row in found] == pytest.approx(np.log([100, 20, 20]))
-    assert [row.cep4_support for row in found] == [11, 1, None]
-    assert found[2].pattern_code_level == pytest.approx(np.log([100] * 10 + [10, 40]).mean())
+    train = spark.createDataFrame(rows).coalesce(2).checkpoint()
+    holdout = Holdout(train, train.where(F.col("row_id") < n_prefixes), len(rows), n_prefixes)
+    found = predictions(predict_linear(holdout, ["built_area", "cep4"]).orderBy("row_id"))
+    assert found == pytest.approx(list(wanted[:n_prefixes]), rel=1e-4)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
@@ -144,8 +178,8 @@ def test_trees_depend_on_neither_the_file_layout_nor_later_prices(spark, odd_tab
 
 
 def test_another_seed_gives_other_trees(examples):
-    first, second = (boost(examples, replace(short(2, 5), seed=seed)) for seed in (1, 2))
-    assert predictions(first.predict(examples)) != predictions(second.predict(examples))
+    first, second = (boost(examples, replace(short(2, 5), seed=seed), BINS) for seed in (1, 2))
+    assert predictions(first.transform(examples)) != predictions(second.transform(examples))
 
 
 @pytest.fixture(scope="module")

@@ -11,11 +11,12 @@ from deedmark.errors import ConfigurationError
 from deedmark.operators import lookup, quantiles
 from deedmark.operators.filters import MarketFilter
 from deedmark.operators.lookup import Lookup
-from deedmark.operators.ranking import numbered, top_per_group
+from deedmark.operators.ranking import numbered, top_per_group, with_running_totals
 from deedmark.operators.sales import read_valid_sales
 from deedmark.plans.market.figures import monthly_market
 from deedmark.plans.market.saved_filters import market_overview
 from deedmark.scope import DEFAULT_SCOPE
+from deedmark.session import with_setting
 from tests.comparison import assert_as_stated, assert_same_rows
 
 PERMILLES = (0, 1, 250, 500, 999, 1000)
@@ -122,3 +123,9 @@ def test_an_unsaved_filter_selects_by_all_its_limits(spark, odd_tables):
 def test_an_impossible_unsaved_filter_is_refused(limits):
     with pytest.raises(ConfigurationError):
         MarketFilter(**limits)
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    with with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        totals = with_running_totals(spark.range(1_000).orderBy(F.xxhash64("id")), ["id"], ["id"]).collect()
+    assert sorted(totals) == [(n, n * (n + 1) // 2) for n in range(1_000)]

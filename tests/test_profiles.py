@@ -91,5 +91,5 @@ def test_every_cell_of_the_cube_has_its_count_and_a_near_median(spark, many_guid
 def test_approximations_of_nothing(spark, empty_tables):
     ladder = approx_price_quantiles(spark, empty_tables).collect()
     assert [(row.n_values, row.quantile) for row in ladder] == [(0, None)] * 33
-    assert approx_location_counts(spark, empty_tables).collect() == []
+    assert approx_location_counts(spark, empty_tables).collect() == [(0,) * 7]
     assert approx_market_cube(spark, empty_tables).collect() == []

@@ -6,16 +6,9 @@ import pytest
 
 from deedmark.errors import ConfigurationError, MissingInputError, SchemaError
 from deedmark.plans.ingestion.workbooks import ingest_workbooks
-from deedmark.sources.exports import PUBLISHED_HEADINGS, land_csv_exports
-from deedmark.sources.storage import (
-    RollingCheckpoint,
-    checkpointed,
-    read_json,
-    scratch_folder,
-    shared_folder,
-    write_json,
-)
-from deedmark.sources.tables import read_table
+from deedmark.sources.exports import PUBLISHED_HEADINGS, land_csv_files
+from deedmark.sources.storage import read_json, scratch_folder, shared_folder, working_folder, write_json
+from deedmark.sources.tables import read_table, replace_small_table, stored
 from tests.tables import HEADER, SHEET_NAMES, guide
 
 
@@ -54,20 +47,21 @@ def test_only_a_single_machine_falls_back_on_a_temporary_folder():
         shared_folder(_session_without_shared_folder("yarn"))
 
 
-def test_a_rolling_checkpoint_keeps_one_copy_and_spares_all_others(spark):
-    def copies() -> set[Path]:
-        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+def test_a_working_folder_goes_with_its_block_and_spares_all_others(spark):
+    kept = stored(spark.range(3))
+    with working_folder(spark) as folder:
+        assert stored(kept.selectExpr("id + 1 AS id"), folder).count() == 3
+    assert not Path(folder).exists()
+    assert kept.count() == 3
 
-    start = checkpointed(spark.range(3))
-    others = copies()
-    with RollingCheckpoint(spark) as checkpoint:
-        state = start
-        for _ in range(3):
-            state = checkpoint.advance(state.selectExpr("id + 1 AS id"))
-            assert len(copies() - others) == 1
-        assert [row.id for row in state.collect()] == [3, 4, 5]
-    assert not copies() - others
-    assert start.count() == 3
+
+def test_a_small_table_stays_whole_if_its_replacement_fails(spark, out):
+    for size in (3, 5):
+        replace_small_table(spark.range(size), out)
+    with pytest.raises(Exception, match="stopped"):
+        replace_small_table(spark.range(9).where("assert_true(id < 8, 'stopped') IS NULL"), out)
+    assert spark.read.parquet(out).count() == 5
+    assert not list(Path(out).glob("*draft*"))
 
 
 def test_a_document_is_replaced_without_leaving_drafts(spark, out):
@@ -79,7 +73,7 @@ def test_a_document_is_replaced_without_leaving_drafts(spark, out):
 
 def test_landing_leaves_existing_sheets_alone(spark, tmp_path, odd_tables):
     with pytest.raises(ConfigurationError, match="will not be replaced"):
-        land_csv_exports(spark, str(tmp_path), odd_tables)
+        land_csv_files(spark, str(tmp_path), odd_tables)
 
 
 def test_csv_exports_reach_the_interim_table_unchanged(spark, tmp_path, out):
@@ -97,7 +91,7 @@ def test_csv_exports_reach_the_interim_table_unchanged(spark, tmp_path, out):
     split_size = "spark.sql.files.maxPartitionBytes"
     spark.conf.set(split_size, "4000")
     try:
-        sheets = land_csv_exports(spark, str(workbook.parent), out, separator=";").collect()
+        sheets = land_csv_files(spark, str(workbook.parent), out, separator=";").collect()
     finally:
         spark.conf.unset(split_size)
 
