@@ -3,10 +3,10 @@
 from collections.abc import Callable
 
 from deedmark.plans.accuracy import logged_scores
-from deedmark.plans.cleaning import preparation, processed, selection
-from deedmark.plans.datasets import encodings, model_table, time_splits
-from deedmark.plans.estimates import requests, scoring
-from deedmark.plans.ingestion import deliveries, editions, interim, workbooks
+from deedmark.plans.cleaning import preparation, processed, release, selection
+from deedmark.plans.datasets import encodings, model_table, stored_sales, time_splits
+from deedmark.plans.estimates import drift, requests, scoring
+from deedmark.plans.ingestion import deliveries, editions, interim, landing, workbooks
 from deedmark.plans.market import figures, presentation, saved_filters
 from deedmark.plans.modelling import candidates, evaluation, production, study, tuning
 from deedmark.plans.profiling import extremes, frequencies, profiles, sketches
@@ -15,7 +15,8 @@ from deedmark.streaming import estimates, guides
 
 SUBJECTS: dict[str, tuple[Callable, ...]] = {
     "ingestion": (
-        exports.land_csv_exports,
+        landing.land_csv_exports,
+        exports.land_csv_files,
         workbooks.ingest_workbooks,
         workbooks.rejected_workbooks,
         workbooks.union_sheets_by_name,
@@ -33,6 +34,7 @@ SUBJECTS: dict[str, tuple[Callable, ...]] = {
         processed.build_processed_sales,
         processed.processed_audit,
         preparation.workbook_to_processed,
+        release.gated_release,
         selection.record_funnel,
         selection.flag_crosstab,
         selection.payment_month_divergence,
@@ -68,6 +70,9 @@ SUBJECTS: dict[str, tuple[Callable, ...]] = {
         presentation.sales_display_report,
     ),
     "datasets": (
+        stored_sales.processed_to_datasets,
+        stored_sales.deliver_datasets,
+        stored_sales.model_date_gate,
         model_table.model_dataset,
         model_table.model_input_audit,
         model_table.model_data_profile,
@@ -110,6 +115,7 @@ SUBJECTS: dict[str, tuple[Callable, ...]] = {
     "estimates": (
         requests.validate_requests,
         requests.unseen_prefix_requests,
+        drift.request_feature_drift,
         scoring.batch_estimates,
         scoring.estimate_display_report,
     ),
@@ -124,6 +130,8 @@ SUBJECTS: dict[str, tuple[Callable, ...]] = {
     "gates": (
         interim.audit_interim_table,
         processed.audit_processed_table,
+        release.release_workbooks,
+        stored_sales.audit_model_dates,
         time_splits.audit_split,
         production.audit_production_model,
     ),
