@@ -73,7 +73,8 @@ def _screened(texts: DataFrame, shingle_words: int, scheme: PartEnum, folder: st
         .agg(F.count_if(~is_guest).alias("at_home"), F.count_if(is_guest).alias("as_guest"))
     )
     counted = texts.join(stored(unshared, folder), ["doc_id", "version"], "left")
-    return stored(map_texts(counted, screen, "doc_id bigint, n_shingles bigint, digest binary, shingles binary"), folder)
+    schema = "doc_id bigint, n_shingles bigint, digest binary, shingles binary"
+    return stored(map_texts(counted, screen, schema), folder)
 
 
 def _leads(sets: DataFrame, scheme: PartEnum, folder: str) -> DataFrame:

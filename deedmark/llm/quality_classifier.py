@@ -110,5 +110,8 @@ def train_quality_model(
 
 def score_quality(documents: DataFrame, model: AdditiveModel, text_col: str = "text") -> DataFrame:
     """Add `score`, the probability of label 1, to every row. Equal texts score alike, and null as empty."""
-    score = array_function(documents.sparkSession, lambda texts: pa.array(model.predict(text_features(texts))), "double")
-    return documents.withColumn("score", score(text_col))
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.predict(text_features(texts)))
+
+    return documents.withColumn("score", array_function(documents.sparkSession, score, "double")(text_col))

@@ -29,8 +29,8 @@ def test_each_reply_is_an_example_with_everything_before_it(spark):
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     rng = random.Random(12)
     texts = ["a[0] < b && c", *("".join(rng.choices(FRAGMENTS, k=6)) for _ in range(3_000))]
-    table = spark.createDataFrame([(text,) for text in texts], "text string").select(escape(F.col("text")).alias("safe"))
-    escaped, restored = zip(*table.select("safe", unescape(F.col("safe"))).collect())
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    escaped, restored = zip(*table.select(escape(table.text), unescape(escape(table.text))).collect())
     assert list(restored) == texts and escaped[0] == texts[0]
     assert not any(control in text for text in escaped for control in CONTROL_STRINGS)
 

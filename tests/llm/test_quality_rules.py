@@ -34,7 +34,8 @@ def test_counts_equal_brute_force(spark):
 
 def test_tolerable_errors_follow_the_exact_binomial_tail(spark):
     def expected(n):
-        logs = (lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(0.05) + (n - k) * log(0.95) for k in range(n))
+        log_choices = (lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) for k in range(n))
+        logs = (choices + k * log(0.05) + (n - k) * log(0.95) for k, choices in enumerate(log_choices))
         return sum(tail <= 0.01 for tail in accumulate(map(exp, logs))) - 1
 
     trials = [0, 1, 89, 90, 500, 81_920, 300_000]
@@ -70,7 +71,8 @@ def test_the_bound_holds_where_fewer_mistakes_would_cost_more_good_documents(spa
         | {"doc_id": F.col("id"), "n_symbols": symbols, "quality": is_good.cast("int")}
     )
     judged = apply_cutoffs(measured, calibrate_cutoffs(measured, measured.where("id < 8000"), max_false_rejection=0.2))
-    assert 0.05 < judged.where(is_good & (F.col("id") >= 8_000)).agg(F.avg(1 - F.col("kept").cast("int"))).first()[0] < 0.2
+    unlabelled = judged.where(is_good & (F.col("id") >= 8_000))
+    assert 0.05 < unlabelled.agg(F.avg(1 - F.col("kept").cast("int"))).first()[0] < 0.2
 
 
 def test_empty_tables(spark):

@@ -37,7 +37,8 @@ def test_quality_scores_are_accurate_on_held_out_labels(spark, sample_tables, te
     scores = queries.quality_scores(spark, sample_tables)
     assert dict(scores.select("doc_id", "held_out").collect()) == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in texts}
     held_out = scores.where("held_out").join(read_corpus_table(spark, sample_tables, "labels"), "doc_id")
-    recall = dict(held_out.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect())
+    is_right = (F.col("predicted") == F.col("quality")).cast("int")
+    recall = dict(held_out.groupBy("quality").agg(F.avg(is_right)).collect())
     assert recall[0] >= 0.9 and recall[1] >= 0.97
 
 
