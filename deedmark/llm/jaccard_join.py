@@ -246,4 +246,4 @@ def jaccard_classes(
 def keep_one_per_class(documents: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that have the smallest id of their class, or no id. Rows that share an id stay or go together."""
     copies = classes.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_id"))
-    return documents.join(copies, documents[id_col] == copies["copy_id"], "left_anti")
+    return documents.join(copies.hint("shuffle_hash"), documents[id_col] == copies["copy_id"], "left_anti")
