@@ -8,11 +8,12 @@ pair are merged step by step.
 
 import heapq
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 from deedmark.errors import ConfigurationError
-from deedmark.llm.arrays import Ragged, offsets_of
+from deedmark.llm.arrays import Ragged, offsets_of, ranges
 
 # Guessing takes an array step per byte of the longest word, and a guess this long is hardly ever right.
 MAX_GUESSED_BYTES = 128
@@ -30,12 +31,18 @@ class _ArrayMap:
         return np.where(self._keys[places] == keys, self._values[places], ABSENT)
 
 
+def _by_word(token_from: np.ndarray, words: Ragged) -> Ragged:
+    """Each word's tokens, given for every byte the token that begins there, if any."""
+    begins = token_from != ABSENT
+    return Ragged(token_from[begins].astype(np.int32), offsets_of(begins)[words.offsets])
+
+
 class MergeTable:
     """The merges of a byte-level vocabulary, in order of rank."""
 
     def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> None:
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._merged = [ids[left + right] for left, right in merges]
+        self._merged = np.array([ids[left + right] for left, right in merges], np.int64)
         self._ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
         self._rank_of_pair = _ArrayMap(self._ranks)
         # For each token, the merge that makes it and the two tokens that it is made of.
@@ -44,12 +51,12 @@ class MergeTable:
         self._left[self._merged] = lefts = np.array([ids[left] for left, _ in merges], np.int64)
         self._right[self._merged] = rights = np.array([ids[right] for _, right in merges], np.int64)
         parts_made_at = np.maximum(self._made_at[lefts], self._made_at[rights])
-        if len(set(self._merged)) < len(merges) or (parts_made_at >= ranks).any():
+        if len(np.unique(self._merged)) < len(merges) or (parts_made_at >= ranks).any():
             raise ConfigurationError("Each token must come from one merge, of tokens that earlier merges make.")
 
         reachable = set(self._byte_ids)
         undisturbed = self._stay_apart(lefts, rights, ranks)
-        for token, left, right, meet in zip(self._merged, lefts.tolist(), rights.tolist(), undisturbed):
+        for token, left, right, meet in zip(self._merged.tolist(), lefts.tolist(), rights.tolist(), undisturbed):
             if meet and left in reachable and right in reachable:
                 reachable.add(token)
         self._build_trie({spelling: token for spelling, token in ids.items() if token in reachable})
@@ -99,28 +106,49 @@ class MergeTable:
                 goes_on = (nodes != ABSENT) & (cursors < ends[walking])
                 walking, cursors, nodes = walking[goes_on], cursors[goes_on], nodes[goes_on]
             starts = matched_to
-        return Ragged(token_from[token_from != ABSENT], offsets_of(token_from != ABSENT)[words.offsets])
+        return _by_word(token_from, words)
 
     def wrong_guesses(self, guesses: Ragged) -> np.ndarray:
         """The numbers of the words in which some two neighbouring tokens would not come out of merging."""
-        owners = guesses.owners
+        owners, tokens = guesses.owners, guesses.values.astype(np.int64)
         gaps = np.flatnonzero(owners[1:] == owners[:-1])
-        apart = self._stay_apart(guesses.values[gaps], guesses.values[gaps + 1], np.full(len(gaps), len(self._merged)))
+        apart = self._stay_apart(tokens[gaps], tokens[gaps + 1], np.full(len(gaps), len(self._merged)))
         return np.unique(owners[gaps[~apart]])
 
+    def merge_together(self, words: Ragged) -> Ragged:
+        """The tokens by the definition: in each step every word makes its merge of lowest rank, leftmost first."""
+        token_from, no_merge = np.full(len(words.values), ABSENT), len(self._merged)
+        tokens, places, sizes = np.take(self._byte_ids, words.values), np.arange(len(words.values)), words.sizes
+        ranks, unranked = np.empty_like(tokens), places
+        while len(sizes):
+            bounds = offsets_of(sizes)
+            found = self._rank_of_pair[tokens[unranked] << 32 | tokens.take(unranked + 1, mode="clip")]
+            ranks[unranked] = np.where(found == ABSENT, no_merge, found)
+            ranks[bounds[1:] - 1] = no_merge
+            rank, at = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1]), 2**32)
+            merging = rank < no_merge
+            stays, at = np.repeat(merging, sizes), at[merging]
+            token_from[places[~stays]] = tokens[~stays]
+            tokens[at], stays[at + 1] = self._merged[rank[merging]], False
+            ranks[at] = ranks[at - 1] = ABSENT
+            tokens, places, ranks, sizes = tokens[stays], places[stays], ranks[stays], sizes[merging] - 1
+            unranked = np.flatnonzero(ranks == ABSENT)
+        return _by_word(token_from, words)
+
     def merge(self, word: bytes) -> list[int]:
-        """The word's tokens by the definition: make the merge of lowest rank, leftmost first, until none is left."""
+        """The same for one word of any length, with a queue of its possible merges."""
         tokens, end = [*(self._byte_ids[byte] for byte in word), ABSENT], len(word)
         following, preceding = list(range(1, end + 2)), [end, *range(end)]
         rank_of = self._ranks.get
-        queue = [(rank, at) for at in range(end - 1) if (rank := rank_of(tokens[at] << 32 | tokens[at + 1])) is not None]
+        pairs = (rank_of(left << 32 | right) for left, right in pairwise(tokens))
+        queue = [(rank, at) for at, rank in enumerate(pairs) if rank is not None]
         heapq.heapify(queue)
         while queue:
             rank, at = heapq.heappop(queue)
             absorbed = following[at]
             if rank_of(tokens[at] << 32 | tokens[absorbed]) != rank:
                 continue
-            tokens[at], tokens[absorbed] = self._merged[rank], ABSENT
+            tokens[at], tokens[absorbed] = int(self._merged[rank]), ABSENT
             following[at] = following[absorbed]
             preceding[following[at]] = at
             for left, right in ((preceding[at], at), (at, following[at])):
@@ -130,9 +158,14 @@ class MergeTable:
 
     def split(self, words: Sequence[bytes]) -> list[bytes]:
         """The token ids of each word, packed as 32-bit integers."""
-        guessed = [word if len(word) <= MAX_GUESSED_BYTES else b"" for word in words]
-        guesses = self.guess(Ragged(np.frombuffer(b"".join(guessed), np.uint8), offsets_of([*map(len, guessed)])))
-        packed = Ragged(guesses.values.astype(np.int32), guesses.offsets).as_binary().to_pylist()
-        for index in np.union1d(self.wrong_guesses(guesses), np.flatnonzero(guesses.sizes == 0)).tolist():
+        short = [word if len(word) <= MAX_GUESSED_BYTES else b"" for word in words]
+        spelt = Ragged(np.frombuffer(b"".join(short), np.uint8), offsets_of([*map(len, short)]))
+        guesses = self.guess(spelt)
+        wrong = self.wrong_guesses(guesses)
+        sizes = spelt.sizes[wrong]
+        corrected = self.merge_together(Ragged(spelt.values[ranges(spelt.offsets[wrong], sizes)], offsets_of(sizes)))
+        packed = guesses.as_binary().to_numpy(zero_copy_only=False)
+        packed[wrong] = corrected.as_binary().to_numpy(zero_copy_only=False)
+        for index in np.flatnonzero(spelt.sizes == 0):
             packed[index] = np.array(self.merge(words[index]), np.int32).tobytes()
-        return packed
+        return packed.tolist()

@@ -14,7 +14,8 @@ from deedmark.llm.merges import MergeTable
 from tests.llm.corpora import ODD_TEXTS, as_documents
 
 TRICKY = ["'", "'s", "'ll", "'re", "'S", "l", "e", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "1", "²", "!", "é"]
-FRAGMENTS = st.sampled_from([*TRICKY, "aaaa", "====", "the", "<|endoftext|>", "<|endof", "text|>"]) | st.text(max_size=3)
+TRICKY += ["aaaa", "====", "the", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=3)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -29,7 +30,9 @@ def test_a_guess_is_refused_exactly_if_it_is_wrong(codec):
     rng = random.Random(3)
     words = [bytes(rng.choices(b" aaeeinrst0=", k=rng.randrange(1, 14))) for _ in range(5_000)]
     guesses = codec.merges.guess(unpacked(pa.array(words)))
-    is_wrong = [guess != codec.merges.merge(word) for guess, word in zip(guesses.as_lists().to_pylist(), words)]
+    merged = [codec.merges.merge(word) for word in words]
+    assert codec.merges.merge_together(unpacked(pa.array(words))).as_lists().to_pylist() == merged
+    is_wrong = [guess != tokens for guess, tokens in zip(guesses.as_lists().to_pylist(), merged)]
     assert 0 < sum(is_wrong) < len(words)
     assert codec.merges.wrong_guesses(guesses).tolist() == np.flatnonzero(is_wrong).tolist()
 
