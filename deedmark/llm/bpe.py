@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError, MissingInputError
 from deedmark.llm.arrays import Ragged, offsets_of, unpacked
+from deedmark.llm.columns import with_fields
 from deedmark.llm.merges import MAX_GUESSED_BYTES, MergeTable
 from deedmark.llm.pretokens import word_starts
 from deedmark.llm.workers import array_function
@@ -140,3 +141,16 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids_col: str = "ids", text_col
     shared = spark.sparkContext.broadcast(codec)
     to_text = array_function(spark, lambda ids: shared.value.decode(ids), "string")
     return rows.withColumn(text_col, to_text(ids_col))
+
+
+def round_trip(documents: DataFrame, codec: BytePairCodec, text_col: str = "text") -> DataFrame:
+    """Add the `ids` of `encode` and the `decoded` text of `decode` in one step, which needs half the workers."""
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(codec)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts).as_lists()
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+    both = array_function(spark, there_and_back, "struct<ids: array<int>, decoded: string>")
+    return with_fields(documents, both(F.make_valid_utf8(text_col)))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmark.llm.bpe import BytePairCodec, decode, encode
+from deedmark.llm.bpe import BytePairCodec, round_trip
 from deedmark.llm.columns import sha256, words
 from deedmark.llm.corpus import read_corpus_table
 from deedmark.llm.jaccard_join import jaccard_classes
@@ -72,13 +72,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and give the digests of the ids and of the decoded text."""
-    codec = BytePairCodec.load(vocabulary)
-    encoded = encode(_read_texts(spark, data_dir), codec).drop("text")
-    return decode(encoded, codec).select(
+    return round_trip(_read_texts(spark, data_dir), BytePairCodec.load(vocabulary)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-        sha256("text").alias("decoded_sha256"),
+        sha256("decoded").alias("decoded_sha256"),
     )
 
 

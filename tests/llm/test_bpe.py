@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from deedmark.errors import ConfigurationError, MissingInputError
 from deedmark.llm.arrays import unpacked
-from deedmark.llm.bpe import BytePairCodec, decode, encode
+from deedmark.llm.bpe import BytePairCodec, decode, encode, round_trip
 from deedmark.llm.merges import MergeTable
 from tests.llm.corpora import ODD_TEXTS, as_documents
 
@@ -46,7 +46,7 @@ def test_a_token_that_merging_never_makes_is_never_guessed():
 def test_odd_rows_make_the_trip_there_and_back(spark, codec, library_tokenizer):
     documents = as_documents(spark, [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")])
     rows = decode(encode(documents, codec), codec, text_col="decoded").collect()
-    assert len(rows) == len(ODD_TEXTS) + 2
+    assert len(rows) == len(ODD_TEXTS) + 2 and round_trip(documents, codec).collect() == rows
     for row in rows:
         assert row.ids == library_tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
