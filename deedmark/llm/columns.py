@@ -65,8 +65,9 @@ def apply_edits(
     """Add the fields of `rewrite(text, edit)` to the documents; the edit is null where there is none.
 
     `edits` has `doc_id`, `version` and the edit itself, in this order, for each text at most once.
+    Edits grow with the corpus, so they are never broadcast; a hash join spares the texts a sort.
     """
     doc_id, version, edit = names = [spare_name() for _ in edits.columns]
     same_text = (F.col(id_col) == F.col(doc_id)) & (F.xxhash64(text_col) == F.col(version))
-    joined = documents.join(edits.toDF(*names), same_text, "left")
+    joined = documents.join(edits.toDF(*names).hint("shuffle_hash"), same_text, "left")
     return with_fields(joined, rewrite(F.col(text_col), F.col(edit))).drop(*names)
