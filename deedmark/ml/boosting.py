@@ -27,6 +27,7 @@ class BoostingSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = 42
+    max_bins: int = 256
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 0 < self.rate <= 1:
@@ -46,6 +47,7 @@ class BoostingSettings:
         return {
             "lossType": "squared",
             "maxDepth": self.depth,
+            "maxBins": self.max_bins,
             "maxIter": self.trees,
             "stepSize": self.step_size,
             "subsamplingRate": self.row_share,
@@ -54,13 +56,12 @@ class BoostingSettings:
         }
 
 
-def boost(examples: DataFrame, settings: BoostingSettings, bins: int) -> GBTRegressionModel:
+def boost(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
     """Fit boosted trees to rows of `features` and `actual_value`. Fewer trees are the start of more."""
     shared_folder(examples.sparkSession)
     learner = GBTRegressor(
         labelCol="actual_value",
         predictionCol="predicted_value",
-        maxBins=bins,
         checkpointInterval=TREES_PER_CHECKPOINT,
         **settings.params(),
     )

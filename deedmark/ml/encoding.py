@@ -11,18 +11,28 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedmark.ml.features import CATEGORIES
+from deedmark.functions.arithmetic import is_finite
+from deedmark.ml.features import CATEGORIES, FEATURES
 from deedmark.operators.lookup import Lookup
-from deedmark.operators.reshape import as_rows
+from deedmark.operators.reshape import as_rows, named
 
 MIN_CATEGORY_ROWS = 10
+FOLDS = 10
+# The number of a fold without rows: leaving it out leaves all of them.
+NO_FOLD = FOLDS
+# Far coarser than the noise of summing in another order, so that reruns learn the same levels.
+LEVEL_DECIMALS = 6
 
 
-def _per_category(train: DataFrame) -> DataFrame:
-    """One row per `feature` and `category`, with `n_rows` and `pooled`."""
+def _per_category(train: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per `feature` and `category`, with `n_rows`, `pooled` and the given aggregates."""
     categories = as_rows({"feature": name, "category": F.col(name).cast("string")} for name in CATEGORIES)
-    counts = train.select(categories).groupBy("feature", "category").agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("pooled", F.col("n_rows") < MIN_CATEGORY_ROWS)
+    return (
+        train.select("*", categories)
+        .groupBy("feature", "category")
+        .agg(F.count("*").alias("n_rows"), *named(aggregates))
+        .withColumn("pooled", F.col("n_rows") < MIN_CATEGORY_ROWS)
+    )
 
 
 def _look_up(rows: DataFrame, learnt: Lookup, feature: str, **columns: Column) -> DataFrame:
@@ -44,35 +54,80 @@ def category_slots(train: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """One slot per category or pool: an indicator for the linear model, and a category for the trees."""
+    """One indicator per category or pool, for the linear model."""
 
     learnt: Lookup
 
     @classmethod
     def fit(cls, train: DataFrame) -> Self:
-        return cls.from_table(category_slots(train))
-
-    @classmethod
-    def from_table(cls, slots: DataFrame) -> Self:
         figures = {}
         for name in CATEGORIES:
             slot = F.when(F.col("feature") == name, F.col("slot"))
             figures[f"{name}_pool"] = F.max(F.when(F.col("pooled"), slot))
             figures[f"{name}_width"] = F.max(slot) + 1
-        return cls(Lookup.of(slots, **figures))
+        return cls(Lookup.of(category_slots(train), **figures))
 
     def width(self, feature: str) -> int:
         return self.learnt.figures[f"{feature}_width"] or 0
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `<feature>_slot` and `<feature>_support`, the category's training rows.
-
-        An unseen category has no support, and has a slot only if there is a pool.
-        """
+        """Add `<feature>_slot`, which is null only for an unseen category without a pool."""
         for name in CATEGORIES:
             slot = F.coalesce(f"{name}_slot", F.lit(self.learnt.figures[f"{name}_pool"]))
-            rows = _look_up(rows, self.learnt, name, slot=F.col("slot"), support=F.col("n_rows"))
-            rows = rows.withColumn(f"{name}_slot", slot)
+            rows = _look_up(rows, self.learnt, name, slot=F.col("slot")).withColumn(f"{name}_slot", slot)
+        return rows
+
+
+def own_fold() -> Column:
+    """A training row's fold. It follows from the features, so a guide and its repeats share one."""
+    return F.pmod(F.xxhash64(*FEATURES), F.lit(FOLDS)).cast("int")
+
+
+def _level(log_price_sum: Column, n_priced: Column) -> Column:
+    return F.round(F.try_divide(log_price_sum, n_priced), LEVEL_DECIMALS)
+
+
+@dataclass(frozen=True)
+class PriceLevels:
+    """One number per category or pool, for the trees: its mean log price per m² in training.
+
+    A tree can then part cheap from dear locations with one split, and a row is five numbers where
+    indicators would make it hundreds that every tree level has to read. A training row gets the
+    level of the other folds, so its own price is never among its features.
+    """
+
+    learnt: Lookup
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> Self:
+        log_price = F.log(F.try_divide("actual_value", "built_area"))
+        priced = train.withColumns({"log_price": F.when(is_finite(log_price), log_price), "fold": own_fold()})
+        outside = [F.when(F.col("fold") != fold, F.col("log_price")) for fold in range(NO_FOLD + 1)]
+        sums, counts = (F.array(*map(aggregate, outside)) for aggregate in (F.sum, F.count))
+        return cls.from_table(_per_category(priced, log_price_sums=sums, n_priced=counts))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The encoding from each category's sums without each fold. Without a pool, all rows stand in for it."""
+
+        def pool_level(feature: str, fold: int) -> Column:
+            def level_where(included: Column) -> Column:
+                return _level(*(F.sum(F.when(included, F.col(name)[fold])) for name in ("log_price_sums", "n_priced")))
+
+            of_feature = F.col("feature") == feature
+            return F.coalesce(level_where(of_feature & F.col("pooled")), level_where(of_feature), F.lit(0.0))
+
+        pools = {name: F.array(*(pool_level(name, fold) for fold in range(NO_FOLD + 1))) for name in CATEGORIES}
+        return cls(Lookup.of(table, **pools))
+
+    def apply(self, rows: DataFrame, as_training_rows: bool = False) -> DataFrame:
+        """Add `<feature>_level`, and the category's training rows as `<feature>_support`, null if unseen."""
+        fold = own_fold() if as_training_rows else F.lit(NO_FOLD)
+        own_levels = F.when(~F.col("pooled"), F.zip_with("log_price_sums", "n_priced", _level))
+        for name in CATEGORIES:
+            rows = _look_up(rows, self.learnt, name, level=own_levels, support=F.col("n_rows"))
+            level = F.coalesce(F.col(f"{name}_level")[fold], F.lit(self.learnt.figures[name])[fold])
+            rows = rows.withColumn(f"{name}_level", level)
         return rows
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deedmark.errors import DataCheckError
 from deedmark.ml.boosting import BoostingSettings, boost
-from deedmark.ml.encoding import Scaler, Vocabulary
+from deedmark.ml.encoding import PriceLevels, Scaler, Vocabulary
 from deedmark.ml.features import CATEGORIES, FEATURES, FEATURES_WITH_MONTH, numeric, refuse_leakage
 from deedmark.ml.splits import Holdout
 from deedmark.operators.quantiles import medians
@@ -24,7 +24,6 @@ from deedmark.session import MAX_CONCURRENT_ACTIONS, run_concurrently
 from deedmark.sources.storage import checkpointed
 
 ROWS_PER_PARTITION = 200_000
-MIN_BINS = 256
 # MLlib's trees cannot be deeper.
 DEEPEST_TREE = 30
 # A full-grown tree has up to a node per row, so a forest is fitted in parts that are dropped once they have scored.
@@ -36,6 +35,7 @@ NODES_IN_MEMORY = 400_000
 class ForestSettings:
     trees: int = 200
     min_leaf_rows: int = 2
+    max_bins: int = 256
     seed: int = 42
 
 
@@ -69,25 +69,14 @@ def predict_linear(holdout: Holdout, features: Sequence[str] = FEATURES_WITH_MON
     return model.transform(encoded(holdout.held_out)).select(*holdout.held_out.columns, "predicted_value")
 
 
-def _tree_inputs(rows: DataFrame, vocabulary: Vocabulary, features: Sequence[str]) -> DataFrame:
-    """Add the `features` vector, in which a tree may part the pooled categories into any two sets.
-
-    An unseen category without a pool is treated like the first one.
-    """
-    slots = {name: f"{name}_slot" for name in CATEGORIES}
-    rows = vocabulary.apply(rows).fillna(0, list(slots.values()))
-    for name, slot in slots.items():
-        if vocabulary.width(name) > 1:
-            rows = rows.withMetadata(slot, {"ml_attr": {"type": "nominal", "num_vals": vocabulary.width(name)}})
-    inputs = [slots.get(name, name) for name in features]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-
-def _bins(vocabulary: Vocabulary) -> int:
-    return max(MIN_BINS, *map(vocabulary.width, CATEGORIES))
+def _tree_inputs(
+    rows: DataFrame, levels: PriceLevels, features: Sequence[str], as_training_rows: bool = False
+) -> DataFrame:
+    inputs = [f"{name}_level" if name in CATEGORIES else name for name in features]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(levels.apply(rows, as_training_rows))
 
 
-def _tree_examples(train: DataFrame, n_rows: int, features: Sequence[str]) -> tuple[DataFrame, Vocabulary]:
+def _tree_examples(train: DataFrame, n_rows: int, features: Sequence[str]) -> tuple[DataFrame, PriceLevels]:
     """Encoded training rows, checkpointed in a layout that depends on nothing but the rows themselves.
 
     MLlib draws its subsamples by partition and position. Fixing both by `row_id` makes a fit
@@ -96,18 +85,18 @@ def _tree_examples(train: DataFrame, n_rows: int, features: Sequence[str]) -> tu
     refuse_leakage(features)
     if not n_rows:
         raise DataCheckError("There are no rows to train on.")
-    vocabulary = Vocabulary.fit(train)
-    inputs = _tree_inputs(train, vocabulary, features).select("row_id", "features", "actual_value")
+    levels = PriceLevels.fit(train)
+    inputs = _tree_inputs(train, levels, features, as_training_rows=True).select("row_id", "features", "actual_value")
     laid_out = inputs.repartition(1 + math.ceil(n_rows / ROWS_PER_PARTITION), "row_id").sortWithinPartitions("row_id")
-    return checkpointed(laid_out.drop("row_id")), vocabulary
+    return checkpointed(laid_out.drop("row_id")), levels
 
 
 def predict_forest(
     holdout: Holdout, settings: ForestSettings, features: Sequence[str] = FEATURES_WITH_MONTH
 ) -> DataFrame:
     """Score the held-out rows with a forest of full-grown trees, never leaving the range of the training prices."""
-    examples, vocabulary = _tree_examples(holdout.train, holdout.n_train, features)
-    asked = checkpointed(_tree_inputs(holdout.held_out, vocabulary, features).select("row_id", "features"))
+    examples, levels = _tree_examples(holdout.train, holdout.n_train, features)
+    asked = checkpointed(_tree_inputs(holdout.held_out, levels, features).select("row_id", "features"))
 
     def shares_of(trees: int, seed: int) -> DataFrame:
         learner = RandomForestRegressor(
@@ -115,7 +104,7 @@ def predict_forest(
             numTrees=trees,
             minInstancesPerNode=settings.min_leaf_rows,
             maxDepth=DEEPEST_TREE,
-            maxBins=_bins(vocabulary),
+            maxBins=settings.max_bins,
             featureSubsetStrategy="all",
             seed=seed,
             cacheNodeIds=True,
@@ -142,24 +131,29 @@ class PriceModel:
     """Boosted trees together with the category encoding that they were trained with."""
 
     features: tuple[str, ...]
-    vocabulary: Vocabulary
+    levels: PriceLevels
     trees: GBTRegressionModel
 
     @classmethod
     def fit(
         cls, train: DataFrame, n_rows: int, settings: BoostingSettings, features: Sequence[str] = FEATURES
     ) -> Self:
-        examples, vocabulary = _tree_examples(train, n_rows, features)
-        return cls(tuple(features), vocabulary, boost(examples, settings, _bins(vocabulary)))
+        examples, levels = _tree_examples(train, n_rows, features)
+        return cls(tuple(features), levels, boost(examples, settings))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_value`, and `unseen_prefix` for a location that no training row had."""
-        scored = self.trees.transform(_tree_inputs(rows, self.vocabulary, self.features))
+        scored = self.trees.transform(_tree_inputs(rows, self.levels, self.features))
         return scored.select(*rows.columns, "predicted_value", F.isnull("cep4_support").alias("unseen_prefix"))
 
-    def accuracy_in_stages(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
-        """One row per count, as `trees`, with the `mae`, `rmse` and `r2` of that many first trees."""
-        inputs = _tree_inputs(rows, self.vocabulary, self.features)
+    def accuracy_in_stages(
+        self, rows: DataFrame, tree_counts: Sequence[int], as_training_rows: bool = False
+    ) -> DataFrame:
+        """One row per count, as `trees`, with the `mae`, `rmse` and `r2` of that many first trees.
+
+        With `as_training_rows` the rows are encoded as they were for the fit, which gives its own loss.
+        """
+        inputs = _tree_inputs(rows, self.levels, self.features, as_training_rows)
         absolute, squared = (self.trees.evaluateEachIteration(inputs, loss) for loss in ("absolute", "squared"))
         variance = F.when(F.min("actual_value") < F.max("actual_value"), F.var_pop("actual_value"))
         stages = (

@@ -14,7 +14,7 @@ from deedmark.errors import ConfigurationError
 from deedmark.functions.metrics import accuracy
 from deedmark.ml import models
 from deedmark.ml.boosting import BoostingSettings, boost
-from deedmark.ml.encoding import Vocabulary
+from deedmark.ml.encoding import PriceLevels
 from deedmark.ml.importance import rank_features, with_each_feature_shuffled
 from deedmark.ml.lineup import DEFAULT_LINEUP
 from deedmark.ml.models import PriceModel, predict_linear
@@ -32,8 +32,6 @@ from tests.comparison import figures, stated_frame
 from tests.lineups import SHORT_LINEUP, short
 from tests.tables import guide, write_tables
 
-BINS = 32
-
 
 @pytest.fixture(scope="module")
 def points() -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +67,7 @@ def test_boosting_equals_brute_force_with_one_tree_per_update(examples, points):
     wanted = exhaustive_tree(inputs, targets, settings.depth)
     for _ in range(settings.trees - 1):
         wanted += 0.05 * exhaustive_tree(inputs, targets - wanted, settings.depth)
-    assert predictions(boost(examples, settings, BINS).transform(examples)) == pytest.approx(wanted, rel=1e-9)
+    assert predictions(boost(examples, settings).transform(examples)) == pytest.approx(wanted, rel=1e-9)
 
 
 def test_fewer_trees_are_the_start_of_more(spark, sample_tables):
@@ -85,12 +83,28 @@ def test_impossible_boosting_settings_are_refused():
         BoostingSettings(depth=4, trees=100, rate=1.3)
 
 
-def test_rare_and_unseen_categories_share_the_pool_whatever_their_prices(spark):
-    columns = "cep4 string, pattern_code bigint"
-    vocabulary = Vocabulary.fit(spark.createDataFrame([("0430", 22)] * 11 + [("0100", 22), ("0200", 22)], columns))
-    found = vocabulary.apply(spark.createDataFrame([("0430", 22), ("0100", 22), ("9999", 7)], columns)).collect()
-    assert [(row.cep4_slot, row.cep4_support) for row in found] == [(0, 11), (1, 1), (1, None)]
-    assert found[2].pattern_code_slot is None
+def priced_sales(spark, sales):
+    columns = "cep4 string, pattern_code bigint, built_area double, actual_value double, age bigint"
+    rows = spark.createDataFrame([(*sale, age) for age, sale in enumerate(sales)], columns)
+    return rows.withColumn("ideal_fraction", F.lit(0.01))
+
+
+def test_price_levels_pool_rare_and_unseen_categories(spark):
+    sales = [("0430", 22, 10.0, 1000.0)] * 10 + [("0100", 22, 1.0, 10.0), ("0200", 22, 1.0, 40.0)]
+    levels = PriceLevels.fit(priced_sales(spark, [*sales, ("0430", 22, 0.0, 5.0)]))
+    asked = spark.createDataFrame([("0430", 22), ("0100", 22), ("9999", 7)], "cep4 string, pattern_code bigint")
+    found = levels.apply(asked).collect()
+    assert [row.cep4_level for row in found] == pytest.approx(np.log([100, 20, 20]))
+    assert [row.cep4_support for row in found] == [11, 1, None]
+    assert found[2].pattern_code_level == pytest.approx(np.log([100] * 10 + [10, 40]).mean())
+
+
+@pytest.mark.parametrize("prefix", ["0430", "0100"])
+def test_the_levels_of_a_training_row_do_not_depend_on_its_own_price(spark, prefix):
+    others = [("0430", 22, 1.0, 100.0)] * 20 + [("0200", 22, 1.0, 100.0)] * 9
+    train = priced_sales(spark, [(prefix, 22, 1.0, 1e9), *others])
+    outlier = PriceLevels.fit(train).apply(train, as_training_rows=True).where("age = 0").first()
+    assert [outlier.cep4_level, outlier.pattern_code_level] == pytest.approx(np.log([100, 100]))
 
 
 def test_the_forest_has_all_its_trees_and_they_grow_deep(spark, sample_tables, monkeypatch):
@@ -178,7 +192,7 @@ def test_trees_depend_on_neither_the_file_layout_nor_later_prices(spark, odd_tab
 
 
 def test_another_seed_gives_other_trees(examples):
-    first, second = (boost(examples, replace(short(2, 5), seed=seed), BINS) for seed in (1, 2))
+    first, second = (boost(examples, replace(short(2, 5), seed=seed)) for seed in (1, 2))
     assert predictions(first.transform(examples)) != predictions(second.transform(examples))
 
 
