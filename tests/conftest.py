@@ -1,9 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from deedmark.plans.datasets.time_splits import temporal_split
+from deedmark.plans.modelling.evaluation import final_evaluation
 from deedmark.session import session_builder
+from tests.comparison import stated_frame
 from tests.odd_rows import odd_rows
 from tests.tables import write_tables
 
@@ -39,6 +43,22 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_rows(), []))
 
 
+@pytest.fixture(scope="session")
+def full_size_evaluation(spark, sample_tables, tmp_path_factory):
+    """The expected sizes, the output folder and the future result of the final evaluation with all its trees."""
+    is_test, folder = stated_frame(temporal_split, sample_tables).split == "test", str(tmp_path_factory.mktemp("final"))
+    sizes = {"train_rows": int((~is_test).sum()), "test_rows": int(is_test.sum())}
+    with ThreadPoolExecutor(1) as pool:
+        yield sizes, folder, pool.submit(final_evaluation, spark, sample_tables, folder, expected=sizes)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def early_start(request):
+    """That fit takes minutes and leaves most cores idle, so it runs alongside the tests before it."""
+    if any("full_size_evaluation" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("full_size_evaluation")
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

@@ -36,10 +36,10 @@ def test_the_default_lineup():
     assert grid[-1] == (8, 0.05, 800)
 
 
-def test_the_frozen_model_halves_the_error_of_the_median_in_december(spark, sample_tables, rows, out):
+def test_the_frozen_model_halves_the_error_of_the_median_in_december(full_size_evaluation, rows):
     december = rows[rows.split == "test"]
-    sizes = {"train_rows": len(rows) - len(december), "test_rows": len(december)}
-    scored = evaluation.final_evaluation(spark, sample_tables, out, expected=sizes).toPandas().set_index("row_id")
+    sizes, out, running = full_size_evaluation
+    scored = running.result().toPandas().set_index("row_id")
 
     assert scored.actual.to_dict() == december.declared_value.to_dict()
     assert list(scored.signed_error) == list(scored.actual - scored.predicted)
