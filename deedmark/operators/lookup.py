@@ -14,6 +14,8 @@ from deedmark.sources.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 64
+# A key with this share of the rows is salted. At most a thousand keys are, however many there are.
+HOT_KEY_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -37,16 +39,19 @@ class Lookup:
     ) -> DataFrame:
         """Add the lookup's columns to `rows` by an inner or left join in which null keys are equal.
 
-        A small lookup is broadcast, so `rows` is not shuffled. A large one is repeated under `SALTS`
-        salts, which spreads a hot key over that many tasks before adaptive execution splits it further.
-        The salt is the input partition: it separates identical rows and is the same in a retried task.
+        A small lookup is broadcast, so `rows` is not shuffled. For a large one, a pass over the keys of
+        `rows` finds the hot ones, and only their entries are repeated under `SALTS` salts. The salt is
+        the input partition: it separates identical rows and is the same in a retried task.
         """
         table = self.table
         if self.size_bytes <= MAX_BROADCAST_BYTES:
             table = F.broadcast(table)
         else:
-            rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+            hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+            n_salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1)
+            rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
             table = table.hint("merge")
             keys = [*keys, "_salt"]
         renamed = {key: f"_lookup_{key}" for key in keys}
