@@ -1,85 +1,86 @@
-"""Landing\u2028CSV\u2028exports,\u2028against\u2028a\u2028reader\u2028that\u2028goes\u2028through\u2028each\u2028file\u2028character\u2028by\u2028character."""
-
-import\u2028random
-from\u2028datetime\u2028import\u2028datetime
-
-import\u2028pytest
-
-from\u2028deedmark.errors\u2028import\u2028ConfigurationError,\u2028MissingInputError
-from\u2028deedmark.plans.ingestion.landing\u2028import\u2028land_csv_exports
-from\u2028deedmark.plans.ingestion.workbooks\u2028import\u2028ingest_workbooks
-from\u2028tests.tables\u2028import\u2028read_rows,\u2028write_tables
-
-
-def\u2028scanned(content:\u2028str\u2028|\u2028None)\u2028->\u2028list[list[str]]:
-\u2028\u2028\u2028\u2028"""The\u2028records\u2028of\u2028a\u2028file;\u2028none\u2028if\u2028it\u2028misuses\u2028a\u2028quote."""
-\u2028\u2028\u2028\u2028text,\u2028at\u2028=\u2028(content\u2028or\u2028"").removeprefix("\ufeff"),\u20280
-\u2028\u2028\u2028\u2028records,\u2028record,\u2028field,\u2028state\u2028=\u2028[],\u2028[],\u2028"",\u2028"start"
-\u2028\u2028\u2028\u2028while\u2028at\u2028<=\u2028len(text):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028character\u2028=\u2028"\r\n"\u2028if\u2028text.startswith("\r\n",\u2028at)\u2028else\u2028text[at\u2028:\u2028at\u2028+\u20281]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028at\u2028+=\u2028len(character)\u2028or\u20281
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028state\u2028==\u2028"quoted":
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028not\u2028character:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028field,\u2028state\u2028=\u2028(field,\u2028"closed")\u2028if\u2028character\u2028==\u2028'"'\u2028else\u2028(field\u2028+\u2028character,\u2028state)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028elif\u2028character\u2028in\u2028(",",\u2028"\n",\u2028"\r\n",\u2028""):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028character\u2028==\u2028","\u2028or\u2028record\u2028or\u2028state\u2028!=\u2028"start":
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028record.append(field)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028character\u2028!=\u2028","\u2028and\u2028record:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028records,\u2028record\u2028=\u2028[*records,\u2028record],\u2028[]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028field,\u2028state\u2028=\u2028"",\u2028"start"
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028elif\u2028character\u2028==\u2028'"'\u2028and\u2028state\u2028!=\u2028"plain":
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028field,\u2028state\u2028=\u2028field\u2028+\u2028'"'\u2028*\u2028(state\u2028==\u2028"closed"),\u2028"quoted"
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028elif\u2028character\u2028==\u2028'"'\u2028or\u2028state\u2028==\u2028"closed":
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028else:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028field,\u2028state\u2028=\u2028field\u2028+\u2028character,\u2028"plain"
-\u2028\u2028\u2028\u2028return\u2028records
-
-
-def\u2028assert_landed_as_scanned(spark,\u2028data_dir,\u2028out):
-\u2028\u2028\u2028\u2028headings\u2028=\u2028sorted(read_rows(f"{data_dir}/export_headings.parquet"),\u2028key=lambda\u2028row:\u2028-row["heading_id"])
-\u2028\u2028\u2028\u2028names,\u2028wanted,\u2028unlanded\u2028=\u2028{row["heading"]:\u2028row["column_name"]\u2028for\u2028row\u2028in\u2028headings},\u2028[],\u2028[]
-\u2028\u2028\u2028\u2028for\u2028export\u2028in\u2028read_rows(f"{data_dir}/csv_exports.parquet"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028sheet\u2028=\u2028export["export_id"],\u2028export["workbook_id"],\u2028export["file_name"].removesuffix(".csv")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028match\u2028scanned(export["content"]):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028case\u2028[header,\u2028*rows]:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028wanted.append((*sheet,\u20280,\u2028[names.get(cell,\u2028cell)\u2028or\u2028f"__UNNAMED__{n}"\u2028for\u2028n,\u2028cell\u2028in\u2028enumerate(header)]))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028wanted\u2028+=\u2028[(*sheet,\u2028n,\u2028[cell\u2028or\u2028None\u2028for\u2028cell\u2028in\u2028row])\u2028for\u2028n,\u2028row\u2028in\u2028enumerate(rows,\u2028start=1)]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028case\u2028_:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028unlanded.append(export["export_id"])
-\u2028\u2028\u2028\u2028assert\u2028sorted(map(tuple,\u2028land_csv_exports(spark,\u2028data_dir,\u2028out).collect()))\u2028==\u2028sorted(wanted)
-\u2028\u2028\u2028\u2028assert\u2028sorted(row["export_id"]\u2028for\u2028row\u2028in\u2028read_rows(f"{out}/reports/unlanded_files"))\u2028==\u2028sorted(unlanded)
-
-
-def\u2028with_exports(folder,\u2028contents):
-\u2028\u2028\u2028\u2028file\u2028=\u2028{"workbook_id":\u20281,\u2028"published_at":\u2028datetime(2026,\u20281,\u20281),\u2028"file_name":\u2028"a.csv.csv"}
-\u2028\u2028\u2028\u2028exports\u2028=\u2028[file\u2028|\u2028{"export_id":\u2028n,\u2028"content":\u2028content}\u2028for\u2028n,\u2028content\u2028in\u2028enumerate(contents)]
-\u2028\u2028\u2028\u2028headings\u2028=\u2028[{"heading_id":\u2028n,\u2028"heading":\u2028"a",\u2028"column_name":\u2028name}\u2028for\u2028n,\u2028name\u2028in\u2028((2,\u2028"later"),\u2028(1,\u2028"first"))]
-\u2028\u2028\u2028\u2028return\u2028write_tables(folder,\u2028csv_exports=exports,\u2028export_headings=headings)
-
-
-def\u2028test_exports_land_as_tables_that_ingestion_reads(spark,\u2028sample_tables,\u2028out):
-\u2028\u2028\u2028\u2028assert_landed_as_scanned(spark,\u2028sample_tables,\u2028out)
-\u2028\u2028\u2028\u2028ids\u2028=\u2028[row["sheet_row_id"]\u2028for\u2028row\u2028in\u2028read_rows(f"{out}/sheet_rows.parquet")]
-\u2028\u2028\u2028\u2028assert\u2028len(set(ids))\u2028==\u2028len(ids)\u2028>\u2028ingest_workbooks(spark,\u2028out).count()\u2028>\u20280
-
-
-def\u2028test_odd_files_land_or_are_reported_and_a_rerun_replaces_them(spark,\u2028tmp_path,\u2028out):
-\u2028\u2028\u2028\u2028rng\u2028=\u2028random.Random(3)
-\u2028\u2028\u2028\u2028#\u2028Deliberately\u2028corrupted\u2028files.
-\u2028\u2028\u2028\u2028pieces\u2028=\u2028["a",\u2028"A",\u2028"\u2028",\u2028",",\u2028",",\u2028"\n",\u2028"\r\n",\u2028"\r",\u2028'"',\u2028'""',\u2028',"x,\n""y",',\u2028"\ufeff",\u2028"\\",\u2028"😀",\u2028" "]
-\u2028\u2028\u2028\u2028contents\u2028=\u2028[None,\u2028"",\u2028"\ufeff\n\r\n",\u2028'a\n"open',\u2028'a\n"'\u2028+\u2028'x"",\n'\u2028*\u202820_000\u2028+\u2028'"',\u2028"a,"\u2028*\u202820_000]
-\u2028\u2028\u2028\u2028contents\u2028+=\u2028["".join(rng.choices(pieces,\u2028k=rng.randrange(9)))\u2028for\u2028_\u2028in\u2028range(1_500)]
-\u2028\u2028\u2028\u2028assert_landed_as_scanned(spark,\u2028with_exports(tmp_path,\u2028contents),\u2028out)
-\u2028\u2028\u2028\u2028reasons\u2028=\u2028{row["export_id"]:\u2028row["reason"]\u2028for\u2028row\u2028in\u2028read_rows(f"{out}/reports/unlanded_files")}
-\u2028\u2028\u2028\u2028assert\u2028[reasons[n]\u2028for\u2028n\u2028in\u2028range(4)]\u2028==\u2028["no_content",\u2028"no_record",\u2028"no_record",\u2028"bad_quotes"]
-
-\u2028\u2028\u2028\u2028assert_landed_as_scanned(spark,\u2028with_exports(tmp_path,\u2028[]),\u2028out)
-
-
-def\u2028test_a_missing_source_and_sheets_of_another_origin_are_refused(spark,\u2028sample_tables,\u2028odd_tables):
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(MissingInputError,\u2028match="csv_exports"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028land_csv_exports(spark,\u2028odd_tables)
-\u2028\u2028\u2028\u2028with\u2028pytest.raises(ConfigurationError,\u2028match="will\u2028not\u2028be\u2028replaced"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028land_csv_exports(spark,\u2028sample_tables,\u2028odd_tables)
+"""Landing CSV exports, against a reader that goes through each file character by character."""
+
+import random
+from datetime import datetime
+
+import pytest
+
+from deedmark.errors import ConfigurationError, MissingInputError
+from deedmark.plans.ingestion.landing import land_csv_exports
+from deedmark.plans.ingestion.workbooks import ingest_workbooks
+from tests.tables import read_rows, write_tables
+
+
+def scanned(content: str | None) -> list[list[str]]:
+    """The records of a file; none if it misuses a quote."""
+    text, at = (content or "").removeprefix("\ufeff"), 0
+    records, record, field, state = [], [], "", "start"
+    while at <= len(text):
+        character = "\r\n" if text.startswith("\r\n", at) else text[at : at + 1]
+        at += len(character) or 1
+        if state == "quoted":
+            if not character:
+                return []
+            field, state = (field, "closed") if character == '"' else (field + character, state)
+        elif character in (",", "\n", "\r\n", ""):
+            if character == "," or record or state != "start":
+                record.append(field)
+            if character != "," and record:
+                records, record = [*records, record], []
+            field, state = "", "start"
+        elif character == '"' and state != "plain":
+            field, state = field + '"' * (state == "closed"), "quoted"
+        elif character == '"' or state == "closed":
+            return []
+        else:
+            field, state = field + character, "plain"
+    return records
+
+
+def assert_landed_as_scanned(spark, data_dir, out):
+    headings = sorted(read_rows(f"{data_dir}/export_headings.parquet"), key=lambda row: -row["heading_id"])
+    names, wanted, unlanded = {row["heading"]: row["column_name"] for row in headings}, [], []
+    for export in read_rows(f"{data_dir}/csv_exports.parquet"):
+        sheet = export["export_id"], export["workbook_id"], export["file_name"].removesuffix(".csv")
+        match scanned(export["content"]):
+            case [header, *rows]:
+                columns = [names.get(cell, cell) or f"__UNNAMED__{n}" for n, cell in enumerate(header)]
+                wanted.append((*sheet, 0, columns))
+                wanted += [(*sheet, n, [cell or None for cell in row]) for n, row in enumerate(rows, start=1)]
+            case _:
+                unlanded.append(export["export_id"])
+    assert sorted(map(tuple, land_csv_exports(spark, data_dir, out).collect())) == sorted(wanted)
+    assert sorted(row["export_id"] for row in read_rows(f"{out}/reports/unlanded_files")) == sorted(unlanded)
+
+
+def with_exports(folder, contents):
+    file = {"workbook_id": 1, "published_at": datetime(2026, 1, 1), "file_name": "a.csv.csv"}
+    exports = [file | {"export_id": n, "content": content} for n, content in enumerate(contents)]
+    headings = [{"heading_id": n, "heading": "a", "column_name": name} for n, name in ((2, "later"), (1, "first"))]
+    return write_tables(folder, csv_exports=exports, export_headings=headings)
+
+
+def test_exports_land_as_tables_that_ingestion_reads(spark, sample_tables, out):
+    assert_landed_as_scanned(spark, sample_tables, out)
+    ids = [row["sheet_row_id"] for row in read_rows(f"{out}/sheet_rows.parquet")]
+    assert len(set(ids)) == len(ids) > ingest_workbooks(spark, out).count() > 0
+
+
+def test_odd_files_land_or_are_reported_and_a_rerun_replaces_them(spark, tmp_path, out):
+    rng = random.Random(3)
+    # Deliberately corrupted files.
+    pieces = ["a", "A", " ", ",", ",", "\n", "\r\n", "\r", '"', '""', ',"x,\n""y",', "\ufeff", "\\", "😀", "\u2028"]
+    contents = [None, "", "\ufeff\n\r\n", 'a\n"open', 'a\n"' + 'x"",\n' * 20_000 + '"', "a," * 20_000]
+    contents += ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(1_500)]
+    assert_landed_as_scanned(spark, with_exports(tmp_path, contents), out)
+    reasons = {row["export_id"]: row["reason"] for row in read_rows(f"{out}/reports/unlanded_files")}
+    assert [reasons[n] for n in range(4)] == ["no_content", "no_record", "no_record", "bad_quotes"]
+
+    assert_landed_as_scanned(spark, with_exports(tmp_path, []), out)
+
+
+def test_a_missing_source_and_sheets_of_another_origin_are_refused(spark, sample_tables, odd_tables):
+    with pytest.raises(MissingInputError, match="csv_exports"):
+        land_csv_exports(spark, odd_tables)
+    with pytest.raises(ConfigurationError, match="will not be replaced"):
+        land_csv_exports(spark, sample_tables, odd_tables)
