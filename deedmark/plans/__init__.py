@@ -14,5 +14,8 @@ from importlib import resources
 
 def sql_statement(job: Callable) -> str | None:
     """The SQL that states the job's result, if there is any."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    package = inspect.getmodule(job).__package__
+    if not package:
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
