@@ -7,6 +7,8 @@ Every similar pair ends up in one class, yet the pairs of a group of copies are
    guarantee a hit, and points at one other holder of each. These leads connect all similar sets.
 3. Each set's strongest lead is verified, which joins most groups of copies in linear time.
 4. Where leads still run between classes, those classes are compared exactly, in bounded tiles.
+
+On request the same tiles count the links inside each class, again without listing them.
 """
 
 from fractions import Fraction
@@ -15,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -137,13 +139,33 @@ def _shared_counts(left: Ragged, right: Ragged) -> np.ndarray:
     return counts
 
 
-def _tile_links(tile: pa.Table, scheme: PartEnum) -> pa.Table:
-    """Each class in a tile with the smallest one that the tile's similar pairs connect it to."""
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks)
+
+
+def _tiles(members: DataFrame, block: Column, n_facing: Column, *carried: str) -> GroupedData:
+    """The sets of each `cluster` by tile, in which their `block` meets one of the first `n_facing` blocks."""
+    return (
+        members.withColumn("block", block)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
+        .withColumns({"left": F.least("block", "facing"), "right": F.greatest("block", "facing")})
+        .select("cluster", "left", "right", "block", *carried, "shingles")
+        .groupBy("cluster", "left", "right")
+    )
+
+
+def _compared(tile: pa.Table, scheme: PartEnum) -> tuple[list[pa.Table], np.ndarray]:
+    """The two sides of a tile, and whether each set of the first is similar to each of the second."""
     sides = [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left", "right")]
     left, right = (unpacked(side["shingles"].combine_chunks(), np.uint64) for side in sides)
-    similar = np.nonzero(scheme.is_similar(_shared_counts(left, right), left.sizes[:, None], right.sizes))
+    return sides, scheme.is_similar(_shared_counts(left, right), left.sizes[:, None], right.sizes)
+
+
+def _tile_links(tile: pa.Table, scheme: PartEnum) -> pa.Table:
+    """Each class in a tile with the smallest one that the tile's similar pairs connect it to."""
+    sides, similar = _compared(tile, scheme)
     classes = np.unique(tile["class"].to_numpy())
-    ends = [np.searchsorted(classes, side["class"].to_numpy())[sets] for side, sets in zip(sides, similar)]
+    ends = [np.searchsorted(classes, side["class"].to_numpy())[sets] for side, sets in zip(sides, np.nonzero(similar))]
     root = np.arange(len(classes))
     while (root[ends[0]] != root[ends[1]]).any():
         for near, far in (ends, ends[::-1]):
@@ -167,23 +189,13 @@ def _links_within_clusters(members: DataFrame, sets: DataFrame, scheme: PartEnum
     )
     in_core, core_blocks, outer_blocks = F.col("class") == F.col("core"), F.col("core_blocks"), F.col("outer_blocks")
 
-    def one_of(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("set_id"), blocks)
-
     def links(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, scheme)
 
+    placed = members.join(stored(shapes, folder), "cluster").join(sets.select("set_id", "shingles"), "set_id")
+    block = F.when(in_core, outer_blocks + _one_of(core_blocks)).otherwise(_one_of(outer_blocks))
     n_facing = outer_blocks + F.when(in_core, 0).otherwise(core_blocks)
-    return (
-        members.join(stored(shapes, folder), "cluster")
-        .join(sets.select("set_id", "shingles"), "set_id")
-        .withColumn("block", F.when(in_core, outer_blocks + one_of(core_blocks)).otherwise(one_of(outer_blocks)))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
-        .withColumns({"left": F.least("block", "facing"), "right": F.greatest("block", "facing")})
-        .select("cluster", "left", "right", "block", "class", "shingles")
-        .groupBy("cluster", "left", "right")
-        .applyInArrow(links, "class bigint, other bigint")
-    )
+    return _tiles(placed, block, n_facing, "class").applyInArrow(links, "class bigint, other bigint")
 
 
 def _classes(sets: DataFrame, scheme: PartEnum, folder: str) -> DataFrame:
@@ -201,12 +213,38 @@ def _classes(sets: DataFrame, scheme: PartEnum, folder: str) -> DataFrame:
     return stored(merged.select("digest", "first_id", "class"), folder)
 
 
+def _tile_partners(tile: pa.Table, scheme: PartEnum) -> pa.Table:
+    """For each set in a tile, how many rows the tile's other similar sets stand for."""
+    sides, similar = _compared(tile, scheme)
+    left, right = (side["copies"].to_numpy() for side in sides)
+    faces_itself = tile["left"][0] == tile["right"][0]
+    counts = [similar @ right - left] if faces_itself else [similar @ right, left @ similar]
+    return pa.concat_tables(pa.table({"digest": side["digest"], "n_links": n}) for side, n in zip(sides, counts))
+
+
+def _link_counts(classes: DataFrame, sets: DataFrame, scheme: PartEnum, folder: str) -> DataFrame:
+    """Each set's `digest` and the `n_links` of each of its rows. Equal sets are counted, not compared."""
+
+    def partners(tile: pa.Table) -> pa.Table:
+        return _tile_partners(tile, scheme)
+
+    members = sets.join(classes.select("digest", F.col("class").alias("cluster")), "digest")
+    n_blocks = F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / TILE_WEIGHT)
+    shapes = members.groupBy("cluster").agg(F.count("*").alias("n_sets"), n_blocks.alias("blocks"))
+    placed = members.join(stored(shapes.where(F.col("n_sets") > 1), folder), "cluster")
+    tiles = _tiles(placed, _one_of(F.col("blocks")), F.col("blocks"), "digest", "copies")
+    to_similar = tiles.applyInArrow(partners, "digest binary, n_links bigint")
+    to_equal = sets.select("digest", F.col("copies") - 1)
+    return stored(to_similar.union(to_equal).groupBy("digest").agg(F.sum("n_links").alias("n_links")), folder)
+
+
 def jaccard_classes(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Every row's `doc_id`, `n_shingles` and `component_id`, the smallest id that its links reach.
 
@@ -217,6 +255,9 @@ def jaccard_classes(
     A text without words, or a null one, links with nothing. A row without an id links with nothing
     and has no component. Rows that share an id are each judged by their own text. Other columns are
     left behind.
+
+    `count_links` adds `n_links`, the exact number of other rows that a row links with. Memory stays
+    bounded, but time and shuffle then grow with the square of the distinct texts in a class.
     """
     if shingle_words < 1 or not 0.001 <= threshold <= 1:
         raise ConfigurationError("Shingles need at least one word, and the threshold must lie between 0.001 and 1.")
@@ -232,15 +273,18 @@ def jaccard_classes(
         distinct = (
             screened.dropna(subset="digest")
             .groupBy("digest", "n_shingles")
-            .agg(F.min("doc_id").alias("first_id"), F.first("shingles").alias("shingles"))
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
         )
         sets = stored(distinct.withColumn("set_id", F.monotonically_increasing_id()), folder)
         classes = _classes(sets, scheme, folder)
         names = stored(classes.groupBy("class").agg(F.min("first_id").alias("component_id")), folder)
-        named = stored(classes.join(names, "class").select("digest", "component_id"), folder)
-        alone = screened.where(F.isnull("digest")).withColumn("component_id", F.col("doc_id"))
-        columns = ["doc_id", "n_shingles", "component_id"]
-        return stored(screened.join(named, "digest").select(*columns).union(alone.select(*columns)))
+        named = classes.join(names, "class").select("digest", "component_id")
+        if count_links:
+            named = named.join(_link_counts(classes, sets, scheme, folder), "digest")
+        classed = screened.join(stored(named, folder), "digest")
+        alone = screened.where(F.isnull("digest")).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+        columns = ["doc_id", "n_shingles", *named.drop("digest").columns]
+        return stored(classed.select(*columns).union(alone.select(*columns)))
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:

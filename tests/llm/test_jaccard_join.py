@@ -30,7 +30,8 @@ def brute_force(texts, length, threshold):
     sets = dict(enumerate(map(shingles, texts)))
     pairs = combinations((n for n in sets if sets[n]), 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
-    return [(n, len(sets[n]), root) for n, root in smallest_reachable(sets, links).items()]
+    n_links = Counter(end for link in links for end in link)
+    return [(n, len(sets[n]), root, n_links[n]) for n, root in smallest_reachable(sets, links).items()]
 
 
 def copies_of_all_kinds(rng):
@@ -68,7 +69,7 @@ def test_similar_sets_lack_only_dispensable_signatures_of_each_other(threshold):
 def test_equals_brute_force(spark, monkeypatch, length, threshold, tile_weight):
     monkeypatch.setattr(jaccard_join, "TILE_WEIGHT", tile_weight)
     texts = copies_of_all_kinds(random.Random(length))
-    classes = jaccard_classes(as_documents(spark, list(enumerate(texts))), length, float(threshold))
+    classes = jaccard_classes(as_documents(spark, list(enumerate(texts))), length, float(threshold), count_links=True)
     assert sorted(map(tuple, classes.collect())) == brute_force(texts, length, Fraction(threshold))
 
 
@@ -81,6 +82,14 @@ def test_ties_link_and_odd_ids_have_their_stated_results(spark):
     assert {row.doc_id for row in keep_one_per_class(documents, classes).collect()} == {1, 3, None, 4}
 
 
+def test_links_count_repeated_rows_but_not_the_far_end_of_a_chain(spark):
+    rows = [(1, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (3, "b c d e"), (None, "a b c d"), (4, ""), (5, "")]
+    classes = jaccard_classes(as_documents(spark, rows), shingle_words=1, threshold=0.8, count_links=True)
+    found = classes.select("doc_id", "component_id", "n_links").collect()
+    expected = [(1, 1, 2), (2, 1, 3), (2, 1, 3), (3, 1, 2), (None, None, 0), (4, 4, 0), (5, 5, 0)]
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
 def test_components_of_a_long_path_a_hub_and_a_sparse_graph(spark, out):
     rng = random.Random(6)
     path = rng.sample(range(200), 200)
@@ -91,5 +100,6 @@ def test_components_of_a_long_path_a_hub_and_a_sparse_graph(spark, out):
     assert sorted(map(tuple, found)) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
-def test_empty_table(spark):
-    assert jaccard_classes(as_documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_empty_table(spark, count_links):
+    assert jaccard_classes(as_documents(spark, []), count_links=count_links).collect() == []
