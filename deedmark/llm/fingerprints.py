@@ -3,6 +3,9 @@
 Every run of `gram_words` words is hashed, and of every `window` consecutive hashes the smallest is
 kept with its position, the rightmost if several are equal. Two texts that share
 `gram_words + window - 1` consecutive words therefore share a mark, and its positions say where.
+Windows also slide in and out over the ends of a text (Roberts, Hayes, Hunt, Mount and Yorke, 2004).
+Otherwise a short text would have one mark, and be either all or nothing like any other.
+
 Everything here is an array expression of Spark SQL on one row, so nothing is shuffled.
 """
 
@@ -13,7 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError
-from deedmark.llm.columns import indices, let, words
+from deedmark.llm.columns import indices, let, or_empty
+
+# Thai, Lao, kana and Han, which are written without spaces. Each of their characters counts as a word.
+UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+WORD_OR_CHARACTER = rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"
 
 
 def _rotated(value: Column, bits: int) -> Column:
@@ -78,12 +85,13 @@ class Winnowing:
     def marks(self, text: Column | str) -> Column:
         """The marks of the whole text in order: the `position` of a gram's first word, from 0, and its `hash`.
 
-        Case and white space do not matter. A text that is shorter than a gram or a window gets one
-        mark, and one that is null or has no words gets none.
+        Case and white space do not matter. The first and the last gram are always marks. A text that
+        is shorter than a gram gets one mark, and one that is null or has no words gets none.
         """
 
         def select(hashes: Column) -> Column:
-            positions = _padded(indices(F.size(hashes)), self.window, F.size(hashes) - 1)
+            before, after = (F.array_repeat(end, self.window - 1) for end in (F.lit(0), F.size(hashes) - 1))
+            positions = F.concat(before, indices(F.size(hashes)), after)
             chosen = F.array_distinct(_window_minima(hashes, positions, self.window))
             return F.transform(chosen, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
 
@@ -92,7 +100,8 @@ class Winnowing:
             grams = let(padded, lambda hashes: _rolled(hashes, self.gram_words))
             return F.when(F.size(word_hashes) > 0, let(grams, select)).otherwise(F.array())
 
-        return let(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word)), winnow)
+        words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD_OR_CHARACTER), 0)
+        return let(F.transform(words, lambda word: F.xxhash64(word)), winnow)
 
 
 def with_fingerprints(

@@ -1,10 +1,11 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from deedmark.llm.fingerprints import Winnowing, as_text, matches, resemblance, with_fingerprints
+from deedmark.llm.fingerprints import UNSPACED, Winnowing, as_text, matches, resemblance, with_fingerprints
 from tests.llm.corpora import ODD_TEXTS, as_documents, prose, uses_python, words_of
 
 SPARK_HASH_SEED = 42
@@ -14,7 +15,8 @@ def brute_force(text, gram_words, window):
     def rotated(value, bits):
         return (value << bits | value >> (64 - bits)) % 2**64
 
-    words = [xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words_of((text or "").lower())]
+    spaced = re.sub(f"[{UNSPACED}]", r" \g<0> ", (text or "").lower())
+    words = [xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words_of(spaced)]
     if not words:
         return []
     words += [0] * (gram_words - len(words))
@@ -24,7 +26,7 @@ def brute_force(text, gram_words, window):
         rolling = rotated(rolling, 1) ^ word ^ leaving
         hashes.append(rolling - 2**64 * (rolling >= 2**63))
     grams = list(enumerate(hashes[gram_words - 1 :]))
-    windows = (grams[at : at + window] for at in range(max(len(grams) - window + 1, 1)))
+    windows = (grams[max(at, 0) : at + window] for at in range(1 - window, len(grams)))
     return sorted({min(reversed(grams_seen), key=lambda gram: gram[1]) for grams_seen in windows})
 
 
@@ -57,5 +59,15 @@ def test_resemblance_follows_the_shared_part(spark):
     assert same == (True, True, False, False, False)
 
 
+def test_short_and_unspaced_texts_that_share_half_are_partly_alike(spark):
+    rng = random.Random(12)
+    thirds = [[prose(rng, n_words) for _ in range(3)] for n_words in range(4, 12) for _ in range(10)]
+    thirds.append(["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(2_000)) for _ in range(3)])
+    pairs = spark.createDataFrame([(f"{a}漢{b}", f"{a}字{c}") for a, b, c in thirds])
+    *short, unspaced = (row[0] for row in pairs.select(resemblance(*map(Winnowing().marks, pairs.columns))).collect())
+    assert all(0 < score < 1 for score in short)
+    assert unspaced == pytest.approx(1 / 3, abs=0.03)
+
+
 def test_empty_table(spark):
     assert with_fingerprints(as_documents(spark, [])).collect() == []
