@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# For each changed setting of a session: its own value, and then those of the open `with_setting` blocks.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to `spark-submit`."""
@@ -29,16 +34,28 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 
 @contextmanager
 def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the `with` block only."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a setting of the session for the `with` block only.
+
+    Blocks of several threads may overlap. The latest open one decides, and the last to end restores.
+    """
+    block = object()
+    with _overrides_lock:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        values = _overrides.setdefault((spark, name), {spark: before})
+        values[block] = value
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _overrides_lock:
+            del values[block]
+            *earlier, latest = values.values()
+            if not earlier:
+                del _overrides[spark, name]
+            if latest is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, latest)
 
 
 @contextmanager
