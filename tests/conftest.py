@@ -59,6 +59,11 @@ def early_start(request):
         request.getfixturevalue("full_size_evaluation")
 
 
+def pytest_collection_modifyitems(items):
+    """The tests that wait for that fit come last, so that no other test waits behind them."""
+    items.sort(key=lambda item: "full_size_evaluation" in item.fixturenames)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""
