@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError
-from deedmark.llm.columns import indices, let, or_empty
+from deedmark.llm.columns import indices, let, words
 
-# Thai, Lao, kana and Han, which are written without spaces. Each of their characters counts as a word.
-UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
-WORD_OR_CHARACTER = rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"
+# From kana to Han, which are written without spaces. Each of these characters counts as a word.
+UNSPACED = f"[{chr(0x3040)}-{chr(0x9FFF)}]"
 
 
 def _rotated(value: Column, bits: int) -> Column:
@@ -100,8 +99,8 @@ class Winnowing:
             grams = let(padded, lambda hashes: _rolled(hashes, self.gram_words))
             return F.when(F.size(word_hashes) > 0, let(grams, select)).otherwise(F.array())
 
-        words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD_OR_CHARACTER), 0)
-        return let(F.transform(words, lambda word: F.xxhash64(word)), winnow)
+        spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
+        return let(F.transform(words(spaced), lambda word: F.xxhash64(word)), winnow)
 
 
 def with_fingerprints(

@@ -15,7 +15,7 @@ def brute_force(text, gram_words, window):
     def rotated(value, bits):
         return (value << bits | value >> (64 - bits)) % 2**64
 
-    spaced = re.sub(f"[{UNSPACED}]", r" \g<0> ", (text or "").lower())
+    spaced = re.sub(UNSPACED, r" \g<0> ", (text or "").lower())
     words = [xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words_of(spaced)]
     if not words:
         return []
