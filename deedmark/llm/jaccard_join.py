@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest
 
 from deedmark.errors import ConfigurationError
 from deedmark.llm.arrays import Ragged, shingle_hashes, unpacked, word_hashes
+from deedmark.llm.columns import spare_name
 from deedmark.llm.components import connected_components, relabelled
 from deedmark.llm.partenum import PartEnum
 from deedmark.llm.workers import array_function, map_texts
@@ -287,7 +288,24 @@ def jaccard_classes(
         return stored(classed.select(*columns).union(alone.select(*columns)))
 
 
-def keep_one_per_class(documents: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that have the smallest id of their class, or no id. Rows that share an id stay or go together."""
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_id"))
-    return documents.join(copies.hint("shuffle_hash"), documents[id_col] == copies["copy_id"], "left_anti")
+def keep_one_per_class(
+    documents: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents that have the smallest id of their class, or no id.
+
+    Rows that share an id stay or go together. Of those that also share their text one stays, the
+    first in the order of their JSON forms. Only the rows of such ids are grouped by text.
+    """
+    is_copy = F.max(F.col("doc_id") != F.col("component_id")).alias("is_copy")
+    ids = classes.groupBy("doc_id").agg(is_copy, F.count("*").alias("n_rows"))
+    surplus, listed_id = stored(ids.where(F.col("is_copy") | (F.col("n_rows") > 1))), spare_name()
+    listed, repeated = (rows.select("doc_id").toDF(listed_id) for rows in (surplus, surplus.where(~F.col("is_copy"))))
+    same_id = F.col(id_col) == F.col(listed_id)
+    once_each = (
+        documents.join(repeated, same_id, "left_semi")
+        .select(F.struct(id_col, text_col).alias("key"), F.struct("*").alias("row"))
+        .groupBy("key")
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        .select("row.*")
+    )
+    return documents.join(listed.hint("shuffle_hash"), same_id, "left_anti").union(once_each)

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from deedmark.llm.corpus import LAYOUTS, read_corpus_table
 from deedmark.sources.schemas import as_ddl
 from deedmark.sources.tables import stored, table_path
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import CLASHING, edited, prose
 
 
 def write_corpus(spark, folder, texts, labels):
@@ -37,6 +39,23 @@ def test_each_stage_removes_what_it_is_for_and_leaves_clean_documents_alone(spar
     assert {piece.doc_id for piece in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == set(expected)
 
 
+def test_odd_rows_and_clashing_columns_pass_every_stage_and_a_repeated_row_stays_once(spark, out):
+    rng = random.Random(15)
+    twice, very_long = prose(rng, 100), prose(rng, 30_000)
+    texts = [(1, twice), (1, twice), (None, twice), (2, very_long), (3, None), (4, ""), (5, " \n")]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts]
+    names = (*CLASHING, "score", "n_dropped", "n_removed", "component_id", "ids", "length")
+    extra, folder = dict.fromkeys(names, F.lit("extra")), write_corpus(spark, out, [], [])
+
+    docs = spark.createDataFrame(rows, as_ddl(LAYOUTS["documents"]))
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, [rows, rows, rows[1:], rows[1:]]):
+        docs = stored(stage(spark, docs.withColumns(extra), folder))
+        assert Counter(map(tuple, docs.collect())) == Counter(expected)
+    pieces = corpus_pipeline.pack(spark, docs.withColumns(extra), folder).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row[0] for row in rows[1:])
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", None]])
 def test_a_corpus_without_words_or_labels_runs_through(spark, out, texts):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, out, texts, []))

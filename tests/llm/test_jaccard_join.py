@@ -82,6 +82,16 @@ def test_ties_link_and_odd_ids_have_their_stated_results(spark):
     assert {row.doc_id for row in keep_one_per_class(documents, classes).collect()} == {1, 3, None, 4}
 
 
+def test_a_repeated_row_is_kept_once(spark):
+    rows = [(1, "a b", "y"), (1, "a b", "x"), (1, "c", "z"), (2, "a b", "w"), (3, None, "v"), (3, None, "v")]
+    rows += [(None, "a b", "u")] * 2
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
+    links = [(1, 1), (1, 1), (1, 1), (2, 1), (3, 3), (3, 3), (None, None), (None, None)]
+    classes = spark.createDataFrame(links, "doc_id bigint, component_id bigint")
+    expected = [(1, "a b", "x"), (1, "c", "z"), (3, None, "v"), *rows[-2:]]
+    assert Counter(map(tuple, keep_one_per_class(documents, classes).collect())) == Counter(expected)
+
+
 def test_links_count_repeated_rows_but_not_the_far_end_of_a_chain(spark):
     rows = [(1, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (3, "b c d e"), (None, "a b c d"), (4, ""), (5, "")]
     classes = jaccard_classes(as_documents(spark, rows), shingle_words=1, threshold=0.8, count_links=True)
