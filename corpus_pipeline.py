@@ -1,6 +1,9 @@
 """From raw documents to packed training tokens: filter by quality, remove what repeats, and pack.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All
+stages read texts whole, leave extra columns behind whatever their names, and turn an empty table into
+an empty one. Nulls in `lang`, `source` and `n_chars` decide nothing. A row without an id is scored and
+packed like any other, and passes the three stages that remove repeats unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,29 +35,44 @@ def _after_cuts(edited: DataFrame, n_cuts: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the folder's labels and keep the documents that score well enough; all, without labels."""
+    """Learn quality from the folder's labels and keep the documents that score well enough; all, without labels.
+
+    A score on the limit stays. Repeated rows stay or go together, and a null text scores as an empty one.
+    """
     model = train_quality_model(docs, read_training_labels(spark, sf_dir))
     return score_quality(docs, model).where(F.col("score") >= MIN_QUALITY_SCORE).select(*DOCUMENT_COLUMNS)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each boilerplate line in one document only. Null and empty texts pass unchanged."""
+    """Leave each boilerplate line only in the document with the largest id.
+
+    Null and empty texts pass unchanged. Repeated rows count as one document and are all cut alike.
+    """
     return _after_cuts(apply_keep_bitmaps(docs, keep_bitmaps(docs)), "n_dropped")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of exact and near copies. Texts without words are no copies."""
+    """Keep the smallest id of each class of exact and near copies; a similarity of exactly 0.8 counts.
+
+    Texts without words are no copies. A repeated row stays once, or the next stage would cut it all.
+    """
     classes = jaccard_classes(docs, shingle_words=5, threshold=0.8)
     return keep_one_per_class(docs, classes).select(*DOCUMENT_COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 35 words or more that still occurs twice. Null and empty texts pass unchanged."""
+    """Cut every passage of 35 words or more that still occurs twice.
+
+    Null and empty texts pass unchanged. A repeated row repeats its passages.
+    """
     return _after_cuts(remove_spans(docs, repeated_spans(docs)), "n_removed")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a sequence of 2,048 tokens."""
+    """Tokenise the documents and give each piece, with its ids, a place in a sequence of 2,048 tokens.
+
+    A null or empty text is its end marker alone. A repeated row is packed each time.
+    """
     return pack_documents(docs, BytePairCodec.load())
 
 
