@@ -6,11 +6,15 @@ Every similar pair ends up in one class, yet the pairs of a group of copies are
 2. Of the rest, equal sets are merged. Each set follows up only as many of its rarest signatures as
    guarantee a hit, and points at one other holder of each. These leads connect all similar sets.
 3. Each set's strongest lead is verified, which joins most groups of copies in linear time.
-4. Where leads still run between classes, those classes are compared exactly, in bounded tiles.
+4. Strongest leads, verified or not, make families. The sets that lead into one family are a cluster.
+5. A large cluster's sets are cut down to their differences from a typical set. Those that differ
+   little are certain to be similar to the one that differs least, and are linked to it in linear time.
+6. The classes that a cluster still has are compared exactly, in bounded tiles.
 
 On request the same tiles count the links inside each class, again without listing them.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from deedmark.errors import ConfigurationError
-from deedmark.llm.arrays import Ragged, shingle_hashes, unpacked, word_hashes
+from deedmark.llm.arrays import Ragged, offsets_of, ranges, shingle_hashes, unpacked, word_hashes
 from deedmark.llm.columns import spare_name
 from deedmark.llm.components import connected_components, relabelled
 from deedmark.llm.partenum import PartEnum
@@ -32,8 +36,11 @@ from deedmark.sources.tables import stored
 
 # A side of a tile holds sets of about this weight, and each set weighs its shingles and a fixed part.
 TILE_WEIGHT = 500_000
-SET_WEIGHT = 500
-SHINGLES_PER_PRODUCT = 2_048
+SET_WEIGHT = 30
+# A tile is compared a strip at a time, so that its pairs are never all in memory.
+SETS_PER_STRIP = 256
+# From this share of both sides on, a shingle is cheaper as a matrix column than as a list of pairs.
+FREQUENT_SHARE = 1 / 32
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -120,24 +127,33 @@ def _verified(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     return both.where(is_similar("shingles", "other_shingles")).select("set_id", "other")
 
 
-def _shared_counts(left: Ragged, right: Ragged) -> np.ndarray:
-    """How many elements each left set shares with each right one, as products of incidence matrices."""
-    common = np.intersect1d(left.values, right.values)
-    counts = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
+def _shared_counts(left: Ragged, right: Ragged) -> Iterator[tuple[slice, np.ndarray]]:
+    """Strips of the left sets, with how many elements each shares with each right one.
 
-    def entries(sets: Ragged) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-        is_common = np.isin(sets.values, common)
-        columns = np.searchsorted(common, sets.values[is_common])
-        return len(sets.sizes), sets.owners[is_common], *np.divmod(columns, SHINGLES_PER_PRODUCT)
-
-    sides = entries(left), entries(right)
-    for product in range(-(-len(common) // SHINGLES_PER_PRODUCT)):
-        matrices = []
-        for n_sets, owners, products, columns in sides:
-            matrices.append(np.zeros((n_sets, min(len(common), SHINGLES_PER_PRODUCT)), np.float32))
-            matrices[-1][owners[products == product], columns[products == product]] = 1
-        counts += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return counts
+    Frequent elements are counted by a product of incidence matrices, and rare ones pair by pair.
+    """
+    n_left, n_right = len(left.sizes), len(right.sizes)
+    elements, codes = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)
+    left_codes, right_codes = np.split(codes, [len(left.values)])
+    in_left, in_right = (np.bincount(side, minlength=len(elements)) for side in (left_codes, right_codes))
+    frequent = (in_left > FREQUENT_SHARE * n_left) & (in_right > FREQUENT_SHARE * n_right)
+    columns = offsets_of(frequent)
+
+    def incidence(n_sets: int, owners: np.ndarray, held: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((n_sets, columns[-1]), np.float32 if columns[-1] < 2**24 else np.float64)
+        matrix[owners[frequent[held]], columns[held[frequent[held]]]] = 1
+        return matrix
+
+    left_owners, right_matrix = left.owners, incidence(n_right, right.owners, right_codes).T
+    holders, first_holder, n_listed = right.owners[np.argsort(right_codes)], offsets_of(in_right), in_right * ~frequent
+    for start in range(0, n_left, SETS_PER_STRIP):
+        stop = min(start + SETS_PER_STRIP, n_left)
+        entries = slice(left.offsets[start], left.offsets[stop])
+        owners, held = left_owners[entries] - start, left_codes[entries]
+        counts = (incidence(stop - start, owners, held) @ right_matrix).astype(np.int64).ravel()
+        partners = holders[ranges(first_holder[held], n_listed[held])]
+        np.add.at(counts, np.repeat(owners * n_right, n_listed[held]) + partners, 1)
+        yield slice(start, stop), counts.reshape(stop - start, n_right)
 
 
 def _one_of(blocks: Column) -> Column:
@@ -150,39 +166,96 @@ def _tiles(members: DataFrame, block: Column, n_facing: Column, *carried: str) -
         members.withColumn("block", block)
         .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
         .withColumns({"left": F.least("block", "facing"), "right": F.greatest("block", "facing")})
-        .select("cluster", "left", "right", "block", *carried, "shingles")
+        .select("cluster", "left", "right", "block", *carried, "n_shingles", "shingles")
         .groupBy("cluster", "left", "right")
     )
 
 
-def _compared(tile: pa.Table, scheme: PartEnum) -> tuple[list[pa.Table], np.ndarray]:
-    """The two sides of a tile, and whether each set of the first is similar to each of the second."""
-    sides = [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left", "right")]
-    left, right = (unpacked(side["shingles"].combine_chunks(), np.uint64) for side in sides)
-    return sides, scheme.is_similar(_shared_counts(left, right), left.sizes[:, None], right.sizes)
+def _sides(tile: pa.Table) -> list[pa.Table]:
+    return [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left", "right")]
+
+
+def _compared(sides: list[pa.Table], scheme: PartEnum) -> Iterator[tuple[slice, np.ndarray]]:
+    """Strips of a tile's first side, with whether each of their sets is similar to each of the second.
+
+    `shingles` may hold the sets' differences from any one set, as these are just as far apart.
+    """
+    held = [unpacked(side["shingles"].combine_chunks(), np.uint64) for side in sides]
+    left, right = (scheme.excess(sets.sizes, side["n_shingles"].to_numpy()) for sets, side in zip(held, sides))
+    for strip, shared in _shared_counts(*held):
+        yield strip, left[strip, None] + right <= shared * scheme.excess(2, 0)
 
 
 def _tile_links(tile: pa.Table, scheme: PartEnum) -> pa.Table:
     """Each class in a tile with the smallest one that the tile's similar pairs connect it to."""
-    sides, similar = _compared(tile, scheme)
-    classes = np.unique(tile["class"].to_numpy())
-    ends = [np.searchsorted(classes, side["class"].to_numpy())[sets] for side, sets in zip(sides, np.nonzero(similar))]
+    sides, classes = _sides(tile), np.unique(tile["class"].to_numpy())
+    left, right = (np.searchsorted(classes, side["class"].to_numpy()) for side in sides)
     root = np.arange(len(classes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        for near, far in (ends, ends[::-1]):
-            np.minimum.at(root, near, root[far])
-        root = root[root]
+    for strip, similar in _compared(sides, scheme):
+        rows, columns = np.divmod(np.flatnonzero(similar & (root[left[strip], None] != root[right])), len(right))
+        one, two = left[strip][rows], right[columns]
+        while (apart := root[one] != root[two]).any():
+            one, two = root[one[apart]], root[two[apart]]
+            np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+            while (root != root[root]).any():
+                root = root[root]
     linked = classes[root] != classes
     return pa.table({"class": classes[linked], "other": classes[root][linked]})
 
 
+def _differences(members: DataFrame, sets: DataFrame, scheme: PartEnum, folder: str) -> DataFrame:
+    """The members of each `cluster` of several classes, with the `shingles` that part them from its typical set.
+
+    That set holds what most members of one block have, and is empty if the cluster is a single block.
+    Any other would give the same links, only more slowly. `excess` is that of the differences.
+    """
+
+    def majority(block: pa.Table) -> pa.Table:
+        shingles, holders = np.unique_counts(unpacked(block["shingles"].combine_chunks(), np.uint64).values)
+        return pa.table({"cluster": block["cluster"][:1], "typical": [shingles[2 * holders > len(block)].tobytes()]})
+
+    def subtract(rows: pa.RecordBatch) -> dict[str, pa.Array | list[bytes]]:
+        differences = [
+            np.setxor1d(np.frombuffer(own, np.uint64), np.frombuffer(typical, np.uint64), assume_unique=True).tobytes()
+            if typical
+            else own
+            for own, typical in zip(rows["shingles"].to_pylist(), rows["typical"].to_pylist())
+        ]
+        return {**dict(zip(rows.column_names, rows.columns)), "shingles": differences}
+
+    n_blocks = F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / TILE_WEIGHT)
+    shapes = members.groupBy("cluster").agg(n_blocks.alias("blocks"), (F.min("class") < F.max("class")).alias("mixed"))
+    mixed, contents = members.join(stored(shapes.where("mixed"), folder), "cluster"), sets.select("set_id", "shingles")
+    first_blocks = mixed.where((F.col("blocks") > 1) & (_one_of(F.col("blocks")) == 0)).join(contents, "set_id")
+    typical = stored(first_blocks.groupBy("cluster").applyInArrow(majority, "cluster bigint, typical binary"), folder)
+    filled = mixed.join(contents, "set_id").join(typical, "cluster", "left")
+    schema = "cluster bigint, set_id bigint, class bigint, n_shingles bigint, shingles binary"
+    held = map_texts(filled, subtract, schema, text_col="shingles")
+    sized = held.withColumn("n_differences", (F.octet_length("shingles") / 8).cast("bigint"))
+    return stored(sized.withColumn("excess", scheme.excess(F.col("n_differences"), F.col("n_shingles"))), folder)
+
+
+def _links_to_centres(members: DataFrame, folder: str) -> DataFrame:
+    """Each `class` of a `cluster` with the `other` one of its most typical set, where sizes alone prove a link."""
+    centres = members.groupBy("cluster").agg(F.min(F.struct("excess", "class")).alias("centre"))
+    certain = (
+        members.join(stored(centres.where(F.col("centre.excess") <= 0), folder), "cluster")
+        .where(F.col("excess") + F.col("centre.excess") <= 0)
+        .select("cluster", "class", F.col("centre.class").alias("other"))
+    )
+    return stored(certain.distinct(), folder)
+
+
 def _links_within_clusters(members: DataFrame, sets: DataFrame, scheme: PartEnum, folder: str) -> DataFrame:
     """Links that connect all similar classes of each `cluster`.
 
     A cluster's sets are dealt into blocks and its tiles into tasks. The heaviest class has blocks of
     its own that are never compared with each other, so a large group of copies costs linear time.
     """
-    weights = members.groupBy("cluster", "class").agg(F.sum(F.col("n_shingles") + SET_WEIGHT).alias("weight"))
+    members = _differences(members, sets, scheme, folder)
+    certain = _links_to_centres(members, folder)
+    members = members.join(certain, ["cluster", "class"], "left").withColumn("class", F.coalesce("other", "class"))
+    weights = members.groupBy("cluster", "class").agg(F.sum(F.col("n_differences") + SET_WEIGHT).alias("weight"))
     shapes = weights.groupBy("cluster").agg(
         F.max(F.struct("weight", "class"))["class"].alias("core"),
         F.ceil(F.max("weight") / TILE_WEIGHT).alias("core_blocks"),
@@ -193,33 +266,43 @@ def _links_within_clusters(members: DataFrame, sets: DataFrame, scheme: PartEnum
     def links(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, scheme)
 
-    placed = members.join(stored(shapes, folder), "cluster").join(sets.select("set_id", "shingles"), "set_id")
+    # Spread by set, so that no one task has to copy a whole cluster to its tiles.
+    placed = members.join(stored(shapes.where(outer_blocks > 0), folder), "cluster").repartition("set_id")
     block = F.when(in_core, outer_blocks + _one_of(core_blocks)).otherwise(_one_of(outer_blocks))
     n_facing = outer_blocks + F.when(in_core, 0).otherwise(core_blocks)
-    return _tiles(placed, block, n_facing, "class").applyInArrow(links, "class bigint, other bigint")
+    found = _tiles(placed, block, n_facing, "class").applyInArrow(links, "class bigint, other bigint")
+    return found.union(certain.drop("cluster"))
 
 
 def _classes(sets: DataFrame, scheme: PartEnum, folder: str) -> DataFrame:
-    """Each set's `digest`, `first_id` and `class`."""
+    """Each set's `digest`, `first_id` and `class`.
+
+    Two similar sets lead to the same holder, or one is that holder, so both are in the cluster of its
+    family. A stray lead thus puts one set into a second cluster, and does not merge the two.
+    """
     leads = _leads(sets, scheme, folder)
     strongest = leads.groupBy("set_id").agg(F.min(F.struct(-F.col("strength"), "other"))["other"].alias("other"))
     joined = connected_components(_verified(strongest, sets, scheme), folder)
     classed = stored(relabelled(sets.drop("shingles").withColumn("class", F.col("set_id")), "class", joined), folder)
 
-    between_classes = relabelled(relabelled(leads.select("set_id", "other"), "set_id", joined), "other", joined)
-    led = connected_components(between_classes, folder)
-    clusters = stored(led.union(led.select("root", "root").distinct()).toDF("class", "cluster"), folder)
-    links = _links_within_clusters(classed.join(clusters, "class"), sets, scheme, folder)
+    led = relabelled(leads.withColumn("cluster", F.col("other")), "cluster", connected_components(strongest, folder))
+    clusters = led.select("cluster", F.explode(F.array("set_id", "other")).alias("set_id")).distinct()
+    members = stored(clusters.join(classed.select("set_id", "class", "n_shingles"), "set_id"), folder)
+    links = _links_within_clusters(members, sets, scheme, folder)
     merged = relabelled(classed, "class", connected_components(links, folder))
     return stored(merged.select("digest", "first_id", "class"), folder)
 
 
 def _tile_partners(tile: pa.Table, scheme: PartEnum) -> pa.Table:
     """For each set in a tile, how many rows the tile's other similar sets stand for."""
-    sides, similar = _compared(tile, scheme)
+    sides = _sides(tile)
     left, right = (side["copies"].to_numpy() for side in sides)
+    of_left, of_right = np.zeros_like(left), np.zeros_like(right)
+    for strip, similar in _compared(sides, scheme):
+        of_left[strip] = similar @ right
+        of_right += left[strip] @ similar
     faces_itself = tile["left"][0] == tile["right"][0]
-    counts = [similar @ right - left] if faces_itself else [similar @ right, left @ similar]
+    counts = [of_left - left] if faces_itself else [of_left, of_right]
     return pa.concat_tables(pa.table({"digest": side["digest"], "n_links": n}) for side, n in zip(sides, counts))
 
 

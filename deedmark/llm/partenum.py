@@ -9,12 +9,14 @@ two parts of every group make a signature.
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
 from deedmark.llm.arrays import Ragged, mix, offsets_of, ranges
 
+Counts = TypeVar("Counts")
+
 PARTS = 3
 SUBSETS = np.array(list(combinations(range(PARTS), PARTS - 1)))
 MIN_BAND_WIDTH = Fraction(5, 4)
@@ -40,6 +42,14 @@ class PartEnum:
     def is_similar(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return shared * self.threshold.denominator >= (size + other_size - shared) * self.threshold.numerator
 
+    def excess(self, differences: Counts, size: Counts) -> Counts:
+        """By how much some differences exceed what a size allows, scaled to a whole number. Excesses add up.
+
+        Two sets are similar just if the elements that only one has are no excess for the sum of their sizes.
+        """
+        share, whole = self.threshold.as_integer_ratio()
+        return differences * (whole + share) - size * (whole - share)
+
     def _band_tops(self, sizes: np.ndarray) -> np.ndarray:
         """The largest size in the band of each size."""
         tops, width = [1], max(1 / self.threshold, MIN_BAND_WIDTH)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deedmark.llm import jaccard_join
 from deedmark.llm.arrays import Ragged, offsets_of
@@ -73,6 +74,31 @@ def test_equals_brute_force(spark, monkeypatch, length, threshold, tile_weight):
     assert sorted(map(tuple, classes.collect())) == brute_force(texts, length, Fraction(threshold))
 
 
+def test_large_groups_of_near_copies_are_not_copied_whole_to_every_tile(spark, monkeypatch):
+    rng, tiled_bytes, tiles = random.Random(8), [], jaccard_join._tiles
+    originals = [prose(rng, 300) for _ in range(2)]
+    texts = [edited(rng, original, rng.randrange(12)) for original in originals for _ in range(150)]
+
+    def watched_tiles(members, block, n_facing, *carried):
+        tiled_bytes.append(members.agg(F.sum(F.octet_length("shingles") * n_facing)).first()[0])
+        return tiles(members, block, n_facing, *carried)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", watched_tiles)
+    monkeypatch.setattr(jaccard_join, "TILE_WEIGHT", 10_000)
+    classes = sorted(map(tuple, jaccard_classes(as_documents(spark, list(enumerate(texts))), 3, 0.9).collect()))
+    assert classes == [row[:3] for row in brute_force(texts, 3, Fraction("0.9"))]
+    assert sum(tiled_bytes) < 8 * sum(n_shingles for _, n_shingles, _ in classes) / 2
+
+
+def test_shared_counts_cover_frequent_and_rare_elements_in_every_strip():
+    rng = random.Random(9)
+    sides = [[{*rng.sample(range(30), 8), *rng.sample(range(3_000), 20)} for _ in range(n)] for n in (600, 100)]
+    sides[0][256] = set()
+    packed = [Ragged(np.uint64([n for one in sets for n in one]), offsets_of([*map(len, sets)])) for sets in sides]
+    found = np.vstack([counts for _, counts in jaccard_join._shared_counts(*packed)])
+    assert found.tolist() == [[len(one & two) for two in sides[1]] for one in sides[0]]
+
+
 def test_ties_link_and_odd_ids_have_their_stated_results(spark):
     rows = [(1, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (2, "z"), (3, "a b c"), (None, "a b c d"), (4, None)]
     documents = as_documents(spark, rows)
