@@ -1,13 +1,8 @@
 """Running array code on the executors, a bounded slice of texts at a time."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-import deedmark
-from deedmark.sources.storage import scratch_folder, write_bytes
+from deedmark.sources.shipping import ship_package
 
 # Working arrays take some tens of times the size of the texts that they describe.
 SLICE_BYTES = 2**20
 
-_supplied_contexts: WeakSet = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, including those that join later."""
-    root = Path(deedmark.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark)}/{root.name}-{uuid.uuid4().hex}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of texts or lists, each holding one value and at most `SLICE_BYTES` more."""
