@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from deedmark.errors import DataCheckError
+from deedmark.ml import boosting
 from deedmark.ml.lineup import DEFAULT_LINEUP
 from deedmark.plans.datasets.time_splits import backtest_windows, temporal_split
 from deedmark.plans.modelling import candidates, evaluation, tuning
@@ -95,6 +96,19 @@ def test_a_tied_backtest_selects_nobody(spark, odd_tables, out):
     assert figures(out, "backtest_verdict") == {"winner": None, "tie": ["A", "B"]}
 
 
+def test_the_fits_of_a_backtest_share_their_passes(spark, odd_tables, monkeypatch):
+    at_once, grow = [], boosting.grow
+
+    def watched_grow(blocks, trees):
+        at_once.append(len(trees))
+        grow(blocks, trees)
+
+    monkeypatch.setattr(boosting, "grow", watched_grow)
+    lineup = replace(SHORT_LINEUP, finalists={"A": short(1, 2), "B": short(1, 1)})
+    tuning.finalists_backtest(spark, odd_tables, lineup=lineup)
+    assert at_once.count(5) == 2
+
+
 def test_training_error_falls_along_the_curve(spark, sample_tables, rows):
     curve = tuning.boosting_curve(spark, sample_tables, 4, SHORT_LINEUP).orderBy("trees").toPandas()
     assert list(curve.trees) == [4, 8, 12, 15]
