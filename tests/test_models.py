@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from deedmark.errors import ConfigurationError
@@ -108,14 +107,14 @@ def test_the_levels_of_a_training_row_do_not_depend_on_its_own_price(spark, pref
 
 
 def test_the_forest_has_all_its_trees_and_they_grow_deep(spark, sample_tables, monkeypatch):
-    depths, fit = [], RandomForestRegressor.fit
+    depths, fit = [], models.fit_part
 
-    def watched_fit(learner, rows):
-        forest = fit(learner, rows)
-        depths.extend(tree.depth for tree in forest.trees)
-        return forest
+    def watched_fit(*arguments):
+        part = fit(*arguments)
+        depths.extend(part.depths)
+        return part
 
-    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    monkeypatch.setattr(models, "fit_part", watched_fit)
     monkeypatch.setattr(models, "TREES_PER_PART", 2)
     lineup = replace(SHORT_LINEUP, forest=replace(DEFAULT_LINEUP.forest, trees=5))
     scored = train_random_forest(spark, sample_tables, lineup=lineup).toPandas()
