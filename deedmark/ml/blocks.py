@@ -92,7 +92,8 @@ def histograms(levels: Sequence[Level], blocks: Iterable[Block]) -> Iterator[lis
             first_cells, drawn = first_cells.take(level.splits.leaves_of(block.inputs)), level.draw(block)
             rows = np.flatnonzero(np.logical_and(first_cells >= 0, drawn))
             first_cells, weights = first_cells.take(rows), drawn.take(rows).astype(float)
-            values = block.values.take(rows) * weights
+            # A new array, because `add.at` is some thirty times slower on the data type of an unpickled one.
+            values = np.multiply(block.values.take(rows), weights, out=np.empty(len(rows)))
             for feature, bins in enumerate(block.inputs):
                 cells = first_cells + bins.take(rows)
                 np.add.at(counts[feature * n_bins :], cells, weights)
