@@ -4,52 +4,52 @@ Workers run this thousands of times in a fit, so it needs no library but NumPy.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 from deedmark.ml.latency import answer_promptly
+from deedmark.ml.routes import Route, Sieve, Splits
 
 # Distinct values in ascending order, and how many rows each stands for.
 Outline = tuple[np.ndarray, np.ndarray]
+# The numbers of a histogram's filled cells in ascending order, and what each holds.
+Cells = tuple[np.ndarray, np.ndarray]
 
 
 class Block(NamedTuple):
     """Some rows of the training set of one `fit`. `inputs` has one line per feature.
 
-    `place` tells the block from the others of its set, whichever task holds it.
+    `place` tells the block from the others of its set, whichever task holds it. `sample` has a bit
+    for each row, so that a tree's rows are drawn once and not at each of its levels.
     """
 
     place: tuple[int, int]
     inputs: np.ndarray
     values: np.ndarray
     fit: int = 0
+    sample: np.ndarray | None = None
 
 
-class Splits(NamedTuple):
-    """A tree by node. Bins up to `last_bin` go `left`, and others to the node after that. Leaves keep their rows."""
+class Level(NamedTuple):
+    """The leaves of a tree whose histograms are wanted, by the lowest and highest bin that each has of each feature.
 
-    feature: np.ndarray
-    last_bin: np.ndarray
-    left: np.ndarray
-    depth: int
+    `draw` says how often the tree's sample has each row.
+    """
 
-    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
-        rows = np.arange(bins.shape[1])
-        starts, nodes = self.feature * len(rows), np.zeros_like(rows)
-        for _ in range(self.depth):
-            nodes = self.left.take(nodes) + (bins.take(starts.take(nodes) + rows) > self.last_bin.take(nodes))
-        return nodes
+    fit: int
+    bounds: np.ndarray
+    draw: Callable[[Block], np.ndarray]
+    n_bins: int
 
 
-class Level(NamedTuple):
-    """The leaves of a tree whose histograms are wanted. `draw` says how often the tree's sample has each row."""
+class Step(NamedTuple):
+    """A finished tree, what it adds in each node, and the sample of the tree after it."""
 
-    fit: int
     splits: Splits
-    leaves: np.ndarray
+    added: np.ndarray
     draw: Callable[[Block], np.ndarray]
-    shape: tuple[int, int, int]
 
 
 def subsample(seed: Sequence[int], share: float, block: Block) -> np.ndarray:
@@ -58,6 +58,10 @@ def subsample(seed: Sequence[int], share: float, block: Block) -> np.ndarray:
     return chances <= max(share, chances.min())
 
 
+def kept_sample(block: Block) -> np.ndarray:
+    return np.unpackbits(block.sample, count=len(block.values))
+
+
 def bootstrap(seed: Sequence[int], block: Block) -> np.ndarray:
     return np.random.default_rng([*seed, *block.place]).poisson(1, len(block.values)).astype(np.uint8)
 
@@ -78,34 +82,50 @@ def binned(inputs: np.ndarray, limits: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([*map(np.searchsorted, limits, inputs)], np.min_scalar_type(max(map(len, limits))))
 
 
-def histograms(levels: Sequence[Level], blocks: Iterable[Block]) -> Iterator[list[tuple[np.ndarray, ...]]]:
-    """For each level, the filled cells of leaf, feature and bin, with their drawn rows and their sums of values."""
-    answer_promptly()
-    totals = [np.zeros((2, np.prod(level.shape))) for level in levels]
-    for block in blocks:
-        for level, (counts, sums) in zip(levels, totals):
-            if level.fit != block.fit:
-                continue
-            n_leaves, n_features, n_bins = level.shape
-            first_cells = np.full(len(level.splits.left), -1)
-            first_cells[level.leaves] = np.arange(n_leaves) * n_features * n_bins
-            first_cells, drawn = first_cells.take(level.splits.leaves_of(block.inputs)), level.draw(block)
-            rows = np.flatnonzero(np.logical_and(first_cells >= 0, drawn))
-            first_cells, weights = first_cells.take(rows), drawn.take(rows).astype(float)
+class Histogram:
+    """A level's drawn rows and their sums of values, in cells of leaf, feature and bin.
+
+    The two are the parts of a complex number, so that one addition serves both.
+    """
+
+    def __init__(self, level: Level) -> None:
+        n_leaves, n_features, _ = level.bounds.shape
+        self._level, self._sieve = level, Sieve(level.bounds, level.n_bins)
+        self._totals = np.zeros(n_leaves * n_features * level.n_bins, complex)
+
+    def add(self, block: Block) -> None:
+        drawn, n_bins = self._level.draw(block), self._level.n_bins
+        for rows, leaves in self._sieve.rows_of(block.inputs, drawn > 0):
             # A new array, because `add.at` is some thirty times slower on the data type of an unpickled one.
-            values = np.multiply(block.values.take(rows), weights, out=np.empty(len(rows)))
+            amounts, weights = np.empty(len(rows), complex), drawn.take(rows)
+            amounts.real, amounts.imag = weights, block.values.take(rows) * weights
+            first_cells = leaves * (len(block.inputs) * n_bins)
             for feature, bins in enumerate(block.inputs):
-                cells = first_cells + bins.take(rows)
-                np.add.at(counts[feature * n_bins :], cells, weights)
-                np.add.at(sums[feature * n_bins :], cells, values)
-    filled = [np.flatnonzero(counts > 0) for counts, _ in totals]
-    yield [(cells, counts.take(cells), sums.take(cells)) for cells, (counts, sums) in zip(filled, totals)]
+                np.add.at(self._totals[feature * n_bins :], first_cells + bins.take(rows), amounts)
+
+    def filled(self) -> Cells:
+        cells = np.flatnonzero(self._totals.real > 0)
+        return cells.astype(np.min_scalar_type(len(self._totals))), self._totals.take(cells)
+
+
+def histograms(levels: Sequence[Level], blocks: Iterable[Block]) -> Iterator[dict[int, Cells]]:
+    """By position, the filled cells of each level whose fit has some of the blocks."""
+    answer_promptly()
+    found = {}
+    for block in blocks:
+        for position, level in enumerate(levels):
+            if level.fit == block.fit:
+                if position not in found:
+                    found[position] = Histogram(level)
+                found[position].add(block)
+    yield {position: histogram.filled() for position, histogram in found.items()}
 
 
-def residuals(steps: Mapping[int, tuple[Splits, np.ndarray]], blocks: Iterable[Block]) -> Iterator[Block]:
-    """The blocks of the fits that have a next step, less what that step's tree adds in each leaf."""
+def residuals(steps: Mapping[int, Step], blocks: Iterable[Block]) -> Iterator[Block]:
+    """The blocks of the fits that have a next step, less what that step's tree adds, with their next sample."""
     answer_promptly()
+    route = cache(lambda fit: Route(steps[fit].splits, steps[fit].added))
     for block in blocks:
         if block.fit in steps:
-            splits, added = steps[block.fit]
-            yield block._replace(values=block.values - added.take(splits.leaves_of(block.inputs)))
+            values = block.values - route(block.fit).labels_of(block.inputs)
+            yield block._replace(values=values, sample=np.packbits(steps[block.fit].draw(block)))

@@ -5,7 +5,7 @@ counting some hundred thousand rows. So several fits advance in step and share t
 MLlib, whose model holds the result, the first tree is not shrunk and takes the place of a starting price.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmark.errors import ConfigurationError
-from deedmark.ml.blocks import residuals, subsample
+from deedmark.ml.blocks import Block, Step, kept_sample, residuals, subsample
 from deedmark.ml.ensemble import boosted_model, node_lists
 from deedmark.ml.trees import TrainingSet, Tree, deal, grow
 from deedmark.session import run_concurrently
@@ -67,12 +67,19 @@ class BoostingSettings:
         }
 
 
+def _row_sample(settings: BoostingSettings, number: int) -> Callable[[Block], np.ndarray]:
+    return partial(subsample, (0, settings.seed % 2**64, number), settings.row_share)
+
+
 def _next_tree(fit: int, rows: TrainingSet, settings: BoostingSettings, number: int) -> Tree:
-    row_seed, feature_seed = ((stream, settings.seed % 2**64, number) for stream in range(2))
-    draw = partial(subsample, row_seed, settings.row_share)
+    draw, feature_seed = kept_sample if number else _row_sample(settings, 0), (1, settings.seed % 2**64, number)
     return Tree(fit, rows.shape, draw, settings.depth, feature_share=settings.feature_share, seed=feature_seed)
 
 
+def _step(tree: Tree, settings: BoostingSettings, number: int) -> Step:
+    return Step(tree.splits, np.rint(tree.means * (settings.rate if number else 1)), _row_sample(settings, number + 1))
+
+
 def _trees_in_step(
     spark: SparkSession, sets: Sequence[TrainingSet], settings: Sequence[BoostingSettings]
 ) -> Iterator[dict[int, Tree]]:
@@ -93,7 +100,7 @@ def _trees_in_step(
                 saved = blocks
             yield trees
             steps = {
-                fit: (tree.splits, np.rint(tree.means * (settings[fit].rate if number else 1)))
+                fit: _step(tree, settings[fit], number)
                 for fit, tree in trees.items()
                 if number + 1 < settings[fit].trees
             }

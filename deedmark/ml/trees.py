@@ -17,7 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from deedmark.errors import DataCheckError
-from deedmark.ml.blocks import Block, Level, Outline, Splits, binned, histograms, outline
+from deedmark.ml.blocks import Block, Cells, Level, Outline, binned, histograms, outline
+from deedmark.ml.routes import Splits
 from deedmark.sources.shipping import ship_package
 from deedmark.sources.storage import shared_folder
 
@@ -148,6 +149,7 @@ class Tree:
         self.splits = Splits(np.array([0]), np.array([shape[1]]), np.array([0]), 0)
         # By node: its drawn rows and their sum, its depth, and what its split gained.
         self.totals, self.depths, self.gains = np.zeros((2, 1)), np.array([0]), np.array([0.0])
+        self._bounds = np.full((1, shape[0], 2), [0, shape[1] - 1], np.min_scalar_type(shape[1] - 1))
         self._counted, self._sisters, self._parents = np.array([0]), np.array([], int), None
 
     @property
@@ -159,15 +161,14 @@ class Tree:
         return len(self._counted) > 0
 
     def next_level(self) -> Level:
-        return Level(self._fit, self.splits, self._counted, self._draw, (len(self._counted), *self._shape))
+        return Level(self._fit, self._bounds[self._counted], self._draw, self._shape[1])
 
-    def add_level(self, parts: Iterable[tuple[np.ndarray, ...]]) -> None:
+    def add_level(self, parts: Iterable[Cells]) -> None:
         """Split the newest leaves by the tasks' histograms of `next_level`. Ties go to the first feature and bin."""
-        merged = np.zeros((2, len(self._counted) * math.prod(self._shape)))
-        for cells, counts, sums in parts:
-            merged[0][cells] += counts
-            merged[1][cells] += sums
-        up_to = merged.reshape(2, -1, *self._shape).cumsum(axis=3)
+        merged = np.zeros(len(self._counted) * math.prod(self._shape), complex)
+        for cells, amounts in parts:
+            merged[cells] += amounts
+        up_to = np.array([merged.real, merged.imag]).reshape(2, -1, *self._shape).cumsum(axis=3)
         if self._parents is not None:
             up_to = np.concatenate([up_to, self._parents - up_to], axis=1)
         leaves, whole = np.concatenate([self._counted, self._sisters]), up_to[:, :, 0, -1]
@@ -200,6 +201,8 @@ class Tree:
         self.depths = np.concatenate([self.depths, np.repeat(self.depths[nodes] + 1, 2)])
         self.gains = np.concatenate([self.gains, np.zeros(len(children))])
         self.splits = Splits(feature, last_bin, left, int(self.depths[-1]))
+        self._bounds = np.concatenate([self._bounds, np.repeat(self._bounds[nodes], 2, axis=0)])
+        self._bounds[children[::2], features, 1], self._bounds[children[1::2], features, 0] = last_bins, last_bins + 1
         return children[::2]
 
 
@@ -207,5 +210,5 @@ def grow(blocks: RDD, trees: Iterable[Tree]) -> None:
     """Grow the trees to their end, with one pass over the blocks for each level."""
     while trees := [tree for tree in trees if tree.is_growing]:
         by_task = blocks.context.runJob(blocks, partial(histograms, [tree.next_level() for tree in trees]))
-        for tree, parts in zip(trees, zip(*by_task)):
-            tree.add_level(parts)
+        for position, tree in enumerate(trees):
+            tree.add_level(found[position] for found in by_task if position in found)

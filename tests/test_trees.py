@@ -6,8 +6,9 @@ from functools import partial
 from timeit import repeat
 
 import numpy as np
+import pytest
 
-from deedmark.ml.blocks import Block, histograms, subsample
+from deedmark.ml.blocks import Block, Step, histograms, kept_sample, residuals, subsample
 from deedmark.ml.trees import Tree
 
 ALL_ROWS = partial(subsample, (0,), 1.0)
@@ -19,6 +20,13 @@ def random_block(n_rows: int, n_bins: int = 256) -> Block:
     return Block((0, 0), bins, np.rint(1e6 * (bins.sum(axis=0) + rng.normal(size=n_rows))))
 
 
+def grown(block: Block, depth: int, n_bins: int = 256, draw=ALL_ROWS) -> Tree:
+    tree = Tree(0, (5, n_bins), draw, depth)
+    while tree.is_growing:
+        tree.add_level([next(histograms([tree.next_level()], [block]))[0]])
+    return tree
+
+
 def test_a_cached_block_is_counted_at_about_the_speed_of_bincount():
     block, level = pickle.loads(pickle.dumps(random_block(30_000))), Tree(0, (5, 256), ALL_ROWS, 1).next_level()
 
@@ -29,3 +37,22 @@ def test_a_cached_block_is_counted_at_about_the_speed_of_bincount():
         return min(repeat(work, timer=time.thread_time, number=10, repeat=5))
 
     assert cost(lambda: next(histograms([level], [block]))) < 8 * cost(plain_counts)
+
+
+@pytest.mark.parametrize(("depth", "n_bins"), [(0, 256), (3, 2), (4, 256), (8, 256), (11, 300)])
+def test_lookups_find_the_leaves_that_a_walk_down_the_tree_finds(depth, n_bins):
+    block = random_block(3_000, n_bins)
+    tree, rows, walked = grown(block, depth, n_bins), np.arange(3_000), np.zeros(3_000, int)
+    feature, last_bin, left, reached = tree.splits
+    for _ in range(depth):
+        walked = left[walked] + (block.inputs[feature[walked], rows] > last_bin[walked])
+    assert reached == depth and tree.splits.leaves_of(block.inputs).tolist() == walked.tolist()
+    leaves, totals = np.unique(walked), np.array([np.bincount(walked), np.bincount(walked, block.values)])
+    assert tree.totals[:, leaves].tolist() == totals[:, leaves].tolist()
+
+
+def test_residuals_carry_the_sample_of_the_next_tree():
+    block, draw = random_block(1_001), partial(subsample, (3,), 0.8)
+    tree = grown(block, 2)
+    (after,) = residuals({0: Step(tree.splits, tree.means, draw)}, [block])
+    assert kept_sample(after).tolist() == draw(block).tolist()
