@@ -3,11 +3,13 @@
 import pickle
 import time
 from functools import partial
+from threading import get_ident
 from timeit import repeat
 
 import numpy as np
 import pytest
 
+from deedmark.ml import trees
 from deedmark.ml.blocks import Block, Step, histograms, kept_sample, residuals, subsample
 from deedmark.ml.trees import Tree
 
@@ -56,3 +58,22 @@ def test_residuals_carry_the_sample_of_the_next_tree():
     tree = grown(block, 2)
     (after,) = residuals({0: Step(tree.splits, tree.means, draw)}, [block])
     assert kept_sample(after).tolist() == draw(block).tolist()
+
+
+def test_splits_are_weighed_only_at_filled_bins(monkeypatch):
+    sizes, gains, own_thread = [], trees.split_gains, get_ident()
+
+    def watched_gains(left, *more):
+        if get_ident() == own_thread:
+            sizes.append(left[0].size)
+        return gains(left, *more)
+
+    monkeypatch.setattr(trees, "split_gains", watched_gains)
+    block = random_block(500)
+    grown(block, 8)
+    assert len(sizes) == 8 and max(sizes) <= block.inputs.size
+
+
+def test_a_tree_with_an_empty_sample_stays_a_leaf():
+    tree = grown(random_block(3), 4, draw=lambda block: np.zeros(len(block.values), np.uint8))
+    assert tree.means.tolist() == [0]
