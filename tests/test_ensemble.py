@@ -5,6 +5,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel
 
+from deedmark.errors import ConfigurationError
+from deedmark.functions.metrics import mae
 from deedmark.ml.boosting import BoostingSettings, boost
 
 
@@ -37,3 +39,11 @@ def test_scoring_in_batches_gives_the_predictions_of_mllib_without_it(spark, mod
     monkeypatch.setattr(GBTRegressionModel, "transform", None)
     assert predictions(model, asked) == pytest.approx(wanted, rel=1e-12)
     assert predictions(model, asked.where("rand() > 2")) == []
+
+
+def test_one_pass_gives_the_errors_that_mllib_finds_at_each_stage(spark, model, examples):
+    first, _, last = model.as_mllib(spark).evaluateEachIteration(examples, "absolute")
+    found = model.transform_in_stages(examples, [3, 1, 3]).groupBy("trees").agg(mae())
+    assert dict(found.collect()) == pytest.approx({1: first, 3: last}, rel=1e-9)
+    with pytest.raises(ConfigurationError, match="from 1 to 3 trees"):
+        model.transform_in_stages(examples, [4])
