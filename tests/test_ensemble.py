@@ -47,3 +47,12 @@ def test_one_pass_gives_the_errors_that_mllib_finds_at_each_stage(spark, model,
     assert dict(found.collect()) == pytest.approx({1: first, 3: last}, rel=1e-9)
     with pytest.raises(ConfigurationError, match="from 1 to 3 trees"):
         model.transform_in_stages(examples, [4])
+
+
+def test_trees_are_saved_for_mllib_without_a_round_trip_through_it(spark, model, asked, out, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(GBTRegressionModel, "read", None)
+        model.save(spark, out)
+    assert predictions(GBTRegressionModel.load(out), asked) == pytest.approx(predictions(model, asked), rel=1e-12)
+    with pytest.raises(ConfigurationError, match="already exists"):
+        model.save(spark, out)
