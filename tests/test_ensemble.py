@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from deedmark.errors import ConfigurationError
 from deedmark.functions.metrics import mae
 from deedmark.ml.boosting import BoostingSettings, boost
+from deedmark.ml.ensemble import Ensemble
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,19 @@ def test_trees_are_saved_for_mllib_without_a_round_trip_through_it(spark, model,
     assert predictions(GBTRegressionModel.load(out), asked) == pytest.approx(predictions(model, asked), rel=1e-12)
     with pytest.raises(ConfigurationError, match="already exists"):
         model.save(spark, out)
+
+
+def test_reloaded_trees_score_in_batches_too(spark, model, asked, out):
+    model.save(spark, out)
+    loaded = Ensemble.load(spark, out)
+    assert (loaded.uid, loaded.params, loaded.weights) == (model.uid, model.params, model.weights)
+    assert predictions(loaded, asked) == predictions(model, asked)
+
+
+def test_trees_that_mllib_saved_are_loaded_as_they_are(spark, examples, asked, out):
+    wanted = GBTRegressor(labelCol="actual_value", predictionCol="predicted_value", maxIter=2).fit(examples)
+    wanted.save(out)
+    loaded = Ensemble.load(spark, out)
+    assert [tree.splits.depth for tree in loaded.trees] == [tree.depth for tree in wanted.trees]
+    assert (loaded.params["maxIter"], loaded.params["maxDepth"]) == (2, 5)
+    assert predictions(loaded, asked) == pytest.approx(predictions(wanted, asked), rel=1e-12)
