@@ -1,5 +1,7 @@
 """Scoring with boosted trees and storing them, against MLlib."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -7,6 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from deedmark.errors import ConfigurationError
 from deedmark.functions.metrics import mae
+from deedmark.ml import ensemble
 from deedmark.ml.boosting import BoostingSettings, boost
 from deedmark.ml.ensemble import Ensemble
 
@@ -73,3 +76,10 @@ def test_trees_that_mllib_saved_are_loaded_as_they_are(spark, examples, asked, o
     assert [tree.splits.depth for tree in loaded.trees] == [tree.depth for tree in wanted.trees]
     assert (loaded.params["maxIter"], loaded.params["maxDepth"]) == (2, 5)
     assert predictions(loaded, asked) == pytest.approx(predictions(wanted, asked), rel=1e-12)
+
+
+def test_later_batches_reuse_the_trees_that_were_sent_for_the_first(model, asked, monkeypatch):
+    first = predictions(model, asked)
+    monkeypatch.setattr(ensemble, "sums_of_trees", watched := Mock(wraps=ensemble.sums_of_trees))
+    assert predictions(model, asked.coalesce(1)) == first
+    assert not any(call.args[0] is model.limits for call in watched.call_args_list)
