@@ -1,9 +1,11 @@
 """The selection and evaluation jobs: their bookkeeping with short ensembles, their accuracy with full ones."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 
 from deedmark.errors import DataCheckError
 from deedmark.ml import boosting
@@ -67,6 +69,13 @@ def test_the_comparison_agrees_with_the_single_jobs(spark, sample_tables, rows):
     assert ablation["difference"] == pytest.approx(np.subtract(ablation["without_month"], ablation["with_month"]))
 
 
+def test_the_comparison_builds_no_mllib_copy_of_its_boosted_trees(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GBTRegressionModel, "read", None)
+    data_dir = write_tables(tmp_path, guides=[guide(1), guide(2, deal_date=date(2025, 11, 5), declared_value=7e5)])
+    lineup = replace(SHORT_LINEUP, initial=short(1, 2), frozen=short(1, 3))
+    assert [row.mae for row in candidates.model_comparison(spark, data_dir, lineup).collect()] == [1e5] * 6
+
+
 def test_the_grid_marks_the_first_of_the_best_settings(spark, sample_tables, out):
     lineup = replace(SHORT_LINEUP, grid=(*SHORT_LINEUP.grid, SHORT_LINEUP.grid[-1]))
     results = tuning.grid_search(spark, sample_tables, out, lineup).orderBy("setting_no").collect()
