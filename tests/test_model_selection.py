@@ -143,6 +143,13 @@ def test_the_error_analysis_describes_the_final_predictions(spark, odd_tables, o
     assert sum(row["n_rows"] for row in read_rows(f"{out}/reports/error_by_pattern")) == len(scored)
 
 
+def test_the_error_analysis_builds_no_mllib_copy_of_its_trees(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GBTRegressionModel, "read", None)
+    data_dir = write_tables(tmp_path, guides=[guide(1), guide(2, deal_date=date(2025, 12, 5), declared_value=7e5)])
+    bands = evaluation.final_error_analysis(spark, data_dir, lineup=replace(SHORT_LINEUP, frozen=short(1, 2)))
+    assert bands.collect() == [(3, 1, 1e5)]
+
+
 def test_area_matters_most_and_location_next(spark, sample_tables, rows):
     ranked = evaluation.permutation_importance(spark, sample_tables, lineup=SHORT_LINEUP).orderBy("place").collect()
     assert [row.place for row in ranked] == [1, 2, 3, 4, 5]
