@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 from deedmark.ml.latency import answer_promptly
-from deedmark.ml.routes import Route, Sieve, Splits
+from deedmark.ml.routes import Route, Sieve, Splits, pick
 
 # Distinct values in ascending order, and how many rows each stands for.
 Outline = tuple[np.ndarray, np.ndarray]
@@ -97,11 +97,11 @@ class Histogram:
         drawn, n_bins = self._level.draw(block), self._level.n_bins
         for rows, leaves in self._sieve.rows_of(block.inputs, drawn > 0):
             # A new array, because `add.at` is some thirty times slower on the data type of an unpickled one.
-            amounts, weights = np.empty(len(rows), complex), drawn.take(rows)
-            amounts.real, amounts.imag = weights, block.values.take(rows) * weights
+            amounts, weights = np.empty(len(rows), complex), pick(drawn, rows)
+            amounts.real, amounts.imag = weights, pick(block.values, rows) * weights
             first_cells = leaves * (len(block.inputs) * n_bins)
             for feature, bins in enumerate(block.inputs):
-                np.add.at(self._totals[feature * n_bins :], first_cells + bins.take(rows), amounts)
+                np.add.at(self._totals[feature * n_bins :], first_cells + pick(bins, rows), amounts)
 
     def filled(self) -> Cells:
         cells = np.flatnonzero(self._totals.real > 0)

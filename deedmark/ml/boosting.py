@@ -11,14 +11,14 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmark.errors import ConfigurationError
 from deedmark.ml.blocks import Block, Step, kept_sample, residuals, subsample
 from deedmark.ml.ensemble import Ensemble, Nodes
-from deedmark.ml.trees import TrainingSet, Tree, deal, grow
+from deedmark.ml.passes import write_checkpoint
+from deedmark.ml.trees import BLOCK_STORAGE, TrainingSet, Tree, deal, grow
 from deedmark.session import run_concurrently
 from deedmark.sources.storage import drop_checkpoint
 
@@ -91,7 +91,7 @@ def _trees_in_step(
             unfinished = (fit for fit, own in enumerate(settings) if number < own.trees)
             trees = {fit: _next_tree(fit, sets[fit], settings[fit], number) for fit in unfinished}
             if is_saved := number > 0 and number % TREES_PER_CHECKPOINT == 0:
-                blocks.checkpoint()
+                write_checkpoint(blocks)
             grow(blocks, trees.values())
             if earlier:
                 earlier.unpersist()
@@ -105,7 +105,7 @@ def _trees_in_step(
                 if number + 1 < settings[fit].trees
             }
             earlier, blocks = blocks, blocks.mapPartitions(partial(residuals, steps))
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            blocks.persist(BLOCK_STORAGE)
     finally:
         for cached in filter(None, (earlier, blocks)):
             cached.unpersist()

@@ -7,7 +7,6 @@ number of trees: tasks count their blocks into histograms, and the driver picks
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import islice
 from typing import Self
 
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from deedmark.errors import DataCheckError
 from deedmark.ml.blocks import Block, Cells, Level, Outline, binned, histograms, outline
+from deedmark.ml.passes import RepeatedPass, write_checkpoint
 from deedmark.ml.routes import Splits
 from deedmark.sources.shipping import ship_package
 from deedmark.sources.storage import shared_folder
@@ -26,6 +26,8 @@ ROWS_PER_BLOCK = 32_768
 # On fewer rows than these, a further task costs more than it saves.
 ROWS_PER_TASK = 120_000
 OUTLINE_VALUES_PER_BIN = 8
+# At a serialised level the blocks would be compressed, and every pass would unpack them again.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def blocks_of(rows: DataFrame, value_col: str) -> RDD:
@@ -110,10 +112,9 @@ def deal(spark: SparkSession, sets: Sequence[TrainingSet]) -> RDD:
         .keyBy(lambda block: turns[block.fit, block.place])
         .partitionBy(n_tasks, int)
         .values()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(BLOCK_STORAGE)
     )
-    dealt.checkpoint()
-    dealt.count()
+    write_checkpoint(dealt)
     for rows in sets:
         rows.source.unpersist()
     return dealt
@@ -236,7 +237,8 @@ class Tree:
 
 def grow(blocks: RDD, trees: Iterable[Tree]) -> None:
     """Grow the trees to their end, with one pass over the blocks for each level."""
+    counting = RepeatedPass(blocks, histograms)
     while trees := [tree for tree in trees if tree.is_growing]:
-        by_task = blocks.context.runJob(blocks, partial(histograms, [tree.next_level() for tree in trees]))
+        by_task = counting.ask([tree.next_level() for tree in trees])
         for position, tree in enumerate(trees):
             tree.add_level(found[position] for found in by_task if position in found)

@@ -1,13 +1,15 @@
 """Boosting in passes over cached blocks: its trees, its bins and its number of Spark stages."""
 
 import uuid
+from threading import get_ident
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
-from deedmark.ml import trees
+from deedmark.ml import boosting, trees
 from deedmark.ml.blocks import outline
 from deedmark.ml.boosting import BoostingSettings, boost, boost_together
 
@@ -54,6 +56,35 @@ def test_a_fit_is_the_same_alone_and_beside_others_in_more_tasks(examples, monke
     assert [predictions(model, examples) for model in boost_together(tables, settings)] == alone
 
 
+def test_deeper_trees_define_no_more_python_jobs(examples, monkeypatch):
+    threads, define = [], RDD.mapPartitionsWithIndex
+
+    def watched_define(*arguments, **options):
+        threads.append(get_ident())
+        return define(*arguments, **options)
+
+    def n_defined(depth: int) -> int:
+        threads.clear()
+        assert [tree.splits.depth for tree in boost(examples, BoostingSettings(depth, 2)).trees] == [depth] * 2
+        return threads.count(get_ident())
+
+    monkeypatch.setattr(RDD, "mapPartitionsWithIndex", watched_define)
+    assert n_defined(6) == n_defined(1)
+
+
+def test_the_residuals_are_checkpointed_every_few_trees(examples, monkeypatch):
+    is_saved = []
+
+    def watched_grow(blocks, growing):
+        trees.grow(blocks, growing)
+        if [tree.splits.depth for tree in growing] == [1]:
+            is_saved.append(blocks.isCheckpointed())
+
+    monkeypatch.setattr(boosting, "grow", watched_grow)
+    boost(examples, BoostingSettings(1, 9))
+    assert is_saved == [number % boosting.TREES_PER_CHECKPOINT == 0 for number in range(9)]
+
+
 def test_an_outline_keeps_rare_values_until_there_are_too_many():
     parts = [(np.array([1.0, 2.0]), np.array([900, 1])), (np.array([1.0, 3.0]), np.array([90, 9]))]
     assert np.array(outline(parts, 3)).tolist() == [[1, 2, 3], [990, 1, 9]]
