@@ -5,7 +5,7 @@ from threading import get_ident
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
@@ -85,6 +85,21 @@ def test_the_residuals_are_checkpointed_every_few_trees(examples, monkeypatch):
     assert is_saved == [number % boosting.TREES_PER_CHECKPOINT == 0 for number in range(9)]
 
 
+def test_a_fit_that_outlasts_the_others_goes_on_in_the_tasks_it_would_have_alone(examples, monkeypatch):
+    n_tasks = []
+
+    def watched_grow(blocks, growing):
+        trees.grow(blocks, growing)
+        if {tree.splits.depth for tree in growing} == {1}:
+            n_tasks.append(blocks.getNumPartitions())
+
+    monkeypatch.setattr(boosting, "grow", watched_grow)
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    boost_together([examples] * 2, [BoostingSettings(1, 1), BoostingSettings(1, 3)])
+    assert n_tasks == [3, 2, 2]
+
+
 def test_an_outline_keeps_rare_values_until_there_are_too_many():
     parts = [(np.array([1.0, 2.0]), np.array([900, 1])), (np.array([1.0, 3.0]), np.array([90, 9]))]
     assert np.array(outline(parts, 3)).tolist() == [[1, 2, 3], [990, 1, 9]]

@@ -32,6 +32,25 @@ def test_a_branch_equals_brute_force_on_its_repeated_rows(levels):
     assert min(levels, 7) <= depth <= levels
 
 
+def test_a_branch_weighs_splits_only_between_different_bins(monkeypatch):
+    sizes, gains, rng = [], forest.split_gains, np.random.default_rng(4)
+
+    def watched_gains(left, *more):
+        sizes.append(left[0].size)
+        return gains(left, *more)
+
+    monkeypatch.setattr(forest, "split_gains", watched_gains)
+    bins, values = rng.integers(0, 4, (2, 1_000)).astype(np.uint8), np.rint(1e6 * rng.normal(size=1_000))
+    found, _ = finish_branch(bins, np.ones(1_000, np.uint8), values, bins, 30, min_leaf_rows=2)
+    assert len(set(found)) == 16 and max(sizes) < 16
+
+
+def test_ties_in_a_branch_go_to_the_first_feature_and_bin():
+    bins, values = np.array([[0, 1, 2], [2, 1, 0]], np.uint8), np.array([0.0, 6.0, 0.0])
+    found, depth = finish_branch(bins, np.full(3, 2, np.uint8), values, bins, 1, min_leaf_rows=2)
+    assert (found.tolist(), depth) == ([0, 3, 3], 1)
+
+
 def test_the_size_of_a_branch_changes_no_prediction(spark, monkeypatch):
     features = ["double(30 + id % 97) AS built_area", "string(id % 7) AS cep4", "id % 3 AS pattern_code"]
     features += ["id % 41 AS age", "0.01D AS ideal_fraction", "id % 10 AS deal_month"]
